@@ -1 +1,14 @@
 """End-to-end jobs. Each takes a SparkSession and the folder holding the input tables."""
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what job ``name`` returns, over the input tables as views."""
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
