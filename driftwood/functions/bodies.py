@@ -39,6 +39,39 @@ def parsed(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), _text(value), F.lit("]")))
 
 
+def parse_once(value: Column) -> Column:
+    """Generator of one row per message: ``_text``, ``_trim`` and the parsed ``_body``.
+
+    Used as ``select(..., F.inline(parse_once(col)))``. The parse then runs once per
+    message: Catalyst would otherwise inline a parsed column into every filter and
+    projection that reads it, parsing the same body several times.
+    """
+    text = _text(value)
+    return F.array(
+        F.struct(
+            text.alias("_text"),
+            F.btrim(text, F.lit(JSON_SPACE)).alias("_trim"),
+            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_body"),
+        )
+    )
+
+
+def status_of(text: Column, trimmed: Column, wrapped: Column) -> Column:
+    """``ok``, ``empty`` or ``malformed`` from the columns :func:`parse_once` generates."""
+    is_object = (
+        F.is_valid_utf8(text)
+        & wrapped.isNotNull()
+        & trimmed.startswith("{")
+        & trimmed.endswith("}")
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    )
+    return (
+        F.when(text.isNull() | (F.length(trimmed) == 0), F.lit(STATUS_EMPTY))
+        .when(F.coalesce(is_object, F.lit(False)), F.lit(STATUS_OK))
+        .otherwise(F.lit(STATUS_MALFORMED))
+    )
+
+
 def status(value: Column, wrapped: Column) -> Column:
     """``ok``, ``empty`` or ``malformed`` for a binary value and its :func:`parsed` variant."""
     trimmed = _trimmed(value)

@@ -19,11 +19,14 @@ ID_COLUMNS = ["topic", "partition", "offset"]
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Topic frame plus ``status`` (ok / empty / malformed) and the parsed ``_body``."""
-    wrapped = bodies.parsed(F.col("value"))
-    return messages.withColumn("_body", wrapped).withColumn(
-        "status", bodies.status(F.col("value"), F.col("_body"))
-    )
+    """Topic frame plus ``status`` (ok / empty / malformed) and the parsed ``_body``.
+
+    Each body is decoded, trimmed and parsed exactly once (see ``bodies.parse_once``).
+    """
+    parsed = messages.select("*", F.inline(bodies.parse_once(F.col("value"))))
+    return parsed.withColumn(
+        "status", bodies.status_of(F.col("_text"), F.col("_trim"), F.col("_body"))
+    ).drop("_text", "_trim")
 
 
 def _fields(body: str = "_body") -> list:
