@@ -49,22 +49,40 @@ def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16) ->
     """Running total per token occurrence.
 
     Within one topic partition the totals rise with (offset, position); partitions are
-    taken in (topic, partition) order. Each (word, partition, chunk of
-    ``chunk_messages`` offsets) is numbered on its own, so no task ever holds more than
-    one chunk's occurrences of a word, however hot the word is.
+    taken in (topic, partition) order. Occurrences are numbered inside each (word,
+    partition, chunk of ``chunk_messages`` offsets), so no task ever holds more than one
+    chunk's occurrences of a word, however hot the word is. A per-word prefix sum over
+    the chunk sizes (one row per chunk) then shifts each chunk to its starting count.
+
+    The text is scanned and shuffled once: the chunk sizes are read from the same
+    windowed shuffle output that carries the occurrences.
     """
-    chunked = tokens_df.withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk_messages)))
-    keys = ["word", "topic", "partition", "chunk"]
-    per_chunk = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("word").orderBy("topic", "partition", "chunk").rowsBetween(
-        Window.unboundedPreceding, -1
+    # Non-nullable key columns: the join below then infers no NOT NULL filter, so both of
+    # its sides share one shuffle, and that shuffle's partitioning and sort order already
+    # satisfy the join if it cannot be broadcast.
+    keys = ["word", "_topic", "_partition", "_chunk"]
+    chunked = tokens_df.select(
+        "*",
+        F.coalesce(F.col("topic"), F.lit("")).alias("_topic"),
+        F.coalesce(F.col("partition"), F.lit(-1)).alias("_partition"),
+        F.coalesce(F.floor(F.col("offset") / F.lit(chunk_messages)), F.lit(-1)).alias("_chunk"),
     )
-    bases = per_chunk.select(*keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     inside = Window.partitionBy(*keys).orderBy("offset", "position")
-    return (
-        chunked.join(bases, keys)
-        .withColumn("running_count", F.col("base") + F.row_number().over(inside))
-        .select("topic", "partition", "offset", "position", "word", "running_count")
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = chunked.select(
+        *keys, "topic", "partition", "offset", "position",
+        F.row_number().over(inside).alias("rank"),
+        F.count(F.lit(1)).over(whole).alias("n"),
+    )
+    earlier = Window.partitionBy("word").orderBy("_topic", "_partition", "_chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    bases = ranked.where(F.col("rank") == 1).select(
+        *keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")
+    )
+    return ranked.join(bases, keys).select(
+        "topic", "partition", "offset", "position", "word",
+        (F.col("base") + F.col("rank")).alias("running_count"),
     )
 
 
