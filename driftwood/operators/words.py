@@ -57,31 +57,34 @@ def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16) ->
     The text is scanned and shuffled once: the chunk sizes are read from the same
     windowed shuffle output that carries the occurrences.
     """
-    # Non-nullable key columns: the join below then infers no NOT NULL filter, so both of
-    # its sides share one shuffle, and that shuffle's partitioning and sort order already
-    # satisfy the join if it cannot be broadcast.
-    keys = ["word", "_topic", "_partition", "_chunk"]
+    # Non-nullable keys, (topic, partition) as one struct and the chunk number, keep the
+    # join from inferring a NOT NULL filter on one side only.
+    keys = ["word", "_source", "_chunk"]
     chunked = tokens_df.select(
-        "*",
-        F.coalesce(F.col("topic"), F.lit("")).alias("_topic"),
-        F.coalesce(F.col("partition"), F.lit(-1)).alias("_partition"),
+        "word", "offset", "position",
+        F.struct("topic", "partition").alias("_source"),
         F.coalesce(F.floor(F.col("offset") / F.lit(chunk_messages)), F.lit(-1)).alias("_chunk"),
     )
+    # Both sides of the join below derive from one window over one shuffle, which Spark
+    # computes once and reuses; the big side's partitioning and sort order already
+    # satisfy a sort-merge join when the chunk sizes are too large to broadcast.
     inside = Window.partitionBy(*keys).orderBy("offset", "position")
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = chunked.select(
-        *keys, "topic", "partition", "offset", "position",
+        *keys, "offset", "position",
         F.row_number().over(inside).alias("rank"),
         F.count(F.lit(1)).over(whole).alias("n"),
     )
-    earlier = Window.partitionBy("word").orderBy("_topic", "_partition", "_chunk").rowsBetween(
+    earlier = Window.partitionBy("word").orderBy("_source", "_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
     bases = ranked.where(F.col("rank") == 1).select(
         *keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")
     )
     return ranked.join(bases, keys).select(
-        "topic", "partition", "offset", "position", "word",
+        F.col("_source.topic").alias("topic"),
+        F.col("_source.partition").alias("partition"),
+        "offset", "position", "word",
         (F.col("base") + F.col("rank")).alias("running_count"),
     )
 
