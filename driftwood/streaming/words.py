@@ -5,17 +5,18 @@
   vocabulary is large).
 * Running totals: one row per token occurrence carrying how often its word has been
   seen so far. Spark's aggregation cannot emit per-record totals, so a stateful
-  ``applyInPandasWithState`` keeps each word's total; within a batch a word's
+  ``applyInPandasWithState`` keeps the totals. Its state is keyed by a hash bucket of
+  the word, each bucket holding a word -> total dictionary, so a micro-batch costs one
+  vectorised pandas call per bucket instead of one per word. Within a batch a word's
   occurrences are numbered in (topic, partition, offset, position) order. The state
   and the exactly-once file sink share the checkpoint, so a restart neither loses nor
-  repeats a row.
+  repeats a row. The bucket count is fixed by the first run of a checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,23 +50,34 @@ def latest_totals(spark: SparkSession, out_dir: str, key: str = "word", value: s
     return updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
+DEFAULT_BUCKETS = 1024
+
+
 def _number_occurrences(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    seen = state.get[0] if state.exists else 0
+    if state.exists:
+        words, totals = state.get
+        seen = pd.Series(list(totals), index=list(words), dtype="int64")
+    else:
+        seen = pd.Series(dtype="int64")
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["topic", "partition", "offset", "position"], kind="stable")
-    n = len(pdf)
-    pdf["running_count"] = np.arange(seen + 1, seen + n + 1, dtype="int64")
-    state.update((seen + n,))
+    prior = pdf["word"].map(seen).fillna(0).astype("int64")
+    pdf["running_count"] = prior + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
+    latest = pdf.groupby("word", sort=False)["running_count"].max()
+    seen = latest.combine_first(seen).astype("int64")
+    state.update((seen.index.tolist(), seen.tolist()))
     yield pdf[["word", "running_count", "topic", "partition", "offset", "position"]]
 
 
-def running_totals(messages: DataFrame) -> DataFrame:
+def running_totals(messages: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming running total per token occurrence (append mode)."""
-    toks = W.word_tokens(messages)
-    return toks.groupBy("word").applyInPandasWithState(
+    toks = W.word_tokens(messages).withColumn(
+        "_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))
+    )
+    return toks.groupBy("_bucket").applyInPandasWithState(
         _number_occurrences,
         outputStructType=RUNNING_SCHEMA,
-        stateStructType="total long",
+        stateStructType="words array<string>, totals array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
