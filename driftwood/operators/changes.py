@@ -144,13 +144,14 @@ def flatten(events: DataFrame) -> DataFrame:
 
 
 def canal_messages(log: DataFrame) -> DataFrame:
-    """Canal JSON message per changelog row, keyed by the row id, with its (pos, seq)."""
+    """Canal JSON message per changelog row, keyed by the row id, with its (pos, seq, kind)."""
     return log.select(
         "source_table",
         F.col("id").cast("string").alias("key"),
         render.canal_value(image(), F.col("kind")).alias("value"),
         "pos",
         "seq",
+        "kind",
     )
 
 
@@ -165,6 +166,18 @@ def in_key_order(messages: DataFrame, partitions: int | None = None) -> DataFram
     return spread.sortWithinPartitions("source_table", "key", "pos", "seq")
 
 
+def compacted(messages: DataFrame) -> DataFrame:
+    """What a compacted topic keeps: each key's last message by (pos, seq).
+
+    A key whose last message is a DELETE keeps a tombstone (NULL value), as log
+    compaction does until tombstones expire. One partially aggregated shuffle by key.
+    """
+    last = F.max_by(F.struct("value", "kind"), F.struct("pos", "seq"))
+    return messages.groupBy("source_table", "key").agg(last.alias("m")).select(
+        "source_table", "key", F.when(F.col("m.kind").isin("+I", "+U"), F.col("m.value")).alias("value")
+    )
+
+
 _CANAL_SCHEMA = (
     "data array<struct<id:bigint,user_id:string,item_id:string,category_id:string,"
     "behavior:string,ts:string>>, old array<struct<id:bigint,user_id:string,item_id:string,"

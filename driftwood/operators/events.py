@@ -168,3 +168,44 @@ def partition_offset_ranges(messages: DataFrame) -> DataFrame:
 def utc_date(ts) -> F.Column:
     """``yyyy-MM-dd`` UTC date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).cast("string")
+
+
+def event_time(ts) -> F.Column:
+    """Event time of a ``ts`` field: ``yyyy-MM-dd HH:mm:ss`` in UTC, or epoch milliseconds."""
+    text = F.trim(ts)
+    as_text = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    as_millis = F.when(text.rlike("^[0-9]{10,15}$"), F.timestamp_millis(text.cast("long")))
+    return F.coalesce(as_text, as_millis)
+
+
+# Upper bounds, in seconds, of the lateness classes (message time minus event time).
+LATENESS_CLASSES = [("on_time", 10), ("late", 3600)]
+
+
+def lateness_report(messages: DataFrame) -> DataFrame:
+    """Per topic partition: how far event times lag the message timestamps.
+
+    For well-formed events: counts per lateness class (``future`` when the event time is
+    after the message time, ``on_time`` up to 10 s, ``late`` up to an hour,
+    ``very_late`` beyond, ``no_event_time`` when ``ts`` is missing or unreadable) and
+    approximate median, 99th percentile and maximum lateness in seconds, from which a
+    watermark delay can be chosen.
+    """
+    parsed = classify(messages).where(F.col("status") == bodies.STATUS_OK).select(
+        "topic", "partition", "timestamp",
+        event_time(bodies.field(F.col("_body"), "ts")).alias("event_time"),
+    )
+    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time"))) / 1e6
+    cls = F.when(F.col("event_time").isNull(), F.lit("no_event_time")).when(lag < 0, F.lit("future"))
+    for name, bound in LATENESS_CLASSES:
+        cls = cls.when(lag <= bound, F.lit(name))
+    cls = cls.otherwise(F.lit("very_late"))
+    rows = parsed.select("topic", "partition", lag.alias("lag"), cls.alias("cls"))
+    names = ["future"] + [n for n, _ in LATENESS_CLASSES] + ["very_late", "no_event_time"]
+    return rows.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count(F.when(F.col("cls") == n, 1)).alias(n) for n in names],
+        F.percentile_approx("lag", 0.5).alias("p50_lag_seconds"),
+        F.percentile_approx("lag", 0.99).alias("p99_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )

@@ -107,6 +107,11 @@ def publish_changelog_canal(spark: SparkSession, tables_dir: str, topic_dir: str
     )
 
 
+def changelog_compacted_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Canal changelog as a compacted topic keeps it: last message per row key."""
+    return C.compacted(C.canal_messages(C.changelog(_captured(spark, tables_dir))))
+
+
 def publish_by_topic(framed: DataFrame, sink: TopicSink) -> None:
     """Publish messages whose ``topic_name`` column names their topic, keeping row order."""
     if sink.format == "kafka":

@@ -165,3 +165,8 @@ def insert_select_into_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = spark.sql(SELECT_ALL).toDF(*SINK_COLUMNS)
     ingest.load_exactly_once(result, f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink").select(*SINK_COLUMNS)
+
+
+def events_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how late event times run behind message timestamps."""
+    return E.lateness_report(tables.behavior_messages(spark, tables_dir))

@@ -145,3 +145,21 @@ def test_utc_date_ignores_session_zone(spark):
         assert row[0] == "2026-11-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lateness_report_counts(spark):
+    rows = [
+        (None, b'{"ts":"2026-11-01 00:00:00"}', "t", 0, 0, "2026-11-01 00:00:05", 0),
+        (None, b'{"ts":"2026-11-01 00:00:00"}', "t", 0, 1, "2026-11-01 00:30:00", 0),
+        (None, b'{"ts":"1793491200000"}', "t", 0, 2, "2026-11-03 00:00:00", 0),
+        (None, b'{"ts":"2026-11-02 00:00:00"}', "t", 0, 3, "2026-11-01 00:00:00", 0),
+        (None, b'{"ts":"yesterday"}', "t", 0, 4, "2026-11-01 00:00:00", 0),
+        (None, b'not json', "t", 0, 5, "2026-11-01 00:00:00", 0),
+    ]
+    frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                        "timestamp string, timestampType int").withColumn(
+        "timestamp", F.to_timestamp("timestamp"))
+    got = E.lateness_report(frame).first()
+    assert (got["events"], got["on_time"], got["late"], got["very_late"], got["future"], got["no_event_time"]) == (
+        5, 1, 1, 1, 1, 1)
+    assert got["max_lag_seconds"] == 2 * 86400
