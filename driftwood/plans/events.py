@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.functions import bodies
 from driftwood.operators import events as E
 from driftwood.plans import tables
-from driftwood.schemas import EVENT_FIELDS
+from driftwood.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from driftwood.session import work_dir
 from driftwood.sinks import warehouse
 from driftwood.sources import topic as topics
+from driftwood.sources.views import declare_view, fit_to_sink
 from driftwood.streaming import ingest
 from driftwood.streaming import words as SW
 
@@ -80,7 +82,7 @@ def events_quarantine_malformed(spark: SparkSession, tables_dir: str, out_dir: s
 
 def user_log_view_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the topic as the typed view ``user_log`` and select all of it with SQL."""
-    _events(spark, tables_dir).select(*EVENT_FIELDS).createOrReplaceTempView(USER_LOG_VIEW)
+    declare_view(spark, USER_LOG_VIEW, _events(spark, tables_dir), EVENT_SCHEMA)
     return spark.sql(SELECT_ALL)
 
 
@@ -155,14 +157,15 @@ def topic_start_offsets(spark: SparkSession, tables_dir: str, skip: int = 1000)
 
 
 SINK_COLUMNS = ["uid", "item", "category", "action", "event_time"]
+SINK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SINK_COLUMNS])
 
 
 def insert_select_into_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``select *`` from a streaming ``user_log`` view, inserted by position into a sink."""
     base = work_dir(spark, "insert-select")
     stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
-    stream.select(*EVENT_FIELDS).createOrReplaceTempView(USER_LOG_VIEW)
-    result = spark.sql(SELECT_ALL).toDF(*SINK_COLUMNS)
+    declare_view(spark, USER_LOG_VIEW, stream, EVENT_SCHEMA)
+    result = fit_to_sink(spark.sql(SELECT_ALL), SINK_SCHEMA)
     ingest.load_exactly_once(result, f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink").select(*SINK_COLUMNS)
 

@@ -50,7 +50,8 @@ def feed_after(feed_stream: DataFrame, start, delay: str = DEFAULT_DELAY) -> Dat
 
 def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
             write_batch: Callable[[DataFrame, int | None], None], checkpoint: str,
-            tables: list[str] | None = None, server: str = C.DEFAULT_SERVER):
+            tables: list[str] | None = None, server: str = C.DEFAULT_SERVER,
+            until_caught_up: bool = True):
     """Publish the earliest snapshot once, then stream the feed after its position.
 
     ``write_batch(events, batch_id)`` receives change frames; the snapshot comes with
@@ -64,7 +65,7 @@ def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
         snap = C.table_filter(snap, dbs, tables)
         events = C.table_filter(events, dbs, tables)
     publish_snapshot_once(spark, snap, lambda df: write_batch(df, None), checkpoint)
-    return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint)
+    return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
 
 # ---------------------------------------------------------------------------
@@ -140,7 +141,7 @@ def compact(spark: SparkSession, table: str) -> None:
 
 
 def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
-                  table: str, checkpoint: str, delay: str = DEFAULT_DELAY):
+                  table: str, checkpoint: str, until_caught_up: bool = True):
     """Keep ``table`` current: base from the earliest snapshot, then merge each batch."""
     early = snapshots.agg(F.min("snapshot_pos")).first()[0]
     init_table(spark, table, C.snapshot_rows(snapshots, F.lit(early)), early)
@@ -149,4 +150,4 @@ def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFr
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, batch_id, table)
 
-    return run_to_end(events.writeStream.foreachBatch(each), checkpoint)
+    return run_to_end(events.writeStream.foreachBatch(each), checkpoint, until_caught_up)

@@ -26,10 +26,17 @@ def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = Tru
     return writer.start()
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Process all available input, wait for it, and raise if the query failed."""
-    query = start(writer, checkpoint, until_caught_up=True)
-    query.awaitTermination()
+def run_to_end(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
+               interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Start the query on ``checkpoint``.
+
+    By default it processes all available input, waits for it and raises if the query
+    failed. With ``until_caught_up=False`` it keeps running, one micro-batch every
+    ``interval``, and the running query is returned for the caller to await or stop.
+    """
+    query = start(writer, checkpoint, until_caught_up=until_caught_up, interval=interval)
+    if until_caught_up:
+        query.awaitTermination()
     return query
 
 

@@ -35,13 +35,13 @@ def total_updates(messages: DataFrame) -> DataFrame:
     return W.word_totals(W.word_tokens(messages).select("word"))
 
 
-def write_updates(updates: DataFrame, out_dir: str, checkpoint: str):
+def write_updates(updates: DataFrame, out_dir: str, checkpoint: str, until_caught_up: bool = True):
     """Run the update-mode totals; each batch's updates go to ``out_dir/batch_id=N``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return run_to_end(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, until_caught_up)
 
 
 def latest_totals(spark: SparkSession, out_dir: str, key: str = "word", value: str = "count") -> DataFrame:

@@ -180,3 +180,19 @@ def test_text_lines_stream_equals_batch(spark, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = text_files.read_lines(spark, f"{scratch}/lines")
     assert got.count() == 8 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_continuous_load_stopped_twice_equals_one_run(spark, scratch):
+    messages = tables.behavior_messages(spark, data_dir("sf0.01"))
+    src = TopicSource(path=f"{scratch}/in")
+    for _ in stage(messages, src.path, "offset", stages=2):
+        query = ingest.load_exactly_once(
+            E.parse_lenient(read_topic_stream(spark, src)), f"{scratch}/table", f"{scratch}/cp",
+            until_caught_up=False,
+        )
+        query.processAllAvailable()
+        query.stop()
+    got = spark.read.parquet(f"{scratch}/table")
+    want = E.parse_lenient(messages)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
