@@ -61,10 +61,19 @@ def read_topic_stream(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starting_timestamp_ms: int | None = None,
 ) -> DataFrame:
-    """Streaming read. ``starting`` applies at the first start only (Kafka semantics)."""
+    """Streaming read. ``starting`` applies at the first start only (Kafka semantics).
+
+    For Kafka, ``starting_timestamp_ms`` starts every partition at its first offset whose
+    timestamp is at or after that instant; on a folder use :func:`starts_at_instant`.
+    """
     if source.format == "kafka":
-        reader = source._kafka_reader(spark.readStream).option("startingOffsets", starting)
+        reader = source._kafka_reader(spark.readStream)
+        if starting_timestamp_ms is not None:
+            reader = reader.option("startingTimestamp", str(starting_timestamp_ms))
+        else:
+            reader = reader.option("startingOffsets", starting)
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load()

@@ -68,6 +68,29 @@ def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
     return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
 
+def fixed_start(spark: SparkSession, feed: DataFrame, checkpoint: str, start: int | None = None) -> int:
+    """The position a changes-only capture starts after, fixed at its first run.
+
+    ``start`` None means 'latest': the feed's end when the capture first starts. The
+    value is stored beside the checkpoint, so a restart continues from the checkpoint
+    instead of jumping to the feed's new end.
+    """
+    path = f"{checkpoint.rstrip('/')}_start"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        value = start if start is not None else feed.agg(F.max("pos")).first()[0]
+        spark.createDataFrame([(int(value or 0),)], "start long").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()[0]
+
+
+def changes_only(spark: SparkSession, feed: DataFrame, feed_stream: DataFrame,
+                 write_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                 start: int | None = None, until_caught_up: bool = True):
+    """Capture changes with no snapshot: every event after ``start`` (default 'latest')."""
+    begin = fixed_start(spark, feed, checkpoint, start)
+    events = feed_after(feed_stream, begin)
+    return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
+
+
 # ---------------------------------------------------------------------------
 # Merge-on-read upsert table
 

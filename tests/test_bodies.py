@@ -163,3 +163,11 @@ def test_lateness_report_counts(spark):
     assert (got["events"], got["on_time"], got["late"], got["very_late"], got["future"], got["no_event_time"]) == (
         5, 1, 1, 1, 1, 1)
     assert got["max_lag_seconds"] == 2 * 86400
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_distinct_users_within_five_percent(spark, sf):
+    events = E.parse_lenient(spark.read.parquet(f"{data_dir(sf)}/behavior_messages.parquet"))
+    exact = {r[0]: r[1] for r in events.groupBy("behavior").agg(F.count_distinct("user_id")).collect()}
+    for row in E.approx_distinct_users(events).collect():
+        assert abs(row["users"] - exact[row["behavior"]]) <= 0.05 * exact[row["behavior"]]

@@ -19,6 +19,7 @@ from driftwood.sources.topic import TopicSource, read_topic_stream
 from driftwood.streaming import capture as CAP
 from driftwood.streaming import ingest
 from driftwood.streaming import words as SW
+from tests.compare import multiset
 from tests.conftest import data_dir
 
 STAGES = 3
@@ -196,3 +197,25 @@ def test_continuous_load_stopped_twice_equals_one_run(spark, scratch):
     want = E.parse_lenient(messages)
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_changes_only_start_is_fixed_at_first_run(spark, scratch):
+    d = data_dir("sf0.01")
+    feed = tables.change_events(spark, d)
+    out = f"{scratch}/events"
+    staged = stage(feed, f"{scratch}/feed", "pos", stages=2)
+    next(staged)
+    first_end = spark.read.parquet(f"{scratch}/feed").agg(F.max("pos")).first()[0]
+
+    def run():
+        batch_feed = spark.read.parquet(f"{scratch}/feed")
+        CAP.changes_only(spark, batch_feed, feeds.read_feed_stream(spark, f"{scratch}/feed"),
+                         ingest.folder_sink(out), f"{scratch}/cp")
+
+    run()
+    assert not os.path.exists(os.path.join(local(out))) or spark.read.parquet(out).isEmpty()
+    next(staged)
+    run()
+    got = spark.read.parquet(out).drop("batch_id")
+    want = C.changes_after(feed, first_end)
+    assert multiset(got.collect(), got.columns) == multiset(want.collect(), want.columns)
