@@ -134,10 +134,13 @@ def approx_frequent_words(
     Partitions summarise their tokens in bounded memory; only the summaries are
     shuffled. Every word at or above ``support`` is reported, none below
     ``support - tolerance``, and each estimate undercounts by at most half the tolerance.
+    The merged summaries (at most ``capacity`` rows per input partition) are
+    checkpointed once, so the token total and the report read them without summarising
+    the text twice.
     """
     capacity = int(2 / tolerance)
     summaries = words.select("word").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est"))
+    merged = summaries.groupBy("word").agg(F.sum("est").alias("est")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).select(F.sum("est")).scalar()
     threshold = total * F.lit(support - tolerance / 2)
     return merged.where(F.col("word").isNotNull() & (F.col("est") >= threshold)).select(

@@ -101,14 +101,23 @@ def kafka_offsets_json(starts: Mapping[tuple[str, int], int | str]) -> str:
     return json.dumps(out)
 
 
+# Most topic partitions a start table may list and still be broadcast to every task.
+BROADCAST_STARTS_LIMIT = 100_000
+
+
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Messages at or above their partition's start offset.
 
-    ``starts`` has columns topic, partition and ``start`` (NULL meaning earliest);
-    partitions not listed start at the earliest offset. The starts table holds one row
-    per topic partition, so the join runs as a broadcast once AQE sees its size.
+    ``starts`` (a small, materialised table) has columns topic, partition and ``start``
+    (NULL meaning earliest); partitions not listed start at the earliest offset. It is
+    broadcast when it lists at most ``BROADCAST_STARTS_LIMIT`` partitions, so a hot
+    partition never lands in a single join task; beyond that the join is left to AQE,
+    whose skew handling splits oversized partitions.
     """
-    joined = messages.join(starts.select("topic", "partition", "start"), ["topic", "partition"], "left")
+    starts = starts.select("topic", "partition", "start")
+    if starts.count() <= BROADCAST_STARTS_LIMIT:
+        starts = F.broadcast(starts)
+    joined = messages.join(starts, ["topic", "partition"], "left")
     return joined.where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).select(
         *messages.columns
     )
