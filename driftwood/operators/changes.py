@@ -38,10 +38,22 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["pos"])
 
 
+# Position before any feed event: where capture starts when there is no snapshot.
+BEFORE_FEED = -(2**63)
+
+
 def snapshot_positions(snapshots: DataFrame) -> tuple[Column, Column]:
-    """Scalar subqueries for the earliest and the latest snapshot position."""
+    """Scalar subqueries for the earliest and the latest snapshot position.
+
+    With no snapshot at all, both are the position before the feed, so every event is
+    captured and replayed onto an empty table.
+    """
     pos = snapshots.select("snapshot_pos")
-    return pos.select(F.min("snapshot_pos")).scalar(), pos.select(F.max("snapshot_pos")).scalar()
+    before = F.lit(BEFORE_FEED).cast("long")
+    return (
+        F.coalesce(pos.select(F.min("snapshot_pos")).scalar(), before),
+        F.coalesce(pos.select(F.max("snapshot_pos")).scalar(), before),
+    )
 
 
 def snapshot_rows(snapshots: DataFrame, at: Column) -> DataFrame:

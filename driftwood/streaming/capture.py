@@ -27,6 +27,12 @@ from driftwood.streaming.runner import exists, run_to_end, subfolders, touch
 DEFAULT_DELAY = "1 hour"
 
 
+def _earliest(snapshots: DataFrame) -> int:
+    """Earliest snapshot position, or the position before the feed when there is none."""
+    early = snapshots.agg(F.min("snapshot_pos")).first()[0]
+    return C.BEFORE_FEED if early is None else early
+
+
 def publish_snapshot_once(spark: SparkSession, snapshot_events: DataFrame,
                           write: Callable[[DataFrame], None], checkpoint: str) -> bool:
     """Publish the snapshot's events unless this capture already did; True if published now."""
@@ -57,7 +63,7 @@ def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
     ``write_batch(events, batch_id)`` receives change frames; the snapshot comes with
     ``batch_id`` None. ``tables`` limits capture to those ``database.table`` names.
     """
-    early = snapshots.agg(F.min("snapshot_pos")).first()[0]
+    early = _earliest(snapshots)
     snap = C.snapshot_events(C.snapshot_rows(snapshots, F.lit(early)), server)
     events = feed_after(feed_stream, early)
     if tables is not None:
@@ -166,7 +172,7 @@ def compact(spark: SparkSession, table: str) -> None:
 def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
                   table: str, checkpoint: str, until_caught_up: bool = True):
     """Keep ``table`` current: base from the earliest snapshot, then merge each batch."""
-    early = snapshots.agg(F.min("snapshot_pos")).first()[0]
+    early = _earliest(snapshots)
     init_table(spark, table, C.snapshot_rows(snapshots, F.lit(early)), early)
     events = feed_stream.where(F.col("pos") > early).select(*C.EVENT_COLUMNS)
 

@@ -173,3 +173,13 @@ def test_counts_per_table_op_ignore_redeliveries(feed):
 
 def test_replay_equals_later_snapshot_on_generated_tables(spark):
     assert jobs.snapshot_feed_consistency_check(spark, data_dir("sf0.01")).isEmpty()
+
+
+def test_no_snapshot_captures_and_replays_the_whole_feed(spark, feed):
+    empty = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    captured = C.initial_capture(empty, feed)
+    assert captured.count() == C.distinct_events(feed).count()
+    early, late = C.snapshot_positions(empty)
+    replayed = C.replay(C.snapshot_rows(empty, early), early, feed, F.lit(10**9))
+    assert sorted((r["source_table"], r["id"]) for r in replayed.collect()) == [
+        ("other.user_log", 1), ("shop.user_log", 1), ("shop.user_log", 2), ("shop.user_log", 3)]
