@@ -219,3 +219,24 @@ def test_changes_only_start_is_fixed_at_first_run(spark, scratch):
     got = spark.read.parquet(out).drop("batch_id")
     want = C.changes_after(feed, first_end)
     assert multiset(got.collect(), got.columns) == multiset(want.collect(), want.columns)
+
+
+def test_strict_warehouse_stream_loads_clean_input_and_stops_at_malformed(spark, scratch):
+    from driftwood.functions import bodies
+    from driftwood.sinks import warehouse
+
+    messages = tables.behavior_messages(spark, data_dir("sf0.01"))
+    verdict = E.classify(messages).select("partition", "offset", "status")
+    clean = messages.join(verdict.where(F.col("status") != bodies.STATUS_MALFORMED), ["partition", "offset"], "left_semi")
+    dirty = messages.join(verdict.where(F.col("status") == bodies.STATUS_MALFORMED), ["partition", "offset"], "left_semi")
+    src = TopicSource(path=f"{scratch}/in")
+    target = warehouse.WarehouseTable(location=f"{scratch}/wh", batch_size=500)
+    clean.write.parquet(src.path)
+    ingest.to_warehouse_strict(read_topic_stream(spark, src), target, f"{scratch}/cp")
+    loaded = spark.read.parquet(target.location)
+    assert loaded.count() == E.parse_lenient(clean).count()
+    assert loaded.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 500
+    dirty.limit(3).write.mode("append").parquet(src.path)
+    with pytest.raises(Exception, match="malformed message body"):
+        ingest.to_warehouse_strict(read_topic_stream(spark, src), target, f"{scratch}/cp")
+    assert spark.read.parquet(target.location).count() == loaded.count()
