@@ -40,44 +40,54 @@ def cdc_table_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_changelog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed changelog of the captured tables: +I, -U/+U, -D rows ordered by (pos, seq)."""
     return C.changelog(_captured(spark, tables_dir))
 
 
 def cdc_event_json_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every captured event (snapshot reads, then the feed) as one JSON text message."""
     return C.event_json(_captured(spark, tables_dir))
 
 
 def cdc_flatten_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every captured event as {operation, data, database, table} JSON."""
     return C.flatten(_captured(spark, tables_dir))
 
 
 def cdc_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed with each feed position once (redeliveries dropped)."""
     return C.distinct_events(tables.change_events(spark, tables_dir))
 
 
 def cdc_changes_per_table_op(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct change events per captured table and operation."""
     return C.counts_per_table_op(tables.change_events(spark, tables_dir))
 
 
 def cdc_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net change events between the earliest and the latest snapshot, by row key."""
     snaps = tables.table_snapshots(spark, tables_dir)
     early, late = C.snapshot_positions(snaps)
     return C.snapshot_diff(C.snapshot_rows(snaps, early), C.snapshot_rows(snaps, late))
 
 
 def changelog_replay_final_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captured tables at the latest snapshot position, rebuilt from the earliest
+    snapshot by replaying the feed in between."""
     snaps, feed = _inputs(spark, tables_dir)
     early, late = C.snapshot_positions(snaps)
     return C.replay(C.snapshot_rows(snaps, early), early, feed, late)
 
 
 def cdc_net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One net change per row key touched between the earliest and latest snapshot."""
     snaps, feed = _inputs(spark, tables_dir)
     early, late = C.snapshot_positions(snaps)
     return C.net_changes(C.snapshot_rows(snaps, early), early, feed, late)
 
 
 def snapshot_feed_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys where earliest snapshot + feed disagrees with the latest snapshot."""
     snaps, feed = _inputs(spark, tables_dir)
     early, late = C.snapshot_positions(snaps)
     replayed = C.replay(C.snapshot_rows(snaps, early), early, feed, late)
@@ -85,6 +95,7 @@ def snapshot_feed_consistency_check(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def cdc_key_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every primary-key rename mapped to the key its chain of renames finally reaches."""
     return C.key_lineage(tables.change_events(spark, tables_dir))
 
 

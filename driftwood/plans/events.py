@@ -36,30 +36,37 @@ def events_json_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_counts_per_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed events per behaviour value (NULL is a group; retries count)."""
     return E.counts_by(_events(spark, tables_dir), "behavior")
 
 
 def events_counts_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed events per user (the hot user is combined map-side)."""
     return E.counts_by(_events(spark, tables_dir), "user_id")
 
 
 def approx_distinct_users_per_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per behaviour value."""
     return E.approx_distinct_users(_events(spark, tables_dir))
 
 
 def events_field_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per top-level field and JSON type, how many well-formed bodies carry it."""
     return E.field_type_report(tables.behavior_messages(spark, tables_dir))
 
 
 def events_skewed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message keys holding at least 1% of the topic, with share and partitions."""
     return E.skewed_keys(tables.behavior_messages(spark, tables_dir))
 
 
 def events_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic without producer retries (first of each byte-equal key and value)."""
     return E.drop_retries(tables.behavior_messages(spark, tables_dir))
 
 
 def topic_partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: count, offset range, missing offsets and time range."""
     return E.partition_offset_ranges(tables.behavior_messages(spark, tables_dir))
 
 

@@ -16,10 +16,12 @@ from driftwood.sources.records import from_records
 
 
 def filter_adults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person rows with age at least 18."""
     return P.adults(tables.persons(spark, tables_dir))
 
 
 def adult_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name of every adult person."""
     return P.names(P.adults(tables.persons(spark, tables_dir)))
 
 

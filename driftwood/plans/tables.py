@@ -11,32 +11,40 @@ from driftwood.sources.topic import TopicSource, read_topic
 
 
 def behavior_topic(tables_dir: str) -> TopicSource:
+    """The behaviour-event topic of a tables folder."""
     return TopicSource(path=table_path(tables_dir, "behavior_messages"), topic="user_behavior")
 
 
 def text_topic(tables_dir: str) -> TopicSource:
+    """The free-text topic of a tables folder."""
     return TopicSource(path=table_path(tables_dir, "text_messages"), topic="sentences")
 
 
 def behavior_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch read of the behaviour-event topic."""
     return read_topic(spark, behavior_topic(tables_dir))
 
 
 def text_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch read of the free-text topic."""
     return read_topic(spark, text_topic(tables_dir))
 
 
 def change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch read of the change feed."""
     return feeds.read_feed(spark, table_path(tables_dir, "change_events"))
 
 
 def change_feed_path(tables_dir: str) -> str:
+    """Location of the change feed, for streaming reads."""
     return table_path(tables_dir, "change_events")
 
 
 def table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch read of the captured tables' snapshots."""
     return feeds.read_snapshots(spark, table_path(tables_dir, "table_snapshots"))
 
 
 def persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch read of the person records."""
     return spark.read.schema(PERSON_SCHEMA).parquet(table_path(tables_dir, "persons"))

@@ -47,6 +47,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
