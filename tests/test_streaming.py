@@ -240,3 +240,22 @@ def test_strict_warehouse_stream_loads_clean_input_and_stops_at_malformed(spark,
     with pytest.raises(Exception, match="malformed message body"):
         ingest.to_warehouse_strict(read_topic_stream(spark, src), target, f"{scratch}/cp")
     assert spark.read.parquet(target.location).count() == loaded.count()
+
+
+def test_two_batches_with_a_restart_give_update_and_running_totals(spark, scratch):
+    from driftwood.schemas import TOPIC_SCHEMA
+
+    src = TopicSource(path=f"{scratch}/in")
+    batches = [[b"a b a"], [b"A c"]]
+    for i, values in enumerate(batches):
+        rows = [(None, v, "t", 0, 10 * i + j, None, 0) for j, v in enumerate(values)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(src.path)
+        stream = read_topic_stream(spark, src)
+        SW.write_updates(SW.total_updates(stream), f"{scratch}/updates", f"{scratch}/cp-updates")
+        ingest.load_exactly_once(SW.running_totals(read_topic_stream(spark, src)), f"{scratch}/running",
+                                 f"{scratch}/cp-running")
+    updates = sorted((r["batch_id"], r["word"], r["count"]) for r in spark.read.parquet(f"{scratch}/updates").collect())
+    assert updates == [(0, "a", 2), (0, "b", 1), (1, "a", 3), (1, "c", 1)]
+    running = sorted((r["offset"], r["position"], r["word"], r["running_count"])
+                     for r in spark.read.parquet(f"{scratch}/running").collect())
+    assert running == [(0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (10, 0, "a", 3), (10, 1, "c", 1)]
