@@ -140,14 +140,15 @@ def skewed_keys(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def drop_retries(messages: DataFrame) -> DataFrame:
-    """Keep the first of each group of byte-equal (topic, partition, key, value) messages."""
+    """Keep the first of each group of byte-equal (topic, partition, key, value) messages.
+
+    Both aggregates keep fixed-width buffers, so the de-duplication is a hash aggregation
+    with map-side combining rather than a sort of every message.
+    """
     first = messages.groupBy("topic", "partition", "key", "value").agg(
-        F.min(F.struct("offset", "timestamp")).alias("first")
-    )
-    return first.select(
-        "key", "value", "topic", "partition",
-        F.col("first.offset").alias("offset"), F.col("first.timestamp").alias("timestamp"),
+        F.min("offset").alias("offset"), F.min_by("timestamp", "offset").alias("timestamp")
     )
+    return first.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def partition_offset_ranges(messages: DataFrame) -> DataFrame:
