@@ -77,3 +77,34 @@ def test_topic_folder_round_trip_keeps_nulls_and_empties(spark, scratch):
         (False, b""), (False, b"a"), (False, b"a"), (True, b"")]
     assert got.where(F.col("key").isNotNull()).isEmpty()
     assert got.select("topic").distinct().first()[0] == "t"
+
+
+def test_warehouse_load_over_jdbc(spark):
+    url = derby_url()
+    rows = tables.persons(spark, data_dir("odd"))
+    target = warehouse.WarehouseTable(location="LOADED", format="jdbc", batch_size=50, options={"url": url, **DERBY})
+    warehouse.load(rows, target)
+    back = warehouse.read_back(spark, target, ["name", "age"])
+    assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
+
+
+def test_plain_append_keeps_duplicates(spark):
+    url = derby_url()
+    rows = tables.persons(spark, data_dir("sf0.001"))
+    jdbc_sink.append(rows, url, "P", DERBY)
+    jdbc_sink.append(rows, url, "P", DERBY)
+    assert read_table(spark, url, "P").count() == 2 * rows.count()
+
+
+def test_start_offsets_filter_per_partition(spark):
+    from driftwood.sources import topic as topics
+
+    messages = tables.behavior_messages(spark, data_dir("sf0.01"))
+    starts = messages.groupBy("topic", "partition").agg((F.min("offset") + 1000).alias("start")).where(
+        F.col("partition") != 0
+    )
+    got = topics.from_offsets(messages, starts)
+    bounds = {r["partition"]: r["start"] for r in starts.collect()}
+    rows = got.select("partition", "offset").collect()
+    assert all(r["offset"] >= bounds[r["partition"]] for r in rows if r["partition"] in bounds)
+    assert sum(1 for r in rows if r["partition"] == 0) == messages.where("partition = 0").count()
