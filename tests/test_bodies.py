@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from driftwood.functions import bodies
 from driftwood.operators import events as E
 from driftwood.schemas import EVENT_FIELDS, TOPIC_SCHEMA
 from tests.conftest import data_dir
@@ -171,3 +172,47 @@ def test_distinct_users_within_five_percent(spark, sf):
     exact = {r[0]: r[1] for r in events.groupBy("behavior").agg(F.count_distinct("user_id")).collect()}
     for row in E.approx_distinct_users(events).collect():
         assert abs(row["users"] - exact[row["behavior"]]) <= 0.05 * exact[row["behavior"]]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quarantine_raw_text(spark, sf):
+    messages = spark.read.parquet(f"{data_dir(sf)}/behavior_messages.parquet")
+    got = {(r["partition"], r["offset"]): r["raw"] for r in E.quarantine(messages).collect()}
+    for r in messages.select("partition", "offset", "value").collect():
+        raw = got[(r["partition"], r["offset"])]
+        if r["value"] is None:
+            assert raw is None
+            continue
+        data = bytes(r["value"])
+        try:
+            assert raw == data.decode("utf-8")
+        except UnicodeDecodeError:
+            assert "�" in raw and raw.replace("�", "") == data.decode("utf-8", "ignore")
+
+
+def test_lateness_report_matches_brute_force(spark):
+    import datetime as dt
+
+    messages = spark.read.parquet(f"{data_dir('sf0.01')}/behavior_messages.parquet")
+    ok = E.classify(messages).where("status = 'ok'").select(
+        "partition", "timestamp", bodies.field(F.col("_body"), "ts").alias("ts")).collect()
+    expected = {}
+    for r in ok:
+        ts = (r["ts"] or "").strip()
+        event = None
+        try:
+            event = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            if ts.isdigit() and 10 <= len(ts) <= 15:
+                event = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ts))
+        counts = expected.setdefault(r["partition"], {"events": 0, "future": 0, "on_time": 0, "late": 0,
+                                                      "very_late": 0, "no_event_time": 0})
+        counts["events"] += 1
+        if event is None:
+            counts["no_event_time"] += 1
+            continue
+        lag = (r["timestamp"] - event).total_seconds()
+        key = "future" if lag < 0 else "on_time" if lag <= 10 else "late" if lag <= 3600 else "very_late"
+        counts[key] += 1
+    got = {r["partition"]: {k: r[k] for k in expected[r["partition"]]} for r in E.lateness_report(messages).collect()}
+    assert got == expected

@@ -183,3 +183,33 @@ def test_no_snapshot_captures_and_replays_the_whole_feed(spark, feed):
     replayed = C.replay(C.snapshot_rows(empty, early), early, feed, F.lit(10**9))
     assert sorted((r["source_table"], r["id"]) for r in replayed.collect()) == [
         ("other.user_log", 1), ("shop.user_log", 1), ("shop.user_log", 2), ("shop.user_log", 3)]
+
+
+def _flatten_brute_force(row):
+    names = {"r": "read", "c": "create", "u": "update", "d": "delete"}
+    parts = row["topic"].split(".")
+    out = {"operation": names[row["op"]]}
+    after = row["after"]
+    out["data"] = {} if after is None else {k: v for k, v in after.asDict().items() if v is not None}
+    if len(parts) > 1:
+        out["database"] = parts[1]
+    if len(parts) > 2:
+        out["table"] = parts[2]
+    return json.dumps(out, sort_keys=True)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_flattened_events_match_brute_force(spark, sf):
+    captured = jobs._captured(spark, data_dir(sf))
+    want = sorted(_flatten_brute_force(r) for r in captured.collect())
+    got = sorted(json.dumps(json.loads(r[0]), sort_keys=True) for r in C.flatten(captured).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_flattened_topic_keeps_only_the_captured_table(spark, sf):
+    captured = C.table_filter(jobs._captured(spark, data_dir(sf)), ["shop"], ["shop.user_log"])
+    want = sorted(_flatten_brute_force(r) for r in captured.collect())
+    got = sorted(json.dumps(json.loads(r[0]), sort_keys=True)
+                 for r in jobs.change_events_flattened_to_topic(spark, data_dir(sf)).collect())
+    assert got == want
