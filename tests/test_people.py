@@ -54,3 +54,11 @@ def test_json_rows_round_trip(spark):
     assert js.where(F.col("value").contains('"age":null')).count() == 1
     back = js.select(F.from_json("value", PERSON_SCHEMA).alias("p")).select("p.*")
     assert back.exceptAll(src).isEmpty() and src.exceptAll(back).isEmpty()
+
+
+def test_command_line_lists_every_job():
+    from driftwood.__main__ import jobs
+
+    names = set(jobs())
+    assert {"word_totals", "cdc_net_changes", "filter_adults", "events_lateness_report"} <= names
+    assert len(names) >= 55
