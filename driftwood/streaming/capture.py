@@ -45,7 +45,13 @@ def publish_snapshot_once(spark: SparkSession, snapshot_events: DataFrame,
 
 
 def feed_after(feed_stream: DataFrame, start, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming events after ``start``, each feed position once."""
+    """Streaming events after ``start``, each feed position once.
+
+    Copies are dropped while they arrive within ``delay`` of the newest commit time seen;
+    rows older than that are treated as late and dropped too. A change feed arrives in
+    commit order, so only redeliveries are ever that late; ``delay`` must exceed the
+    feed's largest commit-time disorder (the default allows an hour).
+    """
     return (
         feed_stream.where(F.col("pos") > start)
         .withWatermark("commit_ts", delay)
@@ -57,7 +63,7 @@ def feed_after(feed_stream: DataFrame, start, delay: str = DEFAULT_DELAY) -> Dat
 def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
             write_batch: Callable[[DataFrame, int | None], None], checkpoint: str,
             tables: list[str] | None = None, server: str = C.DEFAULT_SERVER,
-            until_caught_up: bool = True):
+            until_caught_up: bool = True, delay: str = DEFAULT_DELAY):
     """Publish the earliest snapshot once, then stream the feed after its position.
 
     ``write_batch(events, batch_id)`` receives change frames; the snapshot comes with
@@ -65,7 +71,7 @@ def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
     """
     early = _earliest(snapshots)
     snap = C.snapshot_events(C.snapshot_rows(snapshots, F.lit(early)), server)
-    events = feed_after(feed_stream, early)
+    events = feed_after(feed_stream, early, delay)
     if tables is not None:
         dbs = sorted({t.split(".")[0] for t in tables})
         snap = C.table_filter(snap, dbs, tables)
@@ -90,10 +96,11 @@ def fixed_start(spark: SparkSession, feed: DataFrame, checkpoint: str, start: in
 
 def changes_only(spark: SparkSession, feed: DataFrame, feed_stream: DataFrame,
                  write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-                 start: int | None = None, until_caught_up: bool = True):
+                 start: int | None = None, until_caught_up: bool = True,
+                 delay: str = DEFAULT_DELAY):
     """Capture changes with no snapshot: every event after ``start`` (default 'latest')."""
     begin = fixed_start(spark, feed, checkpoint, start)
-    events = feed_after(feed_stream, begin)
+    events = feed_after(feed_stream, begin, delay)
     return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
 
