@@ -30,15 +30,6 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _trimmed(value: Column) -> Column:
-    return F.btrim(_text(value), F.lit(JSON_SPACE))
-
-
-def parsed(value: Column) -> Column:
-    """VARIANT of ``[body]``; NULL when the wrapped text is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), _text(value), F.lit("]")))
-
-
 def parse_once(value: Column) -> Column:
     """Generator of one row per message: ``_text``, ``_trim`` and the parsed ``_body``.
 
@@ -72,34 +63,12 @@ def status_of(text: Column, trimmed: Column, wrapped: Column) -> Column:
     )
 
 
-def status(value: Column, wrapped: Column) -> Column:
-    """``ok``, ``empty`` or ``malformed`` for a binary value and its :func:`parsed` variant."""
-    trimmed = _trimmed(value)
-    is_object = (
-        F.is_valid_utf8(_text(value))
-        & wrapped.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    )
-    return (
-        F.when(value.isNull() | (F.length(trimmed) == 0), F.lit(STATUS_EMPTY))
-        .when(F.coalesce(is_object, F.lit(False)), F.lit(STATUS_OK))
-        .otherwise(F.lit(STATUS_MALFORMED))
-    )
-
-
 def field(wrapped: Column, name: str) -> Column:
     """Top-level field ``name`` of the object as text (string as is, number as JSON text)."""
     path = "$[0]['" + name.replace("'", "\\'") + "']"
     return F.try_variant_get(wrapped, path, "string")
 
 
-def object_of(wrapped: Column) -> Column:
-    """The object itself as a VARIANT."""
-    return F.try_variant_get(wrapped, "$[0]", "variant")
-
-
 def object_as_map(wrapped: Column) -> Column:
     """The object's top-level fields as a map of name to VARIANT value."""
     return F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
