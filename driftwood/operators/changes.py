@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import render
 from driftwood.schemas import EVENT_FIELDS, ROW_FIELDS, ROW_IMAGE
+from driftwood.session import checkpointed
 
 DEFAULT_SERVER = "binlog01"
 KEY = ["source_table", "id"]
@@ -400,10 +401,10 @@ def key_lineage(events: DataFrame, lineage_checkpoint=None) -> DataFrame:
 
     Chains are followed by pointer jumping: each round joins every rename with the
     rename its pointer names, doubling the distance covered, so a chain of length L takes
-    about log2(L) rounds. ``lineage_checkpoint`` (default: ``DataFrame.checkpoint``) cuts
-    the plan between rounds.
+    about log2(L) rounds. ``lineage_checkpoint`` (default: a reliable checkpoint into the
+    shared checkpoint folder) cuts the plan between rounds.
     """
-    cut = lineage_checkpoint or (lambda df: df.checkpoint(eager=True))
+    cut = lineage_checkpoint or checkpointed
     state = cut(
         next_renames(renames(events)).select(
             "pos", "source_table", "old_id",

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from driftwood.functions.render import count_message
 from driftwood.functions.text import decoded, tokens
+from driftwood.session import checkpointed
 
 
 def word_tokens(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -140,7 +141,7 @@ def approx_frequent_words(
     """
     capacity = int(2 / tolerance)
     summaries = words.select("word").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est")).checkpoint(eager=True)
+    merged = checkpointed(summaries.groupBy("word").agg(F.sum("est").alias("est")))
     total = merged.where(F.col("word").isNull()).select(F.sum("est")).scalar()
     threshold = total * F.lit(support - tolerance / 2)
     return merged.where(F.col("word").isNotNull() & (F.col("est") >= threshold)).select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins and partition counts at run time
 # and splits skewed shuffle partitions; RocksDB keeps large streaming state off-heap.
@@ -37,6 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder, cutting the plan's lineage.
+
+    If the context has no checkpoint directory yet, the session's
+    ``spark.checkpoint.dir`` is applied to it first.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/driftwood-rdd")
+    return df.checkpoint(eager=eager)
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/driftwood/{label}-{uuid.uuid4().hex[:12]}"
