@@ -9,6 +9,10 @@ Replaying changes never sorts a table's history in one place. Each event becomes
 two keyed *effects* (remove the before key, put the after row), and a key's state is
 its effect with the greatest (pos, seq). That is one partially aggregated shuffle by
 row key, whatever the feed's size, and redelivered events are harmless.
+
+Row shapes are read from the frames themselves: snapshot columns, the feed's image
+type and the changelog's columns. Any captured table shape works; the primary key is
+the image field named by ``key`` (``id`` by default).
 """
 
 from __future__ import annotations
@@ -16,12 +20,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from driftwood.functions import render
-from driftwood.schemas import EVENT_FIELDS, ROW_FIELDS, ROW_IMAGE
+from driftwood.schemas import ROW_IMAGE
 from driftwood.session import checkpointed
 
 DEFAULT_SERVER = "binlog01"
-KEY = ["source_table", "id"]
+ID = "id"
+TABLE = "source_table"
+KEY = [TABLE, ID]
+LOG_COLUMNS = [TABLE, "pos", "seq", "kind"]
+
+
+def key_columns(key: str = ID) -> list[str]:
+    """Columns identifying a captured row: its source table and its primary key."""
+    return [TABLE, key]
+
+
+def row_columns(frame: DataFrame, exclude=(TABLE, "snapshot_pos", "pos", "seq", "kind")) -> list[str]:
+    """The captured row's own columns of a frame, in order."""
+    return [c for c in frame.columns if c not in exclude]
+
+
+def image_of(columns: list[str]) -> Column:
+    """A row image struct of the given columns (never NULL; NULL columns stay NULL)."""
+    return F.struct(*[F.col(c) for c in columns])
+
+
+def _struct_fields(frame: DataFrame, column: str) -> list[str]:
+    return frame.schema[column].dataType.fieldNames()
 
 
 # ---------------------------------------------------------------------------
@@ -58,28 +86,20 @@ def snapshot_positions(snapshots: DataFrame) -> tuple[Column, Column]:
 
 
 def snapshot_rows(snapshots: DataFrame, at: Column) -> DataFrame:
-    """The rows (source_table, id and the five fields) of the snapshot taken at ``at``."""
-    return snapshots.where(F.col("snapshot_pos") == at).select("source_table", *ROW_FIELDS)
-
-
-def image(cols_prefix: str | None = None) -> Column:
-    """A row image struct from a frame's row columns."""
-    name = (lambda f: f"{cols_prefix}.{f}") if cols_prefix else (lambda f: f)
-    return F.struct(*[F.col(name(f)).alias(f) for f in ROW_FIELDS])
-
-
-def _null_image() -> Column:
-    return F.lit(None).cast(ROW_IMAGE)
+    """The rows (source_table and the row's columns) of the snapshot taken at ``at``."""
+    return snapshots.where(F.col("snapshot_pos") == at).drop("snapshot_pos")
 
 
 def snapshot_events(rows: DataFrame, server: str = DEFAULT_SERVER) -> DataFrame:
     """Snapshot rows as read events: topic ``server.database.table``, pos 0, op ``r``."""
+    after = image_of(row_columns(rows))
+    image_type = rows.select(after.alias("a")).schema["a"].dataType
     return rows.select(
-        F.concat(F.lit(server + "."), F.col("source_table")).alias("topic"),
+        F.concat(F.lit(server + "."), F.col(TABLE)).alias("topic"),
         F.lit(0).cast("long").alias("pos"),
         F.lit("r").alias("op"),
-        _null_image().alias("before"),
-        image().alias("after"),
+        F.lit(None).cast(image_type).alias("before"),
+        after.alias("after"),
     )
 
 
@@ -137,8 +157,8 @@ def changelog(events: DataFrame) -> DataFrame:
         op == "u", F.array(entry(0, "-U", F.col("before")), entry(1, "+U", F.col("after")))
     ).when(op == "d", F.array(entry(0, "-D", F.col("before"))))
     return events.select(
-        source_table(F.col("topic")).alias("source_table"), "pos", F.inline(rows)
-    ).select("source_table", "pos", "seq", "kind", *[F.col("img")[f].alias(f) for f in ROW_FIELDS])
+        source_table(F.col("topic")).alias(TABLE), "pos", F.inline(rows)
+    ).select(TABLE, "pos", "seq", "kind", "img.*")
 
 
 def event_json(events: DataFrame) -> DataFrame:
@@ -156,12 +176,13 @@ def flatten(events: DataFrame) -> DataFrame:
     )
 
 
-def canal_messages(log: DataFrame) -> DataFrame:
-    """Canal JSON message per changelog row, keyed by the row id, with its (pos, seq, kind)."""
+def canal_messages(log: DataFrame, key: str = ID) -> DataFrame:
+    """Canal JSON message per changelog row, keyed by the row's primary key, with its
+    (pos, seq, kind)."""
     return log.select(
-        "source_table",
-        F.col("id").cast("string").alias("key"),
-        render.canal_value(image(), F.col("kind")).alias("value"),
+        TABLE,
+        F.col(key).cast("string").alias("key"),
+        render.canal_value(image_of(row_columns(log)), F.col("kind")).alias("value"),
         "pos",
         "seq",
         "kind",
@@ -191,27 +212,28 @@ def compacted(messages: DataFrame) -> DataFrame:
     )
 
 
-_CANAL_SCHEMA = (
-    "data array<struct<id:bigint,user_id:string,item_id:string,category_id:string,"
-    "behavior:string,ts:string>>, old array<struct<id:bigint,user_id:string,item_id:string,"
-    "category_id:string,behavior:string,ts:string>>, type string"
-)
-
-
-def canal_to_changelog(messages: DataFrame, value: str = "value") -> DataFrame:
+def canal_to_changelog(messages: DataFrame, row_schema: T.StructType = ROW_IMAGE,
+                       value: str = "value") -> DataFrame:
     """Canal JSON messages back to changelog rows (kind and the row's columns).
 
-    INSERT rows become +I and DELETE rows -D. An UPDATE gives -U for each old row
-    (changed fields from ``old``, the rest from ``data``) and +U for the new one.
+    ``row_schema`` declares the captured row. INSERT rows become +I and DELETE rows -D.
+    An UPDATE gives -U for each old row (changed fields from ``old``, the rest from
+    ``data``) and +U for the new one.
     """
-    msg = F.from_json(F.col(value).cast("string"), _CANAL_SCHEMA).alias("m")
+    fields = row_schema.fieldNames()
+    schema = T.StructType([
+        T.StructField("data", T.ArrayType(row_schema)),
+        T.StructField("old", T.ArrayType(row_schema)),
+        T.StructField("type", T.StringType()),
+    ])
+    msg = F.from_json(F.col(value).cast("string"), schema).alias("m")
     parsed = messages.select(msg)
     typ = F.upper(F.col("m.type"))
     data = F.col("m.data")
     olds = F.col("m.old")
     merged_old = F.transform(
         data,
-        lambda d, i: F.struct(*[F.coalesce(F.get(olds, i)[f], d[f]).alias(f) for f in ROW_FIELDS]),
+        lambda d, i: F.struct(*[F.coalesce(F.get(olds, i)[f], d[f]).alias(f) for f in fields]),
     )
 
     def tagged(arr, kind):
@@ -222,27 +244,26 @@ def canal_to_changelog(messages: DataFrame, value: str = "value") -> DataFrame:
         .when(typ == "DELETE", tagged(data, "-D"))
         .when(typ == "UPDATE", F.concat(tagged(merged_old, "-U"), tagged(data, "+U")))
     )
-    return parsed.select(F.inline(rows)).select(
-        "kind", *[F.col("r")[f].alias(f) for f in ROW_FIELDS]
-    )
+    return parsed.select(F.inline(rows)).select("kind", "r.*")
 
 
 # ---------------------------------------------------------------------------
 # Replay, net changes and consistency
 
 
-def effects(events: DataFrame) -> DataFrame:
+def effects(events: DataFrame, key: str = ID) -> DataFrame:
     """Keyed effects of events: ``u``/``d`` remove the before key (seq 0), ``r``/``c``/``u``
-    put the after row under its key (seq 1). Columns: source_table, id, pos, seq, live, row.
+    put the after row under its key (seq 1). Columns: source_table, key, pos, seq, live, row.
     """
     op = F.col("op")
+    image_type = events.schema["after"].dataType
 
     def effect(img, seq, live, keep):
         return F.struct(
-            img["id"].alias("id"),
+            img[key].alias(key),
             F.lit(seq).alias("seq"),
             F.lit(live).alias("live"),
-            (img if live else _null_image()).alias("row"),
+            (img if live else F.lit(None).cast(image_type)).alias("row"),
             keep.alias("keep"),
         )
 
@@ -252,127 +273,128 @@ def effects(events: DataFrame) -> DataFrame:
     )
     return (
         events.select(
-            source_table(F.col("topic")).alias("source_table"),
+            source_table(F.col("topic")).alias(TABLE),
             "pos",
             F.inline(F.filter(both, lambda e: e["keep"])),
         )
-        .where(F.col("id").isNotNull())
+        .where(F.col(key).isNotNull())
         .drop("keep")
     )
 
 
-def _start_effects(rows: DataFrame, start) -> DataFrame:
+def _start_effects(rows: DataFrame, start, key: str) -> DataFrame:
     return rows.select(
-        "source_table",
-        "id",
+        TABLE,
+        key,
         F.lit(start).cast("long").alias("pos"),
         F.lit(-1).alias("seq"),
         F.lit(True).alias("live"),
-        image().alias("row"),
+        image_of(row_columns(rows)).alias("row"),
     )
 
 
-def key_states(start_rows: DataFrame, start, events: DataFrame, upto) -> DataFrame:
+def key_states(start_rows: DataFrame, start, events: DataFrame, upto, key: str = ID) -> DataFrame:
     """Per row key touched by the start snapshot or the events in (start, upto]:
     ``start_row`` (NULL if absent at start), ``end_row`` (NULL if absent at the end) and
     ``touched`` (whether any event changed the key)."""
+    keys = key_columns(key)
     window = events.where((F.col("pos") > start) & (F.col("pos") <= upto))
-    eff = effects(window).select("source_table", "id", "pos", "seq", "live", "row")
-    all_effects = _start_effects(start_rows, start).unionByName(eff)
+    eff = effects(window, key).select(*keys, "pos", "seq", "live", "row")
+    all_effects = _start_effects(start_rows, start, key).unionByName(eff)
     last = F.max_by(F.struct("live", "row"), F.struct("pos", "seq"))
-    states = all_effects.groupBy(*KEY).agg(
+    states = all_effects.groupBy(*keys).agg(
         last.alias("last"),
         F.max(F.when(F.col("seq") == -1, F.col("row"))).alias("start_row"),
         F.max(F.col("seq") >= 0).alias("touched"),
     )
     return states.select(
-        *KEY,
+        *keys,
         "start_row",
         F.when(F.col("last.live"), F.col("last.row")).alias("end_row"),
         "touched",
     )
 
 
-def _row_columns(struct_col: str) -> list[Column]:
-    return [F.col(f"{struct_col}.{f}").alias(f) for f in EVENT_FIELDS]
-
-
-def replay(start_rows: DataFrame, start, events: DataFrame, upto) -> DataFrame:
+def replay(start_rows: DataFrame, start, events: DataFrame, upto, key: str = ID) -> DataFrame:
     """Table state after applying events with start < pos <= upto onto ``start_rows``."""
-    states = key_states(start_rows, start, events, upto)
-    return states.where(F.col("end_row").isNotNull()).select(*KEY, *_row_columns("end_row"))
+    states = key_states(start_rows, start, events, upto, key)
+    values = [f for f in _struct_fields(states, "end_row") if f != key]
+    return states.where(F.col("end_row").isNotNull()).select(
+        *key_columns(key), *[F.col(f"end_row.{f}").alias(f) for f in values]
+    )
 
 
-def rows_differ(a: Column, b: Column, fields=EVENT_FIELDS) -> Column:
-    """Whether any field differs, NULL equal to NULL."""
+def rows_differ(a: Column, b: Column, fields) -> Column:
+    """Whether any of ``fields`` differs between two row images, NULL equal to NULL."""
     out = F.lit(False)
     for f in fields:
         out = out | ~a[f].eqNullSafe(b[f])
     return out
 
 
-def _as_image(row: Column) -> Column:
-    return F.struct(*[row[f].alias(f) for f in ROW_FIELDS])
-
-
-def classify_change(before: Column, after: Column) -> Column:
+def classify_change(before: Column, after: Column, fields) -> Column:
     """``c``, ``d`` or ``u`` for a key's old and new row; NULL when nothing changed."""
     return (
         F.when(before.isNull() & after.isNotNull(), F.lit("c"))
         .when(before.isNotNull() & after.isNull(), F.lit("d"))
-        .when(before.isNotNull() & rows_differ(before, after), F.lit("u"))
+        .when(before.isNotNull() & rows_differ(before, after, fields), F.lit("u"))
     )
 
 
-def net_changes(start_rows: DataFrame, start, events: DataFrame, upto) -> DataFrame:
+def net_changes(start_rows: DataFrame, start, events: DataFrame, upto, key: str = ID) -> DataFrame:
     """One net change per touched row key between ``start`` and ``upto``."""
-    states = key_states(start_rows, start, events, upto).where(F.col("touched"))
+    states = key_states(start_rows, start, events, upto, key).where(F.col("touched"))
+    values = [f for f in _struct_fields(states, "start_row") if f != key]
     before, after = F.col("start_row"), F.col("end_row")
     return states.select(
-        *KEY,
-        classify_change(before, after).alias("op"),
-        F.when(before.isNotNull(), _as_image(before)).alias("before"),
-        F.when(after.isNotNull(), _as_image(after)).alias("after"),
+        *key_columns(key),
+        classify_change(before, after, values).alias("op"),
+        before.alias("before"),
+        after.alias("after"),
     ).where(F.col("op").isNotNull())
 
 
-def snapshot_diff(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Net change events between two snapshots, keyed by (source_table, id)."""
-    old = old_rows.select(*KEY, image().alias("old"))
-    new = new_rows.select(*KEY, image().alias("new"))
-    joined = old.join(new, KEY, "full_outer")
-    op = classify_change(F.col("old"), F.col("new"))
+def snapshot_diff(old_rows: DataFrame, new_rows: DataFrame, key: str = ID) -> DataFrame:
+    """Net change events between two snapshots, keyed by (source_table, key)."""
+    keys = key_columns(key)
+    old = old_rows.select(*keys, image_of(row_columns(old_rows)).alias("old"))
+    new = new_rows.select(*keys, image_of(row_columns(new_rows)).alias("new"))
+    values = [c for c in row_columns(old_rows) if c != key]
+    joined = old.join(new, keys, "full_outer")
+    op = classify_change(F.col("old"), F.col("new"), values)
     return joined.select(
-        *KEY, op.alias("op"), F.col("old").alias("before"), F.col("new").alias("after")
+        *keys, op.alias("op"), F.col("old").alias("before"), F.col("new").alias("after")
     ).where(F.col("op").isNotNull())
 
 
-def consistency_issues(replayed: DataFrame, expected: DataFrame) -> DataFrame:
+def consistency_issues(replayed: DataFrame, expected: DataFrame, key: str = ID) -> DataFrame:
     """Keys where a replayed table and an expected snapshot disagree:
     ``missing`` (only expected), ``extra`` (only replayed) or ``different``."""
-    got = replayed.select(*KEY, image().alias("got"))
-    want = expected.select(*KEY, image().alias("want"))
-    joined = got.join(want, KEY, "full_outer")
+    keys = key_columns(key)
+    values = [c for c in row_columns(expected) if c != key]
+    got = replayed.select(*keys, image_of(values).alias("got"))
+    want = expected.select(*keys, image_of(values).alias("want"))
+    joined = got.join(want, keys, "full_outer")
     issue = (
         F.when(F.col("got").isNull(), F.lit("missing"))
         .when(F.col("want").isNull(), F.lit("extra"))
-        .when(rows_differ(F.col("got"), F.col("want")), F.lit("different"))
+        .when(rows_differ(F.col("got"), F.col("want"), values), F.lit("different"))
     )
-    return joined.select(*KEY, issue.alias("issue")).where(F.col("issue").isNotNull())
+    return joined.select(*keys, issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
 # ---------------------------------------------------------------------------
 # Key lineage
 
 
-def renames(events: DataFrame) -> DataFrame:
+def renames(events: DataFrame, key: str = ID) -> DataFrame:
     """Updates that change the primary key: pos, source_table, old_id, new_id."""
     u = distinct_events(events.where((F.col("op") == "u")))
-    return u.where(F.col("before.id") != F.col("after.id")).select(
+    return u.where(F.col("before")[key] != F.col("after")[key]).select(
         "pos",
-        source_table(F.col("topic")).alias("source_table"),
-        F.col("before.id").alias("old_id"),
-        F.col("after.id").alias("new_id"),
+        source_table(F.col("topic")).alias(TABLE),
+        F.col("before")[key].alias("old_id"),
+        F.col("after")[key].alias("new_id"),
     )
 
 
@@ -396,7 +418,7 @@ def next_renames(ren: DataFrame) -> DataFrame:
     return ren.join(nxt.select("source_table", F.col("pos"), "nxt"), ["source_table", "pos"])
 
 
-def key_lineage(events: DataFrame, lineage_checkpoint=None) -> DataFrame:
+def key_lineage(events: DataFrame, key: str = ID, lineage_checkpoint=None) -> DataFrame:
     """Every rename mapped to the key its chain finally reaches, with the hop count.
 
     Chains are followed by pointer jumping: each round joins every rename with the
@@ -406,7 +428,7 @@ def key_lineage(events: DataFrame, lineage_checkpoint=None) -> DataFrame:
     """
     cut = lineage_checkpoint or checkpointed
     state = cut(
-        next_renames(renames(events)).select(
+        next_renames(renames(events, key)).select(
             "pos", "source_table", "old_id",
             F.col("new_id").alias("final_id"), F.lit(1).alias("hops"), "nxt",
         )

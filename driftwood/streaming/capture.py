@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import changes as C
-from driftwood.schemas import EVENT_FIELDS
 from driftwood.streaming.runner import exists, run_to_end, subfolders, touch
 
 DEFAULT_DELAY = "1 hour"
@@ -107,20 +106,26 @@ def changes_only(spark: SparkSession, feed: DataFrame, feed_stream: DataFrame,
 # ---------------------------------------------------------------------------
 # Merge-on-read upsert table
 
-_STATE_COLUMNS = ["source_table", "id", *EVENT_FIELDS, "_pos", "_seq", "_live"]
+_BOOKKEEPING = ["_pos", "_seq", "_live"]
 
 
-def _state_rows(effects: DataFrame) -> DataFrame:
+def _value_columns(rows: DataFrame, key: str) -> list[str]:
+    return [c for c in rows.columns if c not in (C.TABLE, key, *_BOOKKEEPING)]
+
+
+def _state_rows(effects: DataFrame, key: str) -> DataFrame:
+    values = [f for f in effects.schema["row"].dataType.fieldNames() if f != key]
     return effects.select(
-        "source_table", "id",
-        *[F.col("row")[f].alias(f) for f in EVENT_FIELDS],
+        C.TABLE, key,
+        *[F.col("row")[f].alias(f) for f in values],
         F.col("pos").alias("_pos"), F.col("seq").alias("_seq"), F.col("live").alias("_live"),
     )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*EVENT_FIELDS, "_pos", "_seq", "_live"), F.struct("_pos", "_seq"))
-    return rows.groupBy(*C.KEY).agg(last.alias("s")).select(*C.KEY, "s.*")
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    values = _value_columns(rows, key)
+    last = F.max_by(F.struct(*values, *_BOOKKEEPING), F.struct("_pos", "_seq"))
+    return rows.groupBy(C.TABLE, key).agg(last.alias("s")).select(C.TABLE, key, "s.*")
 
 
 def init_table(spark: SparkSession, table: str, start_rows: DataFrame, start_pos: int) -> None:
@@ -128,15 +133,15 @@ def init_table(spark: SparkSession, table: str, start_rows: DataFrame, start_pos
     if exists(spark, f"{table}/base/version=-1/_SUCCESS"):
         return
     base = start_rows.select(
-        *C.KEY, *EVENT_FIELDS,
+        "*",
         F.lit(start_pos).cast("long").alias("_pos"), F.lit(-1).alias("_seq"), F.lit(True).alias("_live"),
     )
     base.write.mode("overwrite").parquet(f"{table}/base/version=-1")
 
 
-def merge_batch(events: DataFrame, batch_id: int, table: str) -> None:
+def merge_batch(events: DataFrame, batch_id: int, table: str, key: str = C.ID) -> None:
     """Record one micro-batch's net effect per key (last by feed position wins)."""
-    latest = _latest(_state_rows(C.effects(events)))
+    latest = _latest(_state_rows(C.effects(events, key), key), key)
     latest.write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
 
 
@@ -146,26 +151,23 @@ def _base_version(spark: SparkSession, table: str) -> int:
     return max(complete)
 
 
-def state(spark: SparkSession, table: str) -> DataFrame:
+def state(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
     """Per key, the newest effect (tombstones included) from the base and later logs."""
     version = _base_version(spark, table)
-    parts = [spark.read.parquet(f"{table}/base/version={version}").select(*_STATE_COLUMNS)]
+    rows = spark.read.parquet(f"{table}/base/version={version}").drop("version")
     batches = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{table}/log") if n.startswith("batch_id=")]
     later = [f"{table}/log/batch_id={b}" for b in sorted(batches) if b > version]
     if later:
-        parts.append(spark.read.parquet(*later).select(*_STATE_COLUMNS))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return _latest(rows)
+        rows = rows.unionByName(spark.read.parquet(*later).select(*rows.columns))
+    return _latest(rows, key)
 
 
-def current(spark: SparkSession, table: str) -> DataFrame:
+def current(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
     """The table as of the last merged batch: one row per live key."""
-    return state(spark, table).where("_live").select(*C.KEY, *EVENT_FIELDS)
+    return state(spark, table, key).where("_live").drop(*_BOOKKEEPING)
 
 
-def compact(spark: SparkSession, table: str) -> None:
+def compact(spark: SparkSession, table: str, key: str = C.ID) -> None:
     """Fold every logged batch into a new base version (tombstones kept)."""
     batches = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{table}/log") if n.startswith("batch_id=")]
     if not batches:
@@ -173,17 +175,17 @@ def compact(spark: SparkSession, table: str) -> None:
     version = max(batches)
     if version <= _base_version(spark, table):
         return
-    state(spark, table).write.mode("overwrite").parquet(f"{table}/base/version={version}")
+    state(spark, table, key).write.mode("overwrite").parquet(f"{table}/base/version={version}")
 
 
 def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
-                  table: str, checkpoint: str, until_caught_up: bool = True):
+                  table: str, checkpoint: str, until_caught_up: bool = True, key: str = C.ID):
     """Keep ``table`` current: base from the earliest snapshot, then merge each batch."""
     early = _earliest(snapshots)
     init_table(spark, table, C.snapshot_rows(snapshots, F.lit(early)), early)
     events = feed_stream.where(F.col("pos") > early).select(*C.EVENT_COLUMNS)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, table)
+        merge_batch(batch, batch_id, table, key)
 
     return run_to_end(events.writeStream.foreachBatch(each), checkpoint, until_caught_up)

@@ -213,3 +213,44 @@ def test_flattened_topic_keeps_only_the_captured_table(spark, sf):
     got = sorted(json.dumps(json.loads(r[0]), sort_keys=True)
                  for r in jobs.change_events_flattened_to_topic(spark, data_dir(sf)).collect())
     assert got == want
+
+
+def test_other_row_shape_and_key(spark, scratch):
+    """A made-up inventory table keyed by sku, with an integer column."""
+    from pyspark.sql import types as T
+
+    from driftwood.streaming import capture as CAP
+
+    image = T.StructType([T.StructField("sku", T.LongType()), T.StructField("name", T.StringType()),
+                          T.StructField("qty", T.IntegerType())])
+    feed_schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("pos", T.LongType()),
+                                T.StructField("op", T.StringType()), T.StructField("before", image),
+                                T.StructField("after", image), T.StructField("commit_ts", T.TimestampType())])
+    snap_schema = T.StructType([T.StructField("snapshot_pos", T.LongType()),
+                                T.StructField("source_table", T.StringType())] + list(image.fields))
+    feed = spark.createDataFrame([
+        ("s.inv.stock", 2, "u", (1, "bolt", 5), (1, "bolt", 7), None),
+        ("s.inv.stock", 3, "c", None, (2, "nut", None), None),
+        ("s.inv.stock", 4, "u", (3, "gear", 1), (4, "gear", 1), None),
+        ("s.inv.stock", 5, "d", (2, "nut", None), None, None),
+    ], feed_schema)
+    snaps = spark.createDataFrame([(1, "inv.stock", 1, "bolt", 5), (1, "inv.stock", 3, "gear", 1),
+                                   (9, "inv.stock", 1, "bolt", 7), (9, "inv.stock", 4, "gear", 1)], snap_schema)
+    early, late = C.snapshot_positions(snaps)
+    start = C.snapshot_rows(snaps, early)
+    replayed = C.replay(start, early, feed, late, key="sku")
+    assert sorted(tuple(r) for r in replayed.collect()) == [("inv.stock", 1, "bolt", 7), ("inv.stock", 4, "gear", 1)]
+    assert C.consistency_issues(replayed, C.snapshot_rows(snaps, late), key="sku").isEmpty()
+    net = C.net_changes(start, early, feed, late, key="sku")
+    diff = C.snapshot_diff(start, C.snapshot_rows(snaps, late), key="sku")
+    assert sorted((r["sku"], r["op"]) for r in net.collect()) == sorted((r["sku"], r["op"]) for r in diff.collect())
+    log = C.changelog(C.initial_capture(snaps, feed))
+    assert log.columns == ["source_table", "pos", "seq", "kind", "sku", "name", "qty"]
+    back = C.canal_to_changelog(C.canal_messages(log, key="sku"), image)
+    assert back.count() == log.count() and back.columns == ["kind", "sku", "name", "qty"]
+    assert [tuple(r)[2:] for r in C.key_lineage(feed, key="sku").collect()] == [(3, 4, 1)]
+    table = f"{scratch}/inventory"
+    CAP.init_table(spark, table, start, 1)
+    CAP.merge_batch(feed.select(*C.EVENT_COLUMNS), 0, table, key="sku")
+    got = CAP.current(spark, table, key="sku")
+    assert sorted(tuple(r) for r in got.collect()) == [("inv.stock", 1, "bolt", 7), ("inv.stock", 4, "gear", 1)]
