@@ -63,10 +63,14 @@ def status_of(text: Column, trimmed: Column, wrapped: Column) -> Column:
     )
 
 
-def field(wrapped: Column, name: str) -> Column:
-    """Top-level field ``name`` of the object as text (string as is, number as JSON text)."""
+def field(wrapped: Column, name: str, data_type: str = "string") -> Column:
+    """Top-level field ``name`` of the object as ``data_type``.
+
+    As a string: a string value as is, a number as its JSON text. Other types are cast
+    from the JSON value; a value that does not fit gives NULL.
+    """
     path = "$[0]['" + name.replace("'", "\\'") + "']"
-    return F.try_variant_get(wrapped, path, "string")
+    return F.try_variant_get(wrapped, path, data_type)
 
 
 def object_as_map(wrapped: Column) -> Column:

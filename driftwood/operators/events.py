@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.functions import bodies
 from driftwood.functions.text import decoded
-from driftwood.schemas import EVENT_FIELDS
+from driftwood.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 
@@ -29,21 +30,22 @@ def classify(messages: DataFrame) -> DataFrame:
     ).drop("_text", "_trim")
 
 
-def _fields(body: str = "_body") -> list:
-    return [bodies.field(F.col(body), f).alias(f) for f in EVENT_FIELDS]
+def _fields(schema: T.StructType, body: str = "_body") -> list:
+    return [bodies.field(F.col(body), f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields]
 
 
-def parse_lenient(messages: DataFrame) -> DataFrame:
-    """One row per well-formed message: topic, partition, offset and the five fields.
+def parse_lenient(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """One row per well-formed message: topic, partition, offset and the declared fields
+    (by default the five event fields, as strings).
 
     Malformed bodies and empty values are skipped.
     """
     return classify(messages).where(F.col("status") == bodies.STATUS_OK).select(
-        *ID_COLUMNS, *_fields()
+        *ID_COLUMNS, *_fields(schema)
     )
 
 
-def parse_strict(messages: DataFrame) -> DataFrame:
+def parse_strict(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """As :func:`parse_lenient`, but a malformed body fails the job.
 
     The check is a filter, so it runs even when the caller only counts rows.
@@ -63,17 +65,17 @@ def parse_strict(messages: DataFrame) -> DataFrame:
             ),
         ).otherwise(F.col("status") == bodies.STATUS_OK)
     )
-    return checked.select(*ID_COLUMNS, *_fields())
+    return checked.select(*ID_COLUMNS, *_fields(schema))
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
-    """Every message with status, its raw text and, for well-formed ones, the five fields."""
+def quarantine(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """Every message with status, its raw text and, for well-formed ones, the declared fields."""
     ok = F.col("status") == bodies.STATUS_OK
     return classify(messages).select(
         *ID_COLUMNS,
         "status",
         decoded("value").alias("raw"),
-        *[F.when(ok, bodies.field(F.col("_body"), f)).alias(f) for f in EVENT_FIELDS],
+        *[F.when(ok, c).alias(f.name) for c, f in zip(_fields(schema), schema.fields)],
     )
 
 

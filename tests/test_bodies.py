@@ -216,3 +216,13 @@ def test_lateness_report_matches_brute_force(spark):
         counts[key] += 1
     got = {r["partition"]: {k: r[k] for k in expected[r["partition"]]} for r in E.lateness_report(messages).collect()}
     assert got == expected
+
+
+def test_declared_schema_types(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("qty", T.IntegerType()),
+                           T.StructField("note", T.StringType())])
+    frame = topic_frame(spark, [b'{"user_id": 7, "qty": "3", "note": 1.5}', b'{"user_id": "x"}'])
+    got = [(r["user_id"], r["qty"], r["note"]) for r in E.parse_lenient(frame, schema).orderBy("offset").collect()]
+    assert got == [(7, 3, "1.5"), (None, None, None)]
