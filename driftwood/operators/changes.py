@@ -63,8 +63,13 @@ def source_table(topic: Column | str = "topic") -> Column:
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per feed position; redeliveries of an event are identical copies."""
-    return feed.dropDuplicates(["pos"])
+    """One row per feed position; redeliveries of an event are identical copies.
+
+    Written as an aggregation by position (what ``dropDuplicates`` plans to) because
+    ``dropDuplicates`` output breaks ``exceptAll`` further down in Spark 4.1.
+    """
+    others = [c for c in feed.columns if c != "pos"]
+    return feed.groupBy("pos").agg(*[F.first(c).alias(c) for c in others]).select(*feed.columns)
 
 
 # Position before any feed event: where capture starts when there is no snapshot.
