@@ -260,3 +260,13 @@ def test_two_batches_with_a_restart_give_update_and_running_totals(spark, scratc
     running = sorted((r["offset"], r["position"], r["word"], r["running_count"])
                      for r in spark.read.parquet(f"{scratch}/running").collect())
     assert running == [(0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (10, 0, "a", 3), (10, 1, "c", 1)]
+
+
+def test_start_now_reads_nothing_already_in_the_topic(spark, scratch):
+    messages = tables.behavior_messages(spark, data_dir("sf0.001"))
+    starts = ingest.fixed_starts(spark, messages, None, f"{scratch}/cp")
+    from driftwood.sources import topic as topics
+
+    assert topics.from_offsets(messages, starts).isEmpty()
+    again = ingest.fixed_starts(spark, messages, "2000-01-01 00:00:00", f"{scratch}/cp")
+    assert again.exceptAll(starts).isEmpty()
