@@ -141,6 +141,23 @@ def skewed_keys(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+def key_partition_conflicts(messages: DataFrame) -> DataFrame:
+    """Message keys found in more than one topic partition, with counts.
+
+    Per-key order only holds when a producer sends each key to one partition, so any row
+    here is a key whose messages can be read out of order. NULL keys are not checked.
+    """
+    per_partition = messages.where(F.col("key").isNotNull()).groupBy("topic", "key", "partition").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_key = per_partition.groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("partitions"), F.sum("n").alias("messages")
+    )
+    return per_key.where(F.col("partitions") > 1).select(
+        "topic", decoded("key").alias("key"), "partitions", "messages"
+    )
+
+
 def drop_retries(messages: DataFrame) -> DataFrame:
     """Keep the first of each group of byte-equal (topic, partition, key, value) messages.
 

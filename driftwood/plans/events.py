@@ -65,6 +65,11 @@ def events_dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame
     return E.drop_retries(tables.behavior_messages(spark, tables_dir))
 
 
+def topic_key_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the event topic that appear in more than one partition (none when consistent)."""
+    return E.key_partition_conflicts(tables.behavior_messages(spark, tables_dir))
+
+
 def topic_partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: count, offset range, missing offsets and time range."""
     return E.partition_offset_ranges(tables.behavior_messages(spark, tables_dir))

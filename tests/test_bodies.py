@@ -226,3 +226,10 @@ def test_declared_schema_types(spark):
     frame = topic_frame(spark, [b'{"user_id": 7, "qty": "3", "note": 1.5}', b'{"user_id": "x"}'])
     got = [(r["user_id"], r["qty"], r["note"]) for r in E.parse_lenient(frame, schema).orderBy("offset").collect()]
     assert got == [(7, 3, "1.5"), (None, None, None)]
+
+
+def test_key_partition_conflicts(spark):
+    rows = [(b"a", b"{}", "t", 0, 1, None, 0), (b"a", b"{}", "t", 1, 2, None, 0), (b"b", b"{}", "t", 2, 3, None, 0),
+            (b"b", b"{}", "t", 2, 4, None, 0), (None, b"{}", "t", 3, 5, None, 0), (None, b"{}", "t", 4, 6, None, 0)]
+    got = [tuple(r) for r in E.key_partition_conflicts(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()]
+    assert got == [("t", "a", 2, 2)]
