@@ -214,8 +214,28 @@ def test_lateness_report_matches_brute_force(spark):
         lag = (r["timestamp"] - event).total_seconds()
         key = "future" if lag < 0 else "on_time" if lag <= 10 else "late" if lag <= 3600 else "very_late"
         counts[key] += 1
-    got = {r["partition"]: {k: r[k] for k in expected[r["partition"]]} for r in E.lateness_report(messages).collect()}
+    report = E.lateness_report(messages).collect()
+    got = {r["partition"]: {k: r[k] for k in expected[r["partition"]]} for r in report}
     assert got == expected
+    # Percentiles: within one percent of rank of the exact quantiles; the maximum is exact.
+    lags = {}
+    for r in ok:
+        ts = (r["ts"] or "").strip()
+        try:
+            event = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            if not (ts.isdigit() and 10 <= len(ts) <= 15):
+                continue
+            event = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(ts))
+        lags.setdefault(r["partition"], []).append((r["timestamp"] - event).total_seconds())
+    for row in report:
+        values = sorted(lags[row["partition"]])
+        n = len(values)
+        for q, col in ((0.5, "p50_lag_seconds"), (0.99, "p99_lag_seconds")):
+            lo = values[max(0, int((q - 0.01) * n) - 1)]
+            hi = values[min(n - 1, int((q + 0.01) * n))]
+            assert lo <= row[col] <= hi, (row["partition"], col)
+        assert abs(row["max_lag_seconds"] - values[-1]) < 1e-6
 
 
 def test_declared_schema_types(spark):
