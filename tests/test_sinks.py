@@ -108,3 +108,28 @@ def test_start_offsets_filter_per_partition(spark):
     rows = got.select("partition", "offset").collect()
     assert all(r["offset"] >= bounds[r["partition"]] for r in rows if r["partition"] in bounds)
     assert sum(1 for r in rows if r["partition"] == 0) == messages.where("partition = 0").count()
+
+
+def test_kafka_starting_offsets_json():
+    import json
+
+    from driftwood.sources.topic import kafka_offsets_json
+
+    got = json.loads(kafka_offsets_json({("t", 0): 5, ("t", 1): "earliest", ("u", 0): 0}))
+    assert got == {"t": {"0": 5, "1": -2}, "u": {"0": 0}}
+
+
+def test_sink_fitting_by_position(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from driftwood.sources.views import declare_view, fit_to_sink
+
+    src = spark.createDataFrame([("1", "2")], "a string, b string")
+    view = declare_view(spark, "pairs", src, T.StructType([T.StructField("b", T.StringType()),
+                                                            T.StructField("a", T.IntegerType())]))
+    assert view.columns == ["b", "a"] and spark.sql("SELECT a FROM pairs").first()[0] == 1
+    sink = T.StructType([T.StructField("x", T.StringType()), T.StructField("y", T.LongType())])
+    assert [tuple(r) for r in fit_to_sink(view, sink).collect()] == [("2", 1)]
+    with pytest.raises(ValueError):
+        fit_to_sink(src.select("a"), sink)
