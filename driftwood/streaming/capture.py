@@ -70,11 +70,12 @@ def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
     """
     early = _earliest(snapshots)
     snap = C.snapshot_events(C.snapshot_rows(snapshots, F.lit(early)), server)
-    events = feed_after(feed_stream, early, delay)
     if tables is not None:
+        # Filter before de-duplicating, so its state holds only the captured tables.
         dbs = sorted({t.split(".")[0] for t in tables})
         snap = C.table_filter(snap, dbs, tables)
-        events = C.table_filter(events, dbs, tables)
+        feed_stream = C.table_filter(feed_stream, dbs, tables)
+    events = feed_after(feed_stream, early, delay)
     publish_snapshot_once(spark, snap, lambda df: write_batch(df, None), checkpoint)
     return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
 
