@@ -90,7 +90,8 @@ def fixed_start(spark: SparkSession, feed: DataFrame, checkpoint: str, start: in
     path = f"{checkpoint.rstrip('/')}_start"
     if not exists(spark, f"{path}/_SUCCESS"):
         value = start if start is not None else feed.agg(F.max("pos")).first()[0]
-        spark.createDataFrame([(int(value or 0),)], "start long").write.mode("overwrite").parquet(path)
+        value = C.BEFORE_FEED if value is None else int(value)
+        spark.createDataFrame([(value,)], "start long").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).first()[0]
 
 
