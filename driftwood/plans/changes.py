@@ -9,7 +9,7 @@ from driftwood.operators import changes as C
 from driftwood.plans import tables
 from driftwood.session import work_dir
 from driftwood.sinks import text as text_sink
-from driftwood.sinks.topic import TopicSink, publish, published_values, read_published
+from driftwood.sinks.topic import TopicSink, publish, publish_routed, published_values, read_published
 from driftwood.sources.changes import read_feed_stream
 from driftwood.streaming import capture as CAP
 from driftwood.streaming.ingest import folder_sink
@@ -110,7 +110,7 @@ def publish_changelog_canal(spark: SparkSession, tables_dir: str, topic_dir: str
     framed = messages.select(
         "key", "value", F.concat(F.lit("changelog."), F.col("source_table")).alias("topic_name")
     )
-    publish_by_topic(framed, sink)
+    publish_routed(framed, sink)
     return read_published(spark, sink).select(
         F.regexp_replace("topic", r"^changelog\.", "").alias("source_table"),
         F.col("key").cast("string").alias("key"),
@@ -123,25 +123,6 @@ def changelog_compacted_latest(spark: SparkSession, tables_dir: str) -> DataFram
     return C.compacted(C.canal_messages(C.changelog(_captured(spark, tables_dir))))
 
 
-def publish_by_topic(framed: DataFrame, sink: TopicSink) -> None:
-    """Publish messages whose ``topic_name`` column names their topic, keeping row order."""
-    if sink.format == "kafka":
-        (
-            framed.select("key", "value", F.col("topic_name").alias("topic"))
-            .write.format("kafka").options(**sink.options).save()
-        )
-        return
-    framed.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.col("topic_name").alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    ).write.mode("append").parquet(sink.path)
-
-
 # ---------------------------------------------------------------------------
 # Streaming capture jobs
 
