@@ -29,6 +29,22 @@ def as_text(people: DataFrame) -> DataFrame:
     return people.select(person_line(F.col("name"), F.col("age")).alias("line"))
 
 
+def keep_where(rows: DataFrame, column: str, predicate: Callable[[object], bool]) -> DataFrame:
+    """Rows whose ``column`` passes a caller's own Python predicate.
+
+    Prefer a column expression (``adults`` is one) whenever the test can be written in
+    SQL; this runs the caller's function on executors, an Arrow batch at a time. A NULL
+    value is offered to the predicate as None; rows for which it returns a false value
+    are dropped.
+    """
+
+    @F.pandas_udf(T.BooleanType())
+    def passes(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: bool(predicate(None if pd.isna(v) else v))).astype(bool)
+
+    return rows.where(passes(F.col(column)))
+
+
 def split_on_hash(name: str) -> list[str]:
     """Pieces of a name split on every ``#``, empty pieces kept."""
     return name.split("#")

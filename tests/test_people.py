@@ -62,3 +62,10 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"word_totals", "cdc_net_changes", "filter_adults", "events_lateness_report"} <= names
     assert len(names) >= 55
+
+
+def test_caller_predicate_matches_column_filter(spark):
+    rows = people(spark)
+    got = P.keep_where(rows, "age", lambda age: age is not None and age >= 18)
+    want = P.adults(rows)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
