@@ -2,6 +2,7 @@
 
     python -m driftwood word_totals /data/tables --output /data/out/word_totals
     python -m driftwood cdc_net_changes /data/tables --show 20
+    python -m driftwood running_word_totals /data/tables --explain
 
 The job's result is written as Parquet to ``--output`` or previewed with ``--show``.
 Streaming jobs process everything available and stop; their state and outputs live under
@@ -41,6 +42,9 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--output", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job "
+                             "(streaming jobs still run to produce their output table)")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"driftwood-{args.job}")
@@ -48,6 +52,9 @@ def main(argv=None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.tables_dir)
+    if args.explain:
+        result.explain("formatted")
+        return
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:
