@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwood.functions.render import person_line
+from driftwood.session import ship_package
 
 ADULT_AGE = 18
 
@@ -38,6 +39,8 @@ def keep_where(rows: DataFrame, column: str, predicate: Callable[[object], bool]
     are dropped.
     """
 
+    ship_package(rows.sparkSession)
+
     @F.pandas_udf(T.BooleanType())
     def passes(values: pd.Series) -> pd.Series:
         return values.map(lambda v: bool(predicate(None if pd.isna(v) else v))).astype(bool)
@@ -74,6 +77,7 @@ def flat_map(
             out["piece_no"] = out.groupby(level=0).cumcount().astype("int32")
             yield out.reset_index(drop=True)[[*keep, "piece_no", piece]]
 
+    ship_package(rows.sparkSession)
     return rows.select(*dict.fromkeys([*keep, column])).mapInPandas(run, output)
 
 

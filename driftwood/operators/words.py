@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from driftwood.functions.render import count_message
 from driftwood.functions.text import decoded, tokens
-from driftwood.session import checkpointed
+from driftwood.session import checkpointed, ship_package
 
 
 def word_tokens(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -140,6 +140,7 @@ def approx_frequent_words(
     the text twice.
     """
     capacity = int(2 / tolerance)
+    ship_package(words.sparkSession)
     summaries = words.select("word").mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
     merged = checkpointed(summaries.groupBy("word").agg(F.sum("est").alias("est")))
     total = merged.where(F.col("word").isNull()).select(F.sum("est")).scalar()

@@ -7,7 +7,10 @@ reads that setting, it never invents a machine-local one.
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +52,34 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s executors.
+
+    Operators that run Python on executors call this first. The package is zipped once
+    per SparkContext into the shared checkpoint folder and added with ``addPyFile``, so
+    it works whether or not the executors have it installed.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_driftwood_shipped", False):
+        return
+    package_dir = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package_dir.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                archive.write(path, path.relative_to(package_dir.parent).as_posix())
+    target = f"{work_dir(spark, 'package')}/driftwood.zip"
+    jvm = sc._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
+    out = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).create(hadoop_path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    sc._driftwood_shipped = True
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/driftwood/{label}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.session import ship_package
+
 
 def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:
     """Write one line per row of ``column`` as text files under ``path``."""
@@ -22,4 +24,5 @@ def print_lines(df: DataFrame, column: str = "value") -> None:
     As with any distributed print, lines land in the executors' stdout; nothing is
     gathered on the driver. Use ``df.show`` for a driver-side preview.
     """
+    ship_package(df.sparkSession)
     df.select(F.col(column).cast("string")).foreachPartition(_print_partition)

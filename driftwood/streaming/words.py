@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from driftwood.operators import words as W
+from driftwood.session import ship_package
 from driftwood.streaming.runner import run_to_end
 
 RUNNING_SCHEMA = (
@@ -71,6 +72,7 @@ def _number_occurrences(key, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def running_totals(messages: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming running total per token occurrence (append mode)."""
+    ship_package(messages.sparkSession)
     toks = W.word_tokens(messages).withColumn(
         "_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))
     )

@@ -69,3 +69,27 @@ def test_caller_predicate_matches_column_filter(spark):
     got = P.keep_where(rows, "age", lambda age: age is not None and age >= 18)
     want = P.adults(rows)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_python_operators_work_where_executors_lack_the_package(tmp_path):
+    """Run from a folder where worker processes cannot import the package by themselves."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+from driftwood.operators import people as P
+from driftwood.schemas import PERSON_SCHEMA
+from driftwood.sources.records import from_records
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = from_records(spark, [("a#b", 30)], PERSON_SCHEMA)
+print("PIECES", P.flat_map(rows, "name", P.split_on_hash, P.NAME_PIECES, keep=("name",)).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert "PIECES 2" in out.stdout, out.stderr[-2000:]
