@@ -13,6 +13,7 @@ from driftwood.sinks.topic import TopicSink, publish, publish_routed, published_
 from driftwood.sources.changes import read_feed_stream
 from driftwood.streaming import capture as CAP
 from driftwood.streaming.ingest import folder_sink
+from driftwood.streaming.runner import sized_state
 
 CAPTURED = ["shop.user_log"]
 CAPTURED_DATABASES = ["shop"]
@@ -130,7 +131,8 @@ def changelog_compacted_latest(spark: SparkSession, tables_dir: str) -> DataFram
 def _capture_stream(spark, tables_dir, write_batch, base, tables_list=None):
     snaps = tables.table_snapshots(spark, tables_dir)
     feed = read_feed_stream(spark, tables.change_feed_path(tables_dir))
-    CAP.capture(spark, snaps, feed, write_batch, f"{base}/checkpoint", tables=tables_list)
+    with sized_state(spark, tables.change_feed_path(tables_dir)):
+        CAP.capture(spark, snaps, feed, write_batch, f"{base}/checkpoint", tables=tables_list)
 
 
 def _snapshot_or_batch_folder(path: str):

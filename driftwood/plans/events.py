@@ -16,6 +16,7 @@ from driftwood.sources import topic as topics
 from driftwood.sources.views import declare_view, fit_to_sink
 from driftwood.streaming import ingest
 from driftwood.streaming import words as SW
+from driftwood.streaming.runner import sized_state
 
 USER_LOG_VIEW = "user_log"
 SELECT_ALL = "SELECT * FROM user_log"
@@ -139,8 +140,10 @@ def events_topic_archive_files(spark: SparkSession, tables_dir: str) -> DataFram
 def events_stream_counts_per_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts per behaviour over the event stream, last update per value."""
     base = work_dir(spark, "behavior-counts")
-    events = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
-    SW.write_updates(E.counts_by(events, "behavior"), f"{base}/updates", f"{base}/checkpoint")
+    source = tables.behavior_topic(tables_dir)
+    events = E.parse_lenient(topics.read_topic_stream(spark, source))
+    with sized_state(spark, source.path):
+        SW.write_updates(E.counts_by(events, "behavior"), f"{base}/updates", f"{base}/checkpoint")
     return SW.latest_totals(spark, f"{base}/updates", key="behavior", value="events")
 
 

@@ -12,7 +12,7 @@ from driftwood.sinks.topic import TopicSink, publish, published_values, read_pub
 from driftwood.sources.topic import read_topic_stream, values_as_strings
 from driftwood.streaming import words as SW
 from driftwood.streaming.ingest import load_exactly_once
-from driftwood.streaming.runner import run_to_end
+from driftwood.streaming.runner import run_to_end, sized_state
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,16 +56,20 @@ def topic_values_as_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_totals_stream_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-word totals kept in streaming state, emitted in update mode; the last total wins."""
     base = work_dir(spark, "word-updates")
-    messages = read_topic_stream(spark, tables.text_topic(tables_dir))
-    SW.write_updates(SW.total_updates(messages), f"{base}/updates", f"{base}/checkpoint")
+    source = tables.text_topic(tables_dir)
+    with sized_state(spark, source.path):
+        updates = SW.total_updates(read_topic_stream(spark, source))
+        SW.write_updates(updates, f"{base}/updates", f"{base}/checkpoint")
     return SW.latest_totals(spark, f"{base}/updates")
 
 
 def running_word_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals per occurrence from a checkpointed stream."""
     base = work_dir(spark, "running-words")
-    messages = read_topic_stream(spark, tables.text_topic(tables_dir))
-    load_exactly_once(SW.running_totals(messages), f"{base}/out", f"{base}/checkpoint")
+    source = tables.text_topic(tables_dir)
+    with sized_state(spark, source.path):
+        running = SW.running_totals(read_topic_stream(spark, source))
+        load_exactly_once(running, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("word", "running_count")
 
 
@@ -79,7 +83,8 @@ def running_word_count_topic(spark: SparkSession, tables_dir: str, sink: TopicSi
     def each(batch: DataFrame, batch_id: int) -> None:
         publish(batch, sink, batch_id=batch_id)
 
-    run_to_end(counts.writeStream.foreachBatch(each), f"{base}/checkpoint")
+    with sized_state(spark, tables.text_topic(tables_dir).path):
+        run_to_end(counts.writeStream.foreachBatch(each), f"{base}/checkpoint")
     return published_values(spark, sink)
 
 

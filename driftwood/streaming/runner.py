@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -40,6 +42,33 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool
     return query
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 if it does not exist)."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
+@contextmanager
+def sized_state(spark: SparkSession, *inputs: str, bytes_per_partition: int = 128 << 20):
+    """Start stateful streams inside this block with state partitions sized to the input.
+
+    A stream's state partition count is fixed when its checkpoint first starts and AQE
+    does not adapt it, so it is set here: about one partition per ``bytes_per_partition``
+    of input, at least the default parallelism and at most the session's configured
+    ``spark.sql.shuffle.partitions`` (the ceiling the caller sized the cluster for). A
+    restarted checkpoint keeps the count it was created with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    wanted = -(-sum(input_bytes(spark, p) for p in inputs) // bytes_per_partition)
+    parts = min(int(configured), max(spark.sparkContext.defaultParallelism, wanted))
+    spark.conf.set(key, str(parts))
+    try:
+        yield parts
+    finally:
+        spark.conf.set(key, configured)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -270,3 +270,16 @@ def test_start_now_reads_nothing_already_in_the_topic(spark, scratch):
     assert topics.from_offsets(messages, starts).isEmpty()
     again = ingest.fixed_starts(spark, messages, "2000-01-01 00:00:00", f"{scratch}/cp")
     assert again.exceptAll(starts).isEmpty()
+
+
+def test_state_partitions_follow_input_size_within_the_configured_ceiling(spark):
+    from driftwood.streaming.runner import sized_state
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    small = f"{data_dir('sf0.001')}/text_messages.parquet"
+    with sized_state(spark, small) as parts:
+        assert parts == min(int(before), spark.sparkContext.defaultParallelism)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(parts)
+    with sized_state(spark, small, bytes_per_partition=1) as parts:
+        assert parts == int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
