@@ -128,7 +128,8 @@ def starts_at_instant(messages: DataFrame, instant) -> DataFrame:
 
     Timestamps need not rise within a partition, so every offset after that first one is
     read, as Kafka's start-by-timestamp does. Partitions with no such message get a start
-    past their end.
+    past their end. Give ``instant`` with its offset (``2026-11-04 00:00:00+00:00``); text
+    without one is read in the session time zone.
     """
     ts = F.lit(instant).cast("timestamp")
     return messages.groupBy("topic", "partition").agg(
