@@ -38,14 +38,23 @@ def jobs() -> dict:
 def main(argv=None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m driftwood", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("job", nargs="?", choices=sorted(available), metavar="job",
+                        help="job to run (see --list)")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("--list", action="store_true", help="list the jobs with what each computes")
     parser.add_argument("--output", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--explain", action="store_true",
                         help="print the formatted physical plan instead of running the job "
                              "(streaming jobs still run to produce their output table)")
     args = parser.parse_args(argv)
+    if args.list:
+        for name in sorted(available):
+            doc = (available[name].__doc__ or "").strip().splitlines()
+            print(f"{name:38s} {doc[0] if doc else ''}")
+        return
+    if not args.job or not args.tables_dir:
+        parser.error("a job and a tables folder are required")
 
     builder = SparkSession.builder.appName(f"driftwood-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
