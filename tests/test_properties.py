@@ -61,3 +61,49 @@ def test_replay_equals_sequential_application(spark, events, start_keys):
     snap = spark.createDataFrame([(0, "db.t", *row) for row in start.values()], SNAPSHOT_SCHEMA)
     got = C.replay(C.snapshot_rows(snap, F.lit(0)), 0, feed_df, 10**6)
     assert sorted((r["id"], r["item_id"]) for r in got.collect()) == sorted((k, row[2]) for k, row in state.items())
+
+
+# Made-up token streams: (partition, offset, word) with a few words and partitions.
+TOKENS = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30), st.sampled_from(["a", "b", "c"])), max_size=40)
+
+
+@SLOW
+@given(TOKENS, st.integers(1, 7))
+def test_running_totals_laws(spark, tokens, chunk):
+    rows = [("t", p, o, i, w) for i, (p, o, w) in enumerate(tokens)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, position int, word string")
+    got = [tuple(r) for r in W.running_word_totals(df, chunk_messages=chunk).collect()]
+    by_word = {}
+    for topic, part, off, pos, word, rc in got:
+        by_word.setdefault(word, []).append(((part, off, pos), rc))
+    for word, items in by_word.items():
+        counts = sorted(rc for _, rc in items)
+        assert counts == list(range(1, len(items) + 1))
+        for p in {k[0] for k, _ in items}:
+            ordered = [rc for k, rc in sorted(items) if k[0] == p]
+            assert ordered == sorted(ordered)
+    assert len(got) == len(rows)
+
+
+RENAMES = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)).filter(lambda ab: ab[0] != ab[1]), max_size=12)
+
+
+@SLOW
+@given(RENAMES)
+def test_key_lineage_follows_every_chain(spark, pairs):
+    feed = [("s.db.t", pos, "u", image(a, 0), image(b, 0), None) for pos, (a, b) in enumerate(pairs, start=1)]
+    expected = {}
+    for pos, (a, b) in enumerate(pairs, start=1):
+        cur, p, hops = b, pos, 1
+        while True:
+            nxt = [(q, y) for q, (x, y) in enumerate(pairs, start=1) if x == cur and q > p]
+            if not nxt:
+                break
+            p, cur = nxt[0]
+            hops += 1
+        expected[pos] = (a, cur, hops)
+    got = {}
+    if feed:
+        got = {r["pos"]: (r["old_id"], r["final_id"], r["hops"])
+               for r in C.key_lineage(spark.createDataFrame(feed, CHANGE_SCHEMA)).collect()}
+    assert got == expected
