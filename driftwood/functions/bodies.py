@@ -8,7 +8,9 @@ malformed.
 The body is parsed once, as a VARIANT, into ``[body]``: the parse must succeed and
 yield exactly one element, and the trimmed text must start with ``{`` and end with
 ``}``. Wrapping in an array makes concatenated objects (``{} {}``) and trailing junk
-fail the parse, which a plain parse would silently ignore. Fields are then read from
+fail the parse, which a plain parse would silently ignore. The one input that still
+slips through, an object followed by ``]`` and more text, cannot survive a second
+wrapping as ``{"k": body}``; that second parse runs only for bodies containing ``]``. Fields are then read from
 the variant by exact, case-sensitive name: a string gives its text, a number its JSON
 text, a missing field or JSON null gives NULL.
 """
@@ -49,12 +51,16 @@ def parse_once(value: Column) -> Column:
 
 def status_of(text: Column, trimmed: Column, wrapped: Column) -> Column:
     """``ok``, ``empty`` or ``malformed`` from the columns :func:`parse_once` generates."""
+    # A top-level "]" after the object ends the array wrapper early; an object wrapper
+    # rejects exactly that case.
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
     is_object = (
         F.is_valid_utf8(text)
         & wrapped.isNotNull()
         & trimmed.startswith("{")
         & trimmed.endswith("}")
         & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.when(trimmed.contains("]"), in_object).otherwise(F.lit(True))
     )
     return (
         F.when(text.isNull() | (F.length(trimmed) == 0), F.lit(STATUS_EMPTY))

@@ -23,6 +23,9 @@ CASES = [
     (b'{"user_id":null,"ts":"1762000000000"}', "ok", (None, None, None, None, "1762000000000")),
     (b'{"user_id":"1"} tail', "malformed", None),
     (b'{"user_id":"1"} {"user_id":"2"}', "malformed", None),
+    (b'{"user_id":"1"}] junk }', "malformed", None),
+    (b'{"user_id":"1"}]}', "malformed", None),
+    (b'{"user_id":"[1]","a":[{"b":"]"}]}', "ok", ("[1]", None, None, None, None)),
     (b'{"user_id":"1",', "malformed", None),
     (b'user_id=1 behavior=pv', "malformed", None),
     (b'[{"user_id":"1"}]', "malformed", None),

@@ -107,3 +107,28 @@ def test_key_lineage_follows_every_chain(spark, pairs):
         got = {r["pos"]: (r["old_id"], r["final_id"], r["hops"])
                for r in C.key_lineage(spark.createDataFrame(feed, CHANGE_SCHEMA)).collect()}
     assert got == expected
+
+
+# Made-up message bodies: JSON values, sometimes wrapped in white space or followed by junk.
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.text(alphabet="ab]}[{\\\"' ", max_size=6),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["user_id", "ts", "x", "y"]), inner,
+                                                                  max_size=3),
+    max_leaves=8,
+)
+SUFFIXES = st.sampled_from(["", " ", "\n", "]", "}", "]}", "] junk }", " {}", ",1", " tail", "}}", "]]"])
+
+
+@SLOW
+@given(st.lists(st.tuples(JSON_VALUES, SUFFIXES, st.sampled_from(["", " ", "\t"])), min_size=1, max_size=10))
+def test_body_verdicts_match_python(spark, items):
+    import json
+
+    from driftwood.operators import events as E
+    from tests.test_bodies import python_status
+
+    values = [(pre + json.dumps(v) + suf).encode() for v, suf, pre in items]
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate(values)]
+    got = {r["offset"]: r["status"] for r in E.quarantine(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == python_status(v)[0], v
