@@ -132,3 +132,39 @@ def test_body_verdicts_match_python(spark, items):
     got = {r["offset"]: r["status"] for r in E.quarantine(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()}
     for i, v in enumerate(values):
         assert got[i] == python_status(v)[0], v
+
+
+@SLOW
+@given(st.lists(EVENT, min_size=1, max_size=20), st.lists(st.integers(0, 4), unique=True, max_size=4),
+       st.integers(1, 4), st.integers(0, 3), st.booleans())
+def test_upsert_table_equals_sequential_application(spark, events, start_keys, batches, replay, compact):
+    from driftwood.session import work_dir
+    from driftwood.streaming import capture as CAP
+
+    start = {k: image(k, 100 + k) for k in start_keys}
+    feed, state = [], dict(start)
+    for pos, (op, a, b, v) in enumerate(events, start=1):
+        if op == "c":
+            feed.append(("s.db.t", pos, "c", None, image(a, v), None))
+            state[a] = image(a, v)
+        elif op == "u":
+            feed.append(("s.db.t", pos, "u", image(a, v), image(b, v), None))
+            state.pop(a, None)
+            state[b] = image(b, v)
+        else:
+            feed.append(("s.db.t", pos, "d", image(a, v), None, None))
+            state.pop(a, None)
+    table = work_dir(spark, "prop-upsert")
+    snap = spark.createDataFrame([(0, "db.t", *row) for row in start.values()], SNAPSHOT_SCHEMA)
+    CAP.init_table(spark, table, C.snapshot_rows(snap, F.lit(0)), 0)
+    size = -(-len(feed) // batches)
+    chunks = [feed[i:i + size] for i in range(0, len(feed), size)]
+    for batch_id, chunk in enumerate(chunks):
+        frame = spark.createDataFrame(chunk + chunk[:1], CHANGE_SCHEMA).select(*C.EVENT_COLUMNS)
+        CAP.merge_batch(frame, batch_id, table)
+        if batch_id == replay % len(chunks):
+            CAP.merge_batch(frame, batch_id, table)
+        if compact and batch_id == len(chunks) // 2:
+            CAP.compact(spark, table)
+    got = sorted((r["id"], r["item_id"]) for r in CAP.current(spark, table).collect())
+    assert got == sorted((k, row[2]) for k, row in state.items())
