@@ -168,3 +168,21 @@ def test_upsert_table_equals_sequential_application(spark, events, start_keys, b
             CAP.compact(spark, table)
     got = sorted((r["id"], r["item_id"]) for r in CAP.current(spark, table).collect())
     assert got == sorted((k, row[2]) for k, row in state.items())
+
+
+@SLOW
+@given(st.lists(st.sampled_from(["hot"] * 40 + ["warm"] * 15 + [f"w{i}" for i in range(60)]), min_size=1,
+                max_size=400), st.integers(1, 4))
+def test_frequent_words_bounds_with_tiny_summaries(spark, tokens, parts):
+    # support 0.2 and tolerance 0.1 leave each partition 20 counters for up to 62 words.
+    words = spark.createDataFrame([(w,) for w in tokens], "word string").repartition(parts)
+    total = len(tokens)
+    exact = {w: tokens.count(w) for w in set(tokens)}
+    got = {r["word"]: r["est_count"] for r in W.approx_frequent_words(words, 0.2, 0.1).collect()}
+    for w, f in exact.items():
+        if f >= 0.2 * total:
+            assert w in got
+        if f < 0.1 * total:
+            assert w not in got
+    for w, est in got.items():
+        assert abs(est - exact[w]) <= 0.1 * total
