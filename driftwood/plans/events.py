@@ -77,20 +77,20 @@ def topic_partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def events_quarantine_malformed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load well-formed events to an events table and malformed ones, with their raw text,
-    to a quarantine folder; return every message's verdict read back from both plus the
-    empty ones."""
+    """Validate every message; load well-formed ones and set malformed ones aside.
+
+    One pass writes both outputs, partitioned by status under ``out_dir/messages``:
+    ``status=ok`` is the events table (the five fields, no raw body) and
+    ``status=malformed`` the quarantine (the raw text, no fields). The returned frame is
+    every message's verdict with its raw text.
+    """
     base = out_dir or work_dir(spark, "quarantine")
     verdicts = E.quarantine(tables.behavior_messages(spark, tables_dir))
-    verdicts.write.partitionBy("status").mode("overwrite").parquet(f"{base}/verdicts")
-    all_rows = spark.read.parquet(f"{base}/verdicts")
-    all_rows.where(F.col("status") == bodies.STATUS_OK).drop("raw").write.mode("overwrite").parquet(
-        f"{base}/events"
-    )
-    all_rows.where(F.col("status") == bodies.STATUS_MALFORMED).select(
-        *E.ID_COLUMNS, "raw"
-    ).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return all_rows.select(*E.ID_COLUMNS, "status", "raw", *EVENT_FIELDS)
+    ok = F.col("status") == bodies.STATUS_OK
+    verdicts.select(
+        *E.ID_COLUMNS, "status", F.when(~ok, F.col("raw")).alias("raw"), *EVENT_FIELDS
+    ).write.partitionBy("status").mode("overwrite").parquet(f"{base}/messages")
+    return verdicts
 
 
 def user_log_view_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -283,3 +283,15 @@ def test_state_partitions_follow_input_size_within_the_configured_ceiling(spark)
     with sized_state(spark, small, bytes_per_partition=1) as parts:
         assert parts == int(before)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_quarantine_writes_events_and_malformed_apart(spark, scratch):
+    from driftwood.plans import events as jobs
+
+    verdicts = jobs.events_quarantine_malformed(spark, data_dir("sf0.01"), out_dir=scratch)
+    events = spark.read.parquet(f"{scratch}/messages/status=ok")
+    quarantined = spark.read.parquet(f"{scratch}/messages/status=malformed")
+    assert events.count() == verdicts.where("status = 'ok'").count()
+    assert events.where(F.col("raw").isNotNull()).isEmpty()
+    assert quarantined.count() == verdicts.where("status = 'malformed'").count()
+    assert quarantined.where(F.col("raw").isNull()).isEmpty()
