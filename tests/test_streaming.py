@@ -295,3 +295,26 @@ def test_quarantine_writes_events_and_malformed_apart(spark, scratch):
     assert events.where(F.col("raw").isNotNull()).isEmpty()
     assert quarantined.count() == verdicts.where("status = 'malformed'").count()
     assert quarantined.where(F.col("raw").isNull()).isEmpty()
+
+
+def test_streaming_retry_removal_within_a_window(spark, scratch):
+    import datetime as dt
+
+    from driftwood.schemas import TOPIC_SCHEMA
+
+    t0 = dt.datetime(2026, 11, 1, 0, 0, 0)
+    # Made-up messages: a retry 3 s after its original, other traffic an hour later, then
+    # the same body again two hours later, once the watermark has moved past it.
+    batches = [
+        [(b"k", b"v1", "t", 0, 1, t0, 0), (b"k", b"v1", "t", 0, 2, t0 + dt.timedelta(seconds=3), 0),
+         (b"k", b"v2", "t", 0, 3, t0 + dt.timedelta(seconds=5), 0)],
+        [(b"j", b"w", "t", 0, 4, t0 + dt.timedelta(hours=1), 0)],
+        [(b"k", b"v1", "t", 0, 5, t0 + dt.timedelta(hours=2), 0)],
+    ]
+    src = TopicSource(path=f"{scratch}/in")
+    for batch in batches:
+        spark.createDataFrame(batch, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src.path)
+        kept = ingest.drop_retries_within(read_topic_stream(spark, src, max_files_per_trigger=1), "1 minute")
+        ingest.load_exactly_once(kept.select("partition", "offset"), f"{scratch}/out", f"{scratch}/cp")
+    got = sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [1, 3, 4, 5]
