@@ -57,11 +57,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors call this first. The package is zipped once
     per SparkContext into the shared checkpoint folder and added with ``addPyFile``, so
-    it works whether or not the executors have it installed.
+    it works whether or not the executors have it installed. Without a shared folder
+    nothing is shipped and the executors must have the package installed.
     """
     sc = spark.sparkContext
     if getattr(sc, "_driftwood_shipped", False):
         return
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return
     package_dir = Path(__file__).resolve().parent
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
