@@ -49,19 +49,24 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 
 
 @contextmanager
-def sized_state(spark: SparkSession, *inputs: str, bytes_per_partition: int = 128 << 20):
+def sized_state(spark: SparkSession, *inputs: str, bytes_per_partition: int = 128 << 20,
+                partitions: int | None = None):
     """Start stateful streams inside this block with state partitions sized to the input.
 
     A stream's state partition count is fixed when its checkpoint first starts and AQE
     does not adapt it, so it is set here: about one partition per ``bytes_per_partition``
     of input, at least the default parallelism and at most the session's configured
     ``spark.sql.shuffle.partitions`` (the ceiling the caller sized the cluster for). A
-    restarted checkpoint keeps the count it was created with.
+    restarted checkpoint keeps the count it was created with. ``partitions`` sets the
+    count directly, without measuring the inputs (on object stores measuring lists them).
     """
     key = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(key)
-    wanted = -(-sum(input_bytes(spark, p) for p in inputs) // bytes_per_partition)
-    parts = min(int(configured), max(spark.sparkContext.defaultParallelism, wanted))
+    if partitions is not None:
+        parts = partitions
+    else:
+        wanted = -(-sum(input_bytes(spark, p) for p in inputs) // bytes_per_partition)
+        parts = min(int(configured), max(spark.sparkContext.defaultParallelism, wanted))
     spark.conf.set(key, str(parts))
     try:
         yield parts

@@ -93,3 +93,14 @@ print("PIECES", P.flat_map(rows, "name", P.split_on_hash, P.NAME_PIECES, keep=("
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
                          timeout=300)
     assert "PIECES 2" in out.stdout, out.stderr[-2000:]
+
+
+def test_command_line_list_and_explain(capsys, spark):
+    from driftwood.__main__ import main
+    from tests.conftest import data_dir
+
+    main(["--list"])
+    listed = capsys.readouterr().out
+    assert "word_totals" in listed and "Occurrences of every word" in listed
+    main(["word_totals", data_dir("sf0.001"), "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out

@@ -282,6 +282,8 @@ def test_state_partitions_follow_input_size_within_the_configured_ceiling(spark)
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(parts)
     with sized_state(spark, small, bytes_per_partition=1) as parts:
         assert parts == int(before)
+    with sized_state(spark, partitions=3) as parts:
+        assert parts == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
