@@ -90,6 +90,18 @@ def snapshot_positions(snapshots: DataFrame) -> tuple[Column, Column]:
     )
 
 
+def snapshot_bounds(snapshots: DataFrame) -> tuple[int, int]:
+    """The earliest and the latest snapshot position as numbers.
+
+    One aggregate over one column, run before the job: feed filters on plain numbers
+    reach the Parquet scan (row groups and files wholly at or before a snapshot are
+    skipped), which a scalar subquery cannot. With no snapshot both are the position
+    before the feed.
+    """
+    lo, hi = snapshots.agg(F.min("snapshot_pos"), F.max("snapshot_pos")).first()
+    return (BEFORE_FEED if lo is None else lo, BEFORE_FEED if hi is None else hi)
+
+
 def snapshot_rows(snapshots: DataFrame, at: Column) -> DataFrame:
     """The rows (source_table and the row's columns) of the snapshot taken at ``at``."""
     return snapshots.where(F.col("snapshot_pos") == at).drop("snapshot_pos")
@@ -117,14 +129,16 @@ def changes_after(feed: DataFrame, start) -> DataFrame:
 
 
 def initial_capture(
-    snapshots: DataFrame, feed: DataFrame, server: str = DEFAULT_SERVER
+    snapshots: DataFrame, feed: DataFrame, server: str = DEFAULT_SERVER, early=None
 ) -> DataFrame:
     """The earliest snapshot as read events, then every distinct event after its position.
 
     Events at or before the snapshot position are already in it and are left out, so
-    there is neither a gap nor an overlap.
+    there is neither a gap nor an overlap. ``early`` is that position if already known
+    (see :func:`snapshot_bounds`); otherwise a scalar subquery finds it.
     """
-    early, _ = snapshot_positions(snapshots)
+    if early is None:
+        early, _ = snapshot_positions(snapshots)
     return snapshot_events(snapshot_rows(snapshots, early), server).unionByName(
         changes_after(feed, early)
     )

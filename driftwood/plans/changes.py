@@ -25,13 +25,14 @@ def _inputs(spark, tables_dir):
 
 def _captured(spark, tables_dir) -> DataFrame:
     snaps, feed = _inputs(spark, tables_dir)
-    return C.initial_capture(snaps, feed)
+    early, _ = C.snapshot_bounds(snaps)
+    return C.initial_capture(snaps, feed, early=early)
 
 
 def cdc_changes_after_position(spark: SparkSession, tables_dir: str, start: int | None = None) -> DataFrame:
     """Changes only, after ``start`` (default: the latest snapshot's position)."""
     snaps, feed = _inputs(spark, tables_dir)
-    at = start if start is not None else C.snapshot_positions(snaps)[1]
+    at = start if start is not None else C.snapshot_bounds(snaps)[1]
     return C.changes_after(feed, at)
 
 
@@ -68,7 +69,7 @@ def cdc_changes_per_table_op(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net change events between the earliest and the latest snapshot, by row key."""
     snaps = tables.table_snapshots(spark, tables_dir)
-    early, late = C.snapshot_positions(snaps)
+    early, late = C.snapshot_bounds(snaps)
     return C.snapshot_diff(C.snapshot_rows(snaps, early), C.snapshot_rows(snaps, late))
 
 
@@ -76,21 +77,21 @@ def changelog_replay_final_table(spark: SparkSession, tables_dir: str) -> DataFr
     """The captured tables at the latest snapshot position, rebuilt from the earliest
     snapshot by replaying the feed in between."""
     snaps, feed = _inputs(spark, tables_dir)
-    early, late = C.snapshot_positions(snaps)
+    early, late = C.snapshot_bounds(snaps)
     return C.replay(C.snapshot_rows(snaps, early), early, feed, late)
 
 
 def cdc_net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One net change per row key touched between the earliest and latest snapshot."""
     snaps, feed = _inputs(spark, tables_dir)
-    early, late = C.snapshot_positions(snaps)
+    early, late = C.snapshot_bounds(snaps)
     return C.net_changes(C.snapshot_rows(snaps, early), early, feed, late)
 
 
 def snapshot_feed_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row keys where earliest snapshot + feed disagrees with the latest snapshot."""
     snaps, feed = _inputs(spark, tables_dir)
-    early, late = C.snapshot_positions(snaps)
+    early, late = C.snapshot_bounds(snaps)
     replayed = C.replay(C.snapshot_rows(snaps, early), early, feed, late)
     return C.consistency_issues(replayed, C.snapshot_rows(snaps, late))
 
