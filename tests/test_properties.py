@@ -186,3 +186,18 @@ def test_frequent_words_bounds_with_tiny_summaries(spark, tokens, parts):
             assert w not in got
     for w, est in got.items():
         assert abs(est - exact[w]) <= 0.1 * total
+
+
+@SLOW
+@given(st.lists(EVENT, min_size=1, max_size=15))
+def test_canal_messages_round_trip(spark, events):
+    feed = []
+    for pos, (op, a, b, v) in enumerate(events, start=1):
+        before = None if op == "c" else (a, None if v % 3 == 0 else "u", str(v), None, "pv", None)
+        after = None if op == "d" else (b if op == "u" else a, "u", str(v), str(v) if v % 2 else None, "buy", "t")
+        feed.append(("s.db.t", pos, op, before, after, None))
+    log = C.changelog(spark.createDataFrame(feed, CHANGE_SCHEMA))
+    back = C.canal_to_changelog(C.canal_messages(log))
+    want = log.select(F.when(F.col("kind").isin("+I", "+U"), "+I").otherwise("-D").alias("kind"),
+                      "id", "user_id", "item_id", "category_id", "behavior", "ts")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
