@@ -201,3 +201,26 @@ def test_canal_messages_round_trip(spark, events):
     want = log.select(F.when(F.col("kind").isin("+I", "+U"), "+I").otherwise("-D").alias("kind"),
                       "id", "user_id", "item_id", "category_id", "behavior", "ts")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+ROW = st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["pv", "buy", None]))
+SNAPSHOT = st.dictionaries(st.integers(0, 6), ROW, max_size=6)
+
+
+@SLOW
+@given(SNAPSHOT, SNAPSHOT)
+def test_snapshot_diff_matches_dictionaries(spark, old, new):
+    def frame(pos, rows):
+        data = [(pos, "db.t", k, u, "i", None, b, "t") for k, (u, b) in rows.items()]
+        return C.snapshot_rows(spark.createDataFrame(data, SNAPSHOT_SCHEMA), F.lit(pos))
+
+    got = {r["id"]: r["op"] for r in C.snapshot_diff(frame(1, old), frame(2, new)).collect()}
+    want = {}
+    for k in set(old) | set(new):
+        if k not in old:
+            want[k] = "c"
+        elif k not in new:
+            want[k] = "d"
+        elif old[k] != new[k]:
+            want[k] = "u"
+    assert got == want
