@@ -85,7 +85,10 @@ from pyspark.sql import SparkSession
 from driftwood.operators import people as P
 from driftwood.schemas import PERSON_SCHEMA
 from driftwood.sources.records import from_records
-spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+builder = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+spark = builder.getOrCreate()
+if not spark.conf.get("spark.checkpoint.dir", None):
+    spark.conf.set("spark.checkpoint.dir", {str(tmp_path / "checkpoints")!r})
 rows = from_records(spark, [("a#b", 30)], PERSON_SCHEMA)
 print("PIECES", P.flat_map(rows, "name", P.split_on_hash, P.NAME_PIECES, keep=("name",)).count())
 """
