@@ -30,8 +30,8 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 LONG_PIECE = 200
-PIECES_PER_QUERY = 60_000
-REMEMBERED_PIECES = 600_000
+PIECES_PER_QUERY = 40_000
+REMEMBERED_PIECES = 300_000
 
 _SPACE_BEFORE_WORD = re.compile(r"(?= \S)")
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
@@ -95,7 +95,7 @@ class Codec:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         merges = [
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()

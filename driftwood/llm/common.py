@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftwood.session import ship_package, work_dir
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, decontaminate, lines, simhash, token_files, toxicity, warc
+from driftwood.llm import bpe, chunks, decontaminate, lines, quality, simhash, spotsigs, token_files, toxicity, warc
 from driftwood.session import table_path
 
 SCORE_THRESHOLD = 0.3
@@ -79,3 +79,26 @@ def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, exactly or with few words changed."""
     return decontaminate.matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality; a fifth of the ids is held out of learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold_of(5) == 0
+    model = quality.learn(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return (
+        quality.scored(docs, model)
+        .withColumn("held_out", held_out)
+        .withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
+        .select("doc_id", "held_out", "score", "predicted")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 25 words or more that already stands in another place of the corpus."""
+    return chunks.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document's fingerprint changes when half its text is replaced."""
+    return spotsigs.compare_with_edits(table(spark, tables_dir, "documents"))

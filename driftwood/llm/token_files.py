@@ -34,7 +34,7 @@ from driftwood.session import ship_package, work_dir
 
 MAGIC = b"BITPLANE"
 BLOCK_IDS = 1 << 18
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
