@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
 )
 LONG_PIECE = 200
 PIECES_PER_QUERY = 40_000
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 250_000
 
 _SPACE_BEFORE_WORD = re.compile(r"(?= \S)")
 _SPACE_BEFORE_SPACE = re.compile(r" (?!\S)")
@@ -95,7 +95,7 @@ class Codec:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": ""})
         merges = [
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()
@@ -130,8 +130,6 @@ class Codec:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode the pieces of `chunks`, then the chunks, into `known`."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
         cut = {chunk: self.find_pieces(chunk) for chunk in chunks}
         short, long = {}, {}
         for piece in {p for pieces in cut.values() for p in pieces}.difference(self.known):
@@ -169,9 +167,9 @@ class Codec:
         wanted.update(heads, *(chunk for chunk in odd if chunk))
         missing = [chunk for chunk in wanted if chunk not in self.known]
         if missing:
-            kept = {c: self.known[c] for c in wanted if c in self.known} if len(self.known) > REMEMBERED_PIECES else {}
+            if len(self.known) > REMEMBERED_PIECES:
+                self.known = {chunk: self.known[chunk] for chunk in wanted.difference(missing)}
             self._learn(missing)
-            self.known.update(kept)
         known = self.known
         table = [known[chunk] if use else b"" for chunk, use in zip(chunks, used.tolist())]
         extra = [known[h] if o is None else b"".join([known[c] for c in o]) for h, o in zip(heads, odd)]

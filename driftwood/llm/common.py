@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from driftwood.session import ship_package, work_dir
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -54,6 +56,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BY
             yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Give freed memory back: idle Python workers count towards their executor's limit."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # only glibc has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_slices(df: DataFrame, column: str, schema: str, transform: Callable) -> DataFrame:
     """`mapInArrow` over slices of bounded size.
 
@@ -68,6 +77,7 @@ def map_slices(df: DataFrame, column: str, schema: str, transform: Callable) ->
             out = step(batch)
             if out is not None:
                 yield out
+            release_memory()
 
     return df.mapInArrow(task, schema)
 

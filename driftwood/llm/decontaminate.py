@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.common import doc_texts, map_slices, text_bytes
+from driftwood.llm.common import doc_texts, map_slices, release_memory, text_bytes
 from driftwood.session import ship_package
 
 SIMILARITY = 0.8
@@ -199,6 +199,7 @@ def absent(block: Broadcast, similarity: float):
             for start in range(0, len(texts), 1000):
                 part = [text.decode("utf-8", "replace") for text in texts.iloc[start : start + 1000]]
                 keep[[start + found[0] for found in matcher.find(part)]] = False
+            release_memory()
             yield pd.Series(keep)
 
     return clean

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.common import map_slices, slices, stored, text_bytes
+from driftwood.llm.common import map_slices, release_memory, slices, stored, text_bytes
 from driftwood.session import ship_package
 
 PROBES = 4
@@ -154,6 +154,7 @@ def dropper(dropped: dict[bytes, int | None] | None, keep_first: bool):
             rows = [clean(t, i, dropped) for t, i in zip(text, ids)]
         else:
             rows = [clean(t, i, {r["key"]: r["first_doc_id"] for r in o} if o is not None else {}) for t, i, o in zip(text, ids, own)]
+        release_memory()
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
     return apply

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.common import doc_texts, map_slices, text_bytes
+from driftwood.llm.common import doc_texts, map_slices, release_memory, text_bytes
 from driftwood.session import ship_package
 
 FEATURE_BITS = 18
@@ -169,7 +169,9 @@ def score(model: Broadcast, text: str = "text") -> Column:
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        return texts.map(model.value.score).astype(float)
+        found = texts.map(model.value.score).astype(float)
+        release_memory()
+        return found
 
     return scores(text_bytes(text))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.common import doc_texts, map_slices, text_bytes
+from driftwood.llm.common import doc_texts, map_slices, release_memory, text_bytes
 from driftwood.session import ship_package
 
 # Letters of other scripts that look like Latin ones, and the digits written for letters.
@@ -217,7 +217,9 @@ def score(lexicon: Lexicon, text: str = "text") -> Column:
     """A column of scores, usable in any projection or filter of a frame with that text column."""
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda data: lexicon.score(data.decode("utf-8", "replace")))
+        found = texts.map(lambda data: lexicon.score(data.decode("utf-8", "replace"))).astype(float)
+        release_memory()
+        return found
 
     return scores(text_bytes(text))
 
