@@ -63,7 +63,7 @@ def flat_map(
     """Apply a caller's one-to-many Python function to ``column``, Arrow batch at a time.
 
     Each input value yields one output row per element ``fn`` returns, with its 0-based
-    ``piece_no``; ``keep`` columns are copied alongside. A NULL value yields no rows.
+    ``piece_no``; ``keep`` columns are copied alongside. A NULL value or an empty list yields no rows.
     The output schema is declared by the caller: ``keep`` columns, then ``piece_no`` and
     the element column named by the last field of ``output``.
     """
@@ -73,7 +73,8 @@ def flat_map(
         for pdf in batches:
             pdf = pdf[pdf[column].notna()]
             pieces = pdf[column].map(fn)
-            out = pdf[list(keep)].assign(**{piece: pieces}).explode(piece, ignore_index=False)
+            pieces = pieces[pieces.map(len) > 0]
+            out = pdf.loc[pieces.index, list(keep)].assign(**{piece: pieces}).explode(piece, ignore_index=False)
             out["piece_no"] = out.groupby(level=0).cumcount().astype("int32")
             yield out.reset_index(drop=True)[[*keep, "piece_no", piece]]
 

@@ -13,7 +13,6 @@ from driftwood.sinks.topic import TopicSink, publish, publish_routed, published_
 from driftwood.sources.changes import read_feed_stream
 from driftwood.streaming import capture as CAP
 from driftwood.streaming.ingest import folder_sink
-from driftwood.streaming.runner import sized_state
 
 CAPTURED = ["shop.user_log"]
 CAPTURED_DATABASES = ["shop"]
@@ -38,7 +37,12 @@ def cdc_changes_after_position(spark: SparkSession, tables_dir: str, start: int
 
 def cdc_table_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured events of database ``shop`` and table ``shop.user_log`` only."""
-    return C.table_filter(_captured(spark, tables_dir), CAPTURED_DATABASES, CAPTURED)
+    snaps, feed = _inputs(spark, tables_dir)
+    early, _ = C.snapshot_bounds(snaps)
+    # Filter first: the feed of other tables is then never shuffled to find redeliveries.
+    feed = C.table_filter(feed, CAPTURED_DATABASES, CAPTURED)
+    events = C.initial_capture(snaps.where(F.col("source_table").isin(CAPTURED)), feed, early=early)
+    return C.table_filter(events, CAPTURED_DATABASES, CAPTURED)
 
 
 def cdc_changelog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,62 +136,48 @@ def changelog_compacted_latest(spark: SparkSession, tables_dir: str) -> DataFram
 def _capture_stream(spark, tables_dir, write_batch, base, tables_list=None):
     snaps = tables.table_snapshots(spark, tables_dir)
     feed = read_feed_stream(spark, tables.change_feed_path(tables_dir))
-    with sized_state(spark, tables.change_feed_path(tables_dir)):
-        CAP.capture(spark, snaps, feed, write_batch, f"{base}/checkpoint", tables=tables_list)
-
-
-def _snapshot_or_batch_folder(path: str):
-    batch_writer = folder_sink(path)
-
-    def write(events: DataFrame, batch_id: int | None) -> None:
-        if batch_id is None:
-            events.write.mode("overwrite").parquet(f"{path}/batch_id=snapshot")
-        else:
-            batch_writer(events, batch_id)
-
-    return write
+    CAP.capture(spark, snaps, feed, write_batch, f"{base}/checkpoint", tables=tables_list)
 
 
-def cdc_initial_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cdc_initial_capture(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Snapshot published once as read events, then the feed streamed after its position."""
-    base = work_dir(spark, "initial-capture")
-    _capture_stream(spark, tables_dir, _snapshot_or_batch_folder(f"{base}/events"), base)
+    base = base or work_dir(spark, "initial-capture")
+    _capture_stream(spark, tables_dir, folder_sink(f"{base}/events"), base)
     return spark.read.parquet(f"{base}/events").select(*C.EVENT_COLUMNS)
 
 
 def _topic_writer(sink: TopicSink, encode):
-    def write(events: DataFrame, batch_id: int | None) -> None:
-        publish(encode(events), sink, batch_id=batch_id if batch_id is not None else -1)
+    def write(events: DataFrame, batch_id: str) -> None:
+        publish(encode(events), sink, batch_id=batch_id)
 
     return write
 
 
-def change_events_flattened_to_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None) -> DataFrame:
+def change_events_flattened_to_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None) -> DataFrame:
     """Capture ``shop.user_log``, flatten each event and publish it."""
-    base = work_dir(spark, "flattened-topic")
+    base = base or work_dir(spark, "flattened-topic")
     sink = sink or TopicSink(topic="user_log_flat", path=f"{base}/topic")
     _capture_stream(spark, tables_dir, _topic_writer(sink, C.flatten), base, CAPTURED)
     return published_values(spark, sink)
 
 
 def change_events_print_and_publish(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None,
-                                    echo: bool = True) -> DataFrame:
+                                    echo: bool = True, base: str | None = None) -> DataFrame:
     """Capture ``shop.user_log``; send each event's JSON to stdout and to a topic.
 
     The console copy is also kept as text files so both deliveries can be checked.
     """
-    base = work_dir(spark, "print-publish")
+    base = base or work_dir(spark, "print-publish")
     sink = sink or TopicSink(topic="user_log_events", path=f"{base}/topic")
     console_dir = f"{base}/console"
 
-    def write(events: DataFrame, batch_id: int | None) -> None:
+    def write(events: DataFrame, batch_id: str) -> None:
         lines = C.event_json(events).persist()
         try:
             if echo:
                 text_sink.print_lines(lines)
-            label = "snapshot" if batch_id is None else str(batch_id)
-            text_sink.write_lines(lines, f"{console_dir}/batch_id={label}")
-            publish(lines, sink, batch_id=batch_id if batch_id is not None else -1)
+            text_sink.write_lines(lines, f"{console_dir}/batch_id={batch_id}")
+            publish(lines, sink, batch_id=batch_id)
         finally:
             lines.unpersist()
 
@@ -197,9 +187,9 @@ def change_events_print_and_publish(spark: SparkSession, tables_dir: str, sink:
     return console.unionByName(topic)
 
 
-def table_changelog_to_canal_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None) -> DataFrame:
+def table_changelog_to_canal_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None) -> DataFrame:
     """Capture ``shop.user_log`` and publish its changelog as Canal JSON in per-key order."""
-    base = work_dir(spark, "canal-topic")
+    base = base or work_dir(spark, "canal-topic")
     sink = sink or TopicSink(topic="user_log_canal", path=f"{base}/topic")
 
     def encode(events: DataFrame) -> DataFrame:
@@ -211,9 +201,9 @@ def table_changelog_to_canal_topic(spark: SparkSession, tables_dir: str, sink: T
     )
 
 
-def cdc_upsert_into_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+def cdc_upsert_into_table(spark: SparkSession, tables_dir: str, table: str | None = None, base: str | None = None) -> DataFrame:
     """Merge the change stream into an analytical copy that starts as the early snapshot."""
-    base = work_dir(spark, "upsert")
+    base = base or work_dir(spark, "upsert")
     table = table or f"{base}/table"
     snaps = tables.table_snapshots(spark, tables_dir)
     feed = read_feed_stream(spark, tables.change_feed_path(tables_dir))

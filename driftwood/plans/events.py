@@ -16,7 +16,7 @@ from driftwood.sources import topic as topics
 from driftwood.sources.views import declare_view, fit_to_sink
 from driftwood.streaming import ingest
 from driftwood.streaming import words as SW
-from driftwood.streaming.runner import sized_state
+from driftwood.streaming.runner import exists
 
 USER_LOG_VIEW = "user_log"
 SELECT_ALL = "SELECT * FROM user_log"
@@ -106,17 +106,17 @@ def batched_load_to_warehouse(spark: SparkSession, tables_dir: str, target: ware
     return warehouse.read_back(spark, target, EVENT_FIELDS)
 
 
-def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_resume_after_stop(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Checkpointed, exactly-once stream of parsed events into a Parquet table."""
-    base = work_dir(spark, "resume")
+    base = base or work_dir(spark, "resume")
     stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
     ingest.load_exactly_once(stream, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
-def stream_fan_out_two_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fan_out_two_sinks(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """One read per micro-batch feeding two sinks, ``a`` and ``b``."""
-    base = work_dir(spark, "fan-out")
+    base = base or work_dir(spark, "fan-out")
     stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
     sinks = {name: ingest.folder_sink(f"{base}/{name}") for name in ("a", "b")}
     ingest.fan_out(stream, sinks, f"{base}/checkpoint")
@@ -127,9 +127,9 @@ def stream_fan_out_two_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def events_topic_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_topic_archive_files(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Every raw message archived exactly once into Parquet partitioned by UTC date."""
-    base = work_dir(spark, "archive")
+    base = base or work_dir(spark, "archive")
     stream = ingest.archive(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
     ingest.load_exactly_once(stream, f"{base}/archive", f"{base}/checkpoint", partition_by=["dt"])
     return spark.read.parquet(f"{base}/archive").select(
@@ -137,33 +137,32 @@ def events_topic_archive_files(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def events_stream_counts_per_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+def events_stream_counts_per_behavior(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Running counts per behaviour over the event stream, last update per value."""
-    base = work_dir(spark, "behavior-counts")
+    base = base or work_dir(spark, "behavior-counts")
     source = tables.behavior_topic(tables_dir)
     events = E.parse_lenient(topics.read_topic_stream(spark, source))
-    with sized_state(spark, source.path):
-        SW.write_updates(E.counts_by(events, "behavior"), f"{base}/updates", f"{base}/checkpoint")
+    SW.write_updates(E.counts_by(events, "behavior"), f"{base}/updates", f"{base}/checkpoint")
     return SW.latest_totals(spark, f"{base}/updates", key="behavior", value="events")
 
 
-def events_topic_to_warehouse(spark: SparkSession, tables_dir: str, target: warehouse.WarehouseTable | None = None) -> DataFrame:
+def events_topic_to_warehouse(spark: SparkSession, tables_dir: str, target: warehouse.WarehouseTable | None = None, base: str | None = None) -> DataFrame:
     """Strictly parsed events streamed into a warehouse table; fails on a malformed body."""
-    base = work_dir(spark, "topic-warehouse")
+    base = base or work_dir(spark, "topic-warehouse")
     target = target or warehouse.WarehouseTable(location=f"{base}/table", batch_size=1000)
     stream = topics.read_topic_stream(spark, tables.behavior_topic(tables_dir))
     ingest.to_warehouse_strict(stream, target, f"{base}/checkpoint")
     return warehouse.read_back(spark, target, EVENT_FIELDS)
 
 
-def topic_start_offsets(spark: SparkSession, tables_dir: str, skip: int = 1000) -> DataFrame:
+def topic_start_offsets(spark: SparkSession, tables_dir: str, skip: int = 1000, base: str | None = None) -> DataFrame:
     """Stream the topic from per-partition starts (first offset + ``skip``), fixed at first run."""
-    base = work_dir(spark, "start-offsets")
+    base = base or work_dir(spark, "start-offsets")
     messages = tables.behavior_messages(spark, tables_dir)
     starts_path = f"{base}/starts"
-    messages.groupBy("topic", "partition").agg(
-        (F.min("offset") + skip).alias("start")
-    ).write.mode("overwrite").parquet(starts_path)
+    if not exists(spark, f"{starts_path}/_SUCCESS"):
+        starts = messages.groupBy("topic", "partition").agg((F.min("offset") + skip).alias("start"))
+        starts.write.mode("overwrite").parquet(starts_path)
     stream = topics.from_offsets(
         topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)), spark.read.parquet(starts_path)
     ).select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -175,9 +174,9 @@ SINK_COLUMNS = ["uid", "item", "category", "action", "event_time"]
 SINK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SINK_COLUMNS])
 
 
-def insert_select_into_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def insert_select_into_sink(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """``select *`` from a streaming ``user_log`` view, inserted by position into a sink."""
-    base = work_dir(spark, "insert-select")
+    base = base or work_dir(spark, "insert-select")
     stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
     declare_view(spark, USER_LOG_VIEW, stream, EVENT_SCHEMA)
     result = fit_to_sink(spark.sql(SELECT_ALL), SINK_SCHEMA)

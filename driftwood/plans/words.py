@@ -12,7 +12,7 @@ from driftwood.sinks.topic import TopicSink, publish, published_values, read_pub
 from driftwood.sources.topic import read_topic_stream, values_as_strings
 from driftwood.streaming import words as SW
 from driftwood.streaming.ingest import load_exactly_once
-from driftwood.streaming.runner import run_to_end, sized_state
+from driftwood.streaming.runner import run_batches
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,46 +45,43 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.approx_frequent_words(word_tokens(spark, tables_dir).select("word"))
 
 
-def topic_values_as_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_values_as_strings(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stream the text topic from its start and keep each value decoded as text."""
-    base = work_dir(spark, "topic-values")
+    base = base or work_dir(spark, "topic-values")
     stream = values_as_strings(read_topic_stream(spark, tables.text_topic(tables_dir)))
     load_exactly_once(stream, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 
-def word_totals_stream_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_totals_stream_update(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per-word totals kept in streaming state, emitted in update mode; the last total wins."""
-    base = work_dir(spark, "word-updates")
+    base = base or work_dir(spark, "word-updates")
     source = tables.text_topic(tables_dir)
-    with sized_state(spark, source.path):
-        updates = SW.total_updates(read_topic_stream(spark, source))
-        SW.write_updates(updates, f"{base}/updates", f"{base}/checkpoint")
+    updates = SW.total_updates(read_topic_stream(spark, source))
+    SW.write_updates(updates, f"{base}/updates", f"{base}/checkpoint")
     return SW.latest_totals(spark, f"{base}/updates")
 
 
-def running_word_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_word_totals_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Running totals per occurrence from a checkpointed stream."""
-    base = work_dir(spark, "running-words")
+    base = base or work_dir(spark, "running-words")
     source = tables.text_topic(tables_dir)
-    with sized_state(spark, source.path):
-        running = SW.running_totals(read_topic_stream(spark, source))
-        load_exactly_once(running, f"{base}/out", f"{base}/checkpoint")
+    running = SW.running_totals(read_topic_stream(spark, source))
+    load_exactly_once(running, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("word", "running_count")
 
 
-def running_word_count_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None) -> DataFrame:
+def running_word_count_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None) -> DataFrame:
     """Stream the text topic, count words running, publish one ``word k`` per occurrence."""
-    base = work_dir(spark, "running-word-topic")
+    base = base or work_dir(spark, "running-word-topic")
     sink = sink or TopicSink(topic="word_counts", path=f"{base}/topic")
     messages = read_topic_stream(spark, tables.text_topic(tables_dir))
     counts = W.running_count_messages(SW.running_totals(messages))
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def each(batch: DataFrame, batch_id: str) -> None:
         publish(batch, sink, batch_id=batch_id)
 
-    with sized_state(spark, tables.text_topic(tables_dir).path):
-        run_to_end(counts.writeStream.foreachBatch(each), f"{base}/checkpoint")
+    run_batches(counts, each, f"{base}/checkpoint")
     return published_values(spark, sink)
 
 

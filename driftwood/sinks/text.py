@@ -5,24 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.session import ship_package
-
 
 def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:
     """Write one line per row of ``column`` as text files under ``path``."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def _print_partition(rows) -> None:
-    for row in rows:
-        print(row[0])
-
+def print_lines(df: DataFrame, column: str = "value", limit: int = 20) -> None:
+    """Print the first ``limit`` rows of ``column`` to the driver's standard output.
 
-def print_lines(df: DataFrame, column: str = "value") -> None:
-    """Print every row of ``column`` to the standard output of the task that holds it.
-
-    As with any distributed print, lines land in the executors' stdout; nothing is
-    gathered on the driver. Use ``df.show`` for a driver-side preview.
+    It is a preview: :func:`write_lines` delivers all rows.
     """
-    ship_package(df.sparkSession)
-    df.select(F.col(column).cast("string")).foreachPartition(_print_partition)
+    for row in df.select(F.col(column).cast("string")).limit(limit).collect():
+        print(row[0])

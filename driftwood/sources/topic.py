@@ -72,6 +72,8 @@ def read_topic_stream(
         reader = source._kafka_reader(spark.readStream)
         if starting_timestamp_ms is not None:
             reader = reader.option("startingTimestamp", str(starting_timestamp_ms))
+            # A partition without a message since then starts at its end instead of failing.
+            reader = reader.option("startingOffsetsByTimestampStrategy", "latest")
         else:
             reader = reader.option("startingOffsets", starting)
         if max_offsets_per_trigger:

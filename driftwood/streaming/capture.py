@@ -3,8 +3,9 @@
 Spark cannot union a batch snapshot with a streaming feed, so capture runs in two
 steps: the snapshot is published once (a marker beside the checkpoint records it, so a
 restart never publishes it again), then a checkpointed stream follows the feed after the
-snapshot's position. Redeliveries are dropped per feed position within a watermark on
-commit time, which keeps de-duplication state bounded.
+snapshot's position, which is fixed at the first start. Redeliveries are found in a log of the
+positions already passed on, however late they or new events arrive; a batch reads only the
+log's ranges that its own positions fall into.
 
 The upsert table is merge-on-read: the snapshot is its base, each micro-batch adds a
 log folder of per-key effects (upserts and tombstones carrying their feed position),
@@ -15,15 +16,16 @@ changes, and :func:`compact` folds the log into a new base.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import changes as C
-from driftwood.streaming.runner import exists, run_to_end, subfolders, touch
+from driftwood.streaming.runner import complete_subfolders, exists, run_batches, touch
 
-DEFAULT_DELAY = "1 hour"
+POSITIONS_PER_RANGE = 1_000_000
 
 
 def _earliest(snapshots: DataFrame) -> int:
@@ -43,66 +45,73 @@ def publish_snapshot_once(spark: SparkSession, snapshot_events: DataFrame,
     return True
 
 
-def feed_after(feed_stream: DataFrame, start, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming events after ``start``, each feed position once.
+def new_positions(batch: DataFrame, batch_id: str, log: str) -> DataFrame:
+    """The batch's events at positions that no earlier batch had, each once.
 
-    Copies are dropped while they arrive within ``delay`` of the newest commit time seen;
-    rows older than that are treated as late and dropped too. A change feed arrives in
-    commit order, so only redeliveries are ever that late; ``delay`` must exceed the
-    feed's largest commit-time disorder (the default allows an hour).
+    Their positions are added to ``log``. A replayed batch ignores its own entry.
     """
-    return (
-        feed_stream.where(F.col("pos") > start)
-        .withWatermark("commit_ts", delay)
-        .dropDuplicatesWithinWatermark(["pos"])
-        .select(*C.EVENT_COLUMNS)
-    )
+    spark = batch.sparkSession
+    within = F.floor(F.col("pos") / POSITIONS_PER_RANGE).alias("range")
+    events = C.distinct_events(batch).select(*C.EVENT_COLUMNS)
+    ranges = [row[0] for row in batch.select(within).distinct().collect()]
+    if complete_subfolders(spark, log):
+        known = spark.read.parquet(log).where(F.col("range").isin(ranges) & (F.col("batch") != batch_id))
+        events = events.join(known.select("pos"), "pos", "left_anti").select(*C.EVENT_COLUMNS)
+    events.select("pos", within).write.mode("overwrite").partitionBy("range").parquet(f"{log}/batch={batch_id}")
+    return events
+
+
+def follow(feed_stream: DataFrame, start: int, write_batch: Callable[[DataFrame, str], None], checkpoint: str,
+           until_caught_up: bool = True):
+    """Pass on every event after ``start`` once, whenever it arrives."""
+    log = f"{checkpoint.rstrip('/')}_positions"
+
+    def each(batch: DataFrame, batch_id: str) -> None:
+        if not batch.isEmpty():
+            write_batch(new_positions(batch, batch_id, log), batch_id)
+
+    return run_batches(feed_stream.where(F.col("pos") > start), each, checkpoint, until_caught_up)
 
 
 def capture(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
-            write_batch: Callable[[DataFrame, int | None], None], checkpoint: str,
+            write_batch: Callable[[DataFrame, str], None], checkpoint: str,
             tables: list[str] | None = None, server: str = C.DEFAULT_SERVER,
-            until_caught_up: bool = True, delay: str = DEFAULT_DELAY):
+            until_caught_up: bool = True):
     """Publish the earliest snapshot once, then stream the feed after its position.
 
-    ``write_batch(events, batch_id)`` receives change frames; the snapshot comes with
-    ``batch_id`` None. ``tables`` limits capture to those ``database.table`` names.
+    ``write_batch(events, batch_id)`` receives change frames, the snapshot first. ``tables``
+    limits capture to those ``database.table`` names.
     """
-    early = _earliest(snapshots)
+    early = fixed_start(spark, lambda: _earliest(snapshots), checkpoint)
     snap = C.snapshot_events(C.snapshot_rows(snapshots, F.lit(early)), server)
     if tables is not None:
-        # Filter before de-duplicating, so its state holds only the captured tables.
         dbs = sorted({t.split(".")[0] for t in tables})
         snap = C.table_filter(snap, dbs, tables)
         feed_stream = C.table_filter(feed_stream, dbs, tables)
-    events = feed_after(feed_stream, early, delay)
-    publish_snapshot_once(spark, snap, lambda df: write_batch(df, None), checkpoint)
-    return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
+    name = f"snapshot-{hashlib.md5(checkpoint.encode()).hexdigest()[:16]}"
+    publish_snapshot_once(spark, snap, lambda df: write_batch(df, name), checkpoint)
+    return follow(feed_stream, early, write_batch, checkpoint, until_caught_up)
 
 
-def fixed_start(spark: SparkSession, feed: DataFrame, checkpoint: str, start: int | None = None) -> int:
-    """The position a changes-only capture starts after, fixed at its first run.
+def fixed_start(spark: SparkSession, find: Callable[[], int | None], checkpoint: str) -> int:
+    """The position a capture starts after, found at its first run and stored beside the checkpoint.
 
-    ``start`` None means 'latest': the feed's end when the capture first starts. The
-    value is stored beside the checkpoint, so a restart continues from the checkpoint
-    instead of jumping to the feed's new end.
+    A restart continues from there, also when the snapshot is gone or the feed has grown.
     """
     path = f"{checkpoint.rstrip('/')}_start"
     if not exists(spark, f"{path}/_SUCCESS"):
-        value = start if start is not None else feed.agg(F.max("pos")).first()[0]
+        value = find()
         value = C.BEFORE_FEED if value is None else int(value)
         spark.createDataFrame([(value,)], "start long").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).first()[0]
 
 
 def changes_only(spark: SparkSession, feed: DataFrame, feed_stream: DataFrame,
-                 write_batch: Callable[[DataFrame, int], None], checkpoint: str,
-                 start: int | None = None, until_caught_up: bool = True,
-                 delay: str = DEFAULT_DELAY):
-    """Capture changes with no snapshot: every event after ``start`` (default 'latest')."""
-    begin = fixed_start(spark, feed, checkpoint, start)
-    events = feed_after(feed_stream, begin, delay)
-    return run_to_end(events.writeStream.foreachBatch(write_batch), checkpoint, until_caught_up)
+                 write_batch: Callable[[DataFrame, str], None], checkpoint: str,
+                 start: int | None = None, until_caught_up: bool = True):
+    """Capture changes with no snapshot: every event after ``start`` (default: the feed's end now)."""
+    begin = fixed_start(spark, lambda: start if start is not None else feed.agg(F.max("pos")).first()[0], checkpoint)
+    return follow(feed_stream, begin, write_batch, checkpoint, until_caught_up)
 
 
 # ---------------------------------------------------------------------------
@@ -141,27 +150,34 @@ def init_table(spark: SparkSession, table: str, start_rows: DataFrame, start_pos
     base.write.mode("overwrite").parquet(f"{table}/base/version=-1")
 
 
-def merge_batch(events: DataFrame, batch_id: int, table: str, key: str = C.ID) -> None:
+def merge_batch(events: DataFrame, batch_id: str, table: str, key: str = C.ID) -> None:
     """Record one micro-batch's net effect per key (last by feed position wins)."""
     latest = _latest(_state_rows(C.effects(events, key), key), key)
     latest.write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
 
 
-def _base_version(spark: SparkSession, table: str) -> int:
-    versions = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{table}/base") if n.startswith("version=")]
-    complete = [v for v in versions if exists(spark, f"{table}/base/version={v}/_SUCCESS")]
-    return max(complete)
+def _base(spark: SparkSession, table: str) -> tuple[int, set[str]]:
+    """The newest complete base's version, and the logged batches it holds."""
+    folded = [int(name.split("=", 1)[1]) for name in complete_subfolders(spark, f"{table}/folded")]
+    if not folded:
+        return -1, set()
+    names = spark.read.text(f"{table}/folded/version={max(folded)}").select("value").toLocalIterator()
+    return max(folded), {row.value for row in names}
 
 
-def state(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
-    """Per key, the newest effect (tombstones included) from the base and later logs."""
-    version = _base_version(spark, table)
-    rows = spark.read.parquet(f"{table}/base/version={version}").drop("version")
-    batches = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{table}/log") if n.startswith("batch_id=")]
-    later = [f"{table}/log/batch_id={b}" for b in sorted(batches) if b > version]
+def _state(spark: SparkSession, table: str, key: str) -> tuple[DataFrame, int, set[str]]:
+    version, folded = _base(spark, table)
+    rows = spark.read.parquet(f"{table}/base/version={version}")
+    logged = set(complete_subfolders(spark, f"{table}/log"))
+    later = [f"{table}/log/{name}" for name in sorted(logged - folded)]
     if later:
         rows = rows.unionByName(spark.read.parquet(*later).select(*rows.columns))
-    return _latest(rows, key)
+    return _latest(rows, key), version, logged | folded
+
+
+def state(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
+    """Per key, the newest effect (tombstones included) from the base and later logs."""
+    return _state(spark, table, key)[0]
 
 
 def current(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
@@ -170,24 +186,29 @@ def current(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: str, key: str = C.ID) -> None:
-    """Fold every logged batch into a new base version (tombstones kept)."""
-    batches = [int(n.split("=", 1)[1]) for n in subfolders(spark, f"{table}/log") if n.startswith("batch_id=")]
-    if not batches:
-        return
-    version = max(batches)
-    if version <= _base_version(spark, table):
-        return
-    state(spark, table, key).write.mode("overwrite").parquet(f"{table}/base/version={version}")
+    """Fold every batch whose log is complete into a new base version (tombstones kept)."""
+    rows, version, logged = _state(spark, table, key)
+    if logged:
+        rows.write.mode("overwrite").parquet(f"{table}/base/version={version + 1}")
+        names = spark.createDataFrame([(name,) for name in sorted(logged)], "value string")
+        # The version counts once this list is complete.
+        names.coalesce(1).write.mode("overwrite").text(f"{table}/folded/version={version + 1}")
 
 
 def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
-                  table: str, checkpoint: str, until_caught_up: bool = True, key: str = C.ID):
-    """Keep ``table`` current: base from the earliest snapshot, then merge each batch."""
-    early = _earliest(snapshots)
+                  table: str, checkpoint: str, until_caught_up: bool = True, key: str = C.ID,
+                  compact_every: int = 100):
+    """Keep ``table`` current: base from the earliest snapshot, then merge each batch.
+
+    Every ``compact_every`` batches the log is folded into the base.
+    """
+    early = fixed_start(spark, lambda: _earliest(snapshots), checkpoint)
     init_table(spark, table, C.snapshot_rows(snapshots, F.lit(early)), early)
     events = feed_stream.where(F.col("pos") > early).select(*C.EVENT_COLUMNS)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def each(batch: DataFrame, batch_id: str) -> None:
         merge_batch(batch, batch_id, table, key)
+        if int(batch_id.rpartition("-")[2]) % compact_every == compact_every - 1:
+            compact(spark, table, key)
 
-    return run_to_end(events.writeStream.foreachBatch(each), checkpoint, until_caught_up)
+    return run_batches(events, each, checkpoint, until_caught_up)

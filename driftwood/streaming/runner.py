@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # The interval between micro-batches of a continuously running job.
@@ -42,36 +43,23 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool
     return query
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 if it does not exist)."""
-    fs, p = _fs(spark, path)
-    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the query that ``checkpoint`` belongs to: new for every new checkpoint, kept by restarts."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
-@contextmanager
-def sized_state(spark: SparkSession, *inputs: str, bytes_per_partition: int = 128 << 20,
-                partitions: int | None = None):
-    """Start stateful streams inside this block with state partitions sized to the input.
+def run_batches(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str,
+                until_caught_up: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Hand every micro-batch to ``write`` with a name of its own.
 
-    A stream's state partition count is fixed when its checkpoint first starts and AQE
-    does not adapt it, so it is set here: about one partition per ``bytes_per_partition``
-    of input, at least the default parallelism and at most the session's configured
-    ``spark.sql.shuffle.partitions`` (the ceiling the caller sized the cluster for). A
-    restarted checkpoint keeps the count it was created with. ``partitions`` sets the
-    count directly, without measuring the inputs (on object stores measuring lists them).
+    The name joins the query's id and the batch's number. A replayed batch has the same
+    name, and no batch of another query into the same target ever does.
     """
-    key = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(key)
-    if partitions is not None:
-        parts = partitions
-    else:
-        wanted = -(-sum(input_bytes(spark, p) for p in inputs) // bytes_per_partition)
-        parts = min(int(configured), max(spark.sparkContext.defaultParallelism, wanted))
-    spark.conf.set(key, str(parts))
-    try:
-        yield parts
-    finally:
-        spark.conf.set(key, configured)
+
+    def each(batch: DataFrame, number: int) -> None:
+        write(batch, f"{query_id(batch.sparkSession, checkpoint)}-{number}")
+
+    return run_to_end(rows.writeStream.foreachBatch(each), checkpoint, until_caught_up, interval)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -98,3 +86,8 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders whose write has ended."""
+    return [name for name in subfolders(spark, path) if exists(spark, f"{path}/{name}/_SUCCESS")]

@@ -31,7 +31,7 @@ def test_replayed_batch_is_appended_once(spark):
     url = derby_url()
     people = tables.persons(spark, data_dir("odd"))
     jdbc_sink.create_table_like(people, url, "PEOPLE", DERBY)
-    for batch_id in (0, 0, 1):
+    for batch_id in ("q-0", "q-0", "q-1"):
         jdbc_sink.append_batch_once(people, batch_id, url, "PEOPLE", DERBY)
     got = read_table(spark, url, "PEOPLE")
     assert got.count() == 2 * people.count()
@@ -63,7 +63,7 @@ def test_load_writes_at_most_batch_size_rows_per_file(spark, scratch):
 def test_load_batch_replay_replaces_its_output(spark, scratch):
     rows = tables.persons(spark, data_dir("sf0.001"))
     target = warehouse.WarehouseTable(location=f"{scratch}/wh", batch_size=10)
-    for batch_id in (0, 0, 1):
+    for batch_id in ("q-0", "q-0", "q-1"):
         warehouse.load(rows, target, batch_id=batch_id)
     assert spark.read.parquet(target.location).count() == 2 * rows.count()
 
@@ -133,3 +133,56 @@ def test_sink_fitting_by_position(spark):
     assert [tuple(r) for r in fit_to_sink(view, sink).collect()] == [("2", 1)]
     with pytest.raises(ValueError):
         fit_to_sink(src.select("a"), sink)
+
+
+def test_topic_folder_keeps_keys_in_one_partition_and_offsets_rising(spark, scratch):
+    sink = TopicSink(topic="t", path=f"{scratch}/topic", partitions=3)
+    for batch in ("a-0", "b-0", "b-1", "b-1"):
+        rows = [(f"k{i % 5}", f"{batch}/{i:02d}") for i in range(20)]
+        publish(spark.createDataFrame(rows, "key string, value string").coalesce(1), sink, batch_id=batch)
+    got = read_published(spark, sink).orderBy("partition", "offset").collect()
+    assert len(got) == 60
+    assert len({(row.partition, row.offset) for row in got}) == 60
+    for key in {row.key for row in got}:
+        own = [row for row in got if row.key == key]
+        assert len({row.partition for row in own}) == 1
+        values = [bytes(row.value).decode() for row in own]
+        assert values == sorted(values)
+
+
+def test_two_queries_append_to_one_database_table(spark):
+    url = derby_url()
+    rows = spark.createDataFrame([("a", 1)], "name string, age int")
+    jdbc_sink.create_table_like(rows, url, "P", DERBY)
+    for batch in ("first-0", "second-0", "second-0"):
+        jdbc_sink.append_batch_once(rows, batch, url, "P", DERBY)
+    assert read_table(spark, url, "P").count() == 2
+
+
+def test_failed_strict_load_leaves_no_row_in_a_database(spark, scratch):
+    import pytest
+
+    from driftwood.schemas import TOPIC_SCHEMA
+    from driftwood.sources.topic import TopicSource, read_topic_stream
+    from driftwood.streaming import ingest
+
+    url = derby_url()
+    # Made-up bodies, the second of them deliberately cut short.
+    bodies = [b'{"user_id": "1"}', b'{"user_id": ', b'{"user_id": "3"}']
+    rows = [(None, body, "t", 0, i, None, 0) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(3).write.parquet(f"{scratch}/in")
+    columns = "user_id string, item_id string, category_id string, behavior string, ts string"
+    jdbc_sink.create_table_like(spark.createDataFrame([], columns), url, "LOADED", DERBY)
+    target = warehouse.WarehouseTable(location="LOADED", format="jdbc", options={"url": url, **DERBY})
+    for _ in range(2):
+        with pytest.raises(Exception, match="malformed message body"):
+            ingest.to_warehouse_strict(read_topic_stream(spark, TopicSource(path=f"{scratch}/in")), target, f"{scratch}/cp")
+    assert read_table(spark, url, "LOADED").count() == 0
+
+
+def test_flat_map_of_an_empty_list_gives_no_row(spark):
+    from driftwood.operators import people as P
+
+    rows = spark.createDataFrame([("",), ("a#b",), ("skip",)], "name string")
+    got = P.flat_map(rows, "name", lambda name: [] if name == "skip" else name.split("#"), P.NAME_PIECES, keep=("name",))
+    assert sorted((row.name, row.piece_no, row.piece) for row in got.collect()) == [("", 0, ""), ("a#b", 0, "a"), ("a#b", 1, "b")]

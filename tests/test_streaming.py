@@ -100,7 +100,7 @@ def test_fan_out_replays_a_failed_batch_into_both_sinks_once(spark, scratch):
     failed = {"done": False}
 
     def flaky(batch, batch_id):
-        if batch_id == 1 and not failed["done"]:
+        if batch_id.endswith("-1") and not failed["done"]:
             failed["done"] = True
             raise RuntimeError("stopped after writing sink a")
         ingest.folder_sink(f"{scratch}/b")(batch, batch_id)
@@ -140,8 +140,7 @@ def test_capture_publishes_the_snapshot_once(spark, scratch):
     out = f"{scratch}/events"
 
     def write(events, batch_id):
-        label = "snapshot" if batch_id is None else str(batch_id)
-        events.write.mode("append").parquet(f"{out}/batch={label}")
+        events.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
     for _ in stage(feed, f"{scratch}/feed", "pos"):
         CAP.capture(spark, snaps, feeds.read_feed_stream(spark, f"{scratch}/feed"), write, f"{scratch}/cp")
@@ -163,7 +162,7 @@ def test_upsert_table_with_restarts_replays_and_compaction(spark, scratch):
     # Replaying an already merged batch leaves the same state.
     before = CAP.current(spark, table)
     first = spark.read.parquet(f"{scratch}/feed").orderBy("pos").limit(50)
-    CAP.merge_batch(first.select(*C.EVENT_COLUMNS), 0, table)
+    CAP.merge_batch(first.select(*C.EVENT_COLUMNS), "replay-0", table)
     early = snaps.agg(F.min("snapshot_pos")).first()[0]
     end = feed.agg(F.max("pos")).first()[0]
     want = C.replay(C.snapshot_rows(snaps, F.lit(early)), early, feed, end)
@@ -272,21 +271,6 @@ def test_start_now_reads_nothing_already_in_the_topic(spark, scratch):
     assert again.exceptAll(starts).isEmpty()
 
 
-def test_state_partitions_follow_input_size_within_the_configured_ceiling(spark):
-    from driftwood.streaming.runner import sized_state
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    small = f"{data_dir('sf0.001')}/text_messages.parquet"
-    with sized_state(spark, small) as parts:
-        assert parts == min(int(before), spark.sparkContext.defaultParallelism)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == str(parts)
-    with sized_state(spark, small, bytes_per_partition=1) as parts:
-        assert parts == int(before)
-    with sized_state(spark, partitions=3) as parts:
-        assert parts == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-
-
 def test_quarantine_writes_events_and_malformed_apart(spark, scratch):
     from driftwood.plans import events as jobs
 
@@ -299,24 +283,72 @@ def test_quarantine_writes_events_and_malformed_apart(spark, scratch):
     assert quarantined.where(F.col("raw").isNull()).isEmpty()
 
 
-def test_streaming_retry_removal_within_a_window(spark, scratch):
-    import datetime as dt
+def change(pos, table="shop.user_log", key=None):
+    """A made-up insert at a feed position."""
+    image = (key if key is not None else pos, "u", "i", "c", "pv", "2026-11-01 00:00:00")
+    return (f"binlog01.{table}", pos, "c", None, image, None)
 
-    from driftwood.schemas import TOPIC_SCHEMA
 
-    t0 = dt.datetime(2026, 11, 1, 0, 0, 0)
-    # Made-up messages: a retry 3 s after its original, other traffic an hour later, then
-    # the same body again two hours later, once the watermark has moved past it.
-    batches = [
-        [(b"k", b"v1", "t", 0, 1, t0, 0), (b"k", b"v1", "t", 0, 2, t0 + dt.timedelta(seconds=3), 0),
-         (b"k", b"v2", "t", 0, 3, t0 + dt.timedelta(seconds=5), 0)],
-        [(b"j", b"w", "t", 0, 4, t0 + dt.timedelta(hours=1), 0)],
-        [(b"k", b"v1", "t", 0, 5, t0 + dt.timedelta(hours=2), 0)],
-    ]
-    src = TopicSource(path=f"{scratch}/in")
-    for batch in batches:
-        spark.createDataFrame(batch, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src.path)
-        kept = ingest.drop_retries_within(read_topic_stream(spark, src, max_files_per_trigger=1), "1 minute")
-        ingest.load_exactly_once(kept.select("partition", "offset"), f"{scratch}/out", f"{scratch}/cp")
-    got = sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [1, 3, 4, 5]
+def write_changes(spark, path, *positions):
+    schema = feeds.read_feed(spark, f"{data_dir('sf0.001')}/change_events.parquet").schema
+    rows = [change(pos) for pos in positions]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def snapshots_at(spark, *positions):
+    schema = tables.table_snapshots(spark, data_dir("sf0.001")).schema
+    return spark.createDataFrame([(pos, "shop.user_log", 7, "u", "i", "c", "pv", None) for pos in positions], schema)
+
+
+def test_capture_keeps_late_events_and_drops_redeliveries(spark, scratch):
+    seen = []
+
+    def write(events, batch_id):
+        seen.extend(row.pos for row in events.collect())
+
+    for positions in ((100, 2_000_000), (50, 100), (2_000_000, 60, 60)):
+        write_changes(spark, f"{scratch}/feed", *positions)
+        CAP.capture(spark, snapshots_at(spark, 10), feeds.read_feed_stream(spark, f"{scratch}/feed"), write, f"{scratch}/cp")
+    assert sorted(seen) == [0, 50, 60, 100, 2_000_000]
+
+
+def test_capture_goes_on_after_its_snapshot_is_deleted(spark, scratch):
+    seen = []
+
+    def write(events, batch_id):
+        seen.extend(row.pos for row in events.collect())
+
+    for positions, snapshots in (((15,), (10, 70)), ((20, 80), (70,))):
+        write_changes(spark, f"{scratch}/feed", *positions)
+        CAP.capture(spark, snapshots_at(spark, *snapshots), feeds.read_feed_stream(spark, f"{scratch}/feed"), write, f"{scratch}/cp")
+    assert sorted(seen) == [0, 15, 20, 80]
+
+
+def test_compaction_leaves_a_log_that_is_still_written(spark, scratch):
+    table = f"{scratch}/table"
+    CAP.init_table(spark, table, C.snapshot_rows(snapshots_at(spark, 0), F.lit(0)), 0)
+    write_changes(spark, f"{scratch}/feed", 1, 2)
+    feed = spark.read.parquet(f"{scratch}/feed").select(*C.EVENT_COLUMNS)
+    CAP.merge_batch(feed.where("pos = 1"), "a-0", table)
+    CAP.merge_batch(feed.where("pos = 2"), "b-0", table)
+    unfinished = os.path.join(local(table), "log", "batch_id=b-0", "_SUCCESS")
+    os.remove(unfinished)
+    CAP.compact(spark, table)
+    assert {row.id for row in CAP.current(spark, table).collect()} == {7, 1}
+    open(unfinished, "w").close()
+    assert {row.id for row in CAP.current(spark, table).collect()} == {7, 1, 2}
+
+
+def test_two_streams_into_one_folder_keep_all_rows(spark, scratch):
+    write_changes(spark, f"{scratch}/a", 1)
+    write_changes(spark, f"{scratch}/b", 2)
+    for name in ("a", "b", "a"):
+        ingest.fan_out(feeds.read_feed_stream(spark, f"{scratch}/{name}"), {"out": ingest.folder_sink(f"{scratch}/out")}, f"{scratch}/cp-{name}")
+    assert sorted(row.pos for row in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2]
+
+
+def test_a_resumed_job_publishes_the_snapshot_once(spark, scratch):
+    from driftwood.plans import changes as jobs
+
+    first = jobs.table_changelog_to_canal_topic(spark, data_dir("sf0.001"), base=scratch).count()
+    assert jobs.table_changelog_to_canal_topic(spark, data_dir("sf0.001"), base=scratch).count() == first
