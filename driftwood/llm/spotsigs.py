@@ -90,7 +90,7 @@ def next_documents(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"), rank.alias("rank"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("rank", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="rank", outputCol="run").transform(rows)
     # One row per run: its first document. Empty runs have none, so the run before looks further.
     heads = sorted(rows.groupBy("run").agg(F.max("rank").alias("rank")).collect(), key=lambda head: -head.run)

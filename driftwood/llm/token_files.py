@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -34,7 +35,7 @@ from driftwood.session import ship_package, work_dir
 
 MAGIC = b"BITPLANE"
 BLOCK_IDS = 1 << 18
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 700_000
 
 
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
@@ -135,6 +136,11 @@ def read_file(uri: str) -> Iterator[tuple[int | None, np.ndarray]]:
             yield doc_id, np.concatenate(parts)
 
 
+def _parts(word: str) -> list[str]:
+    lower = word.lower() if word.isascii() else word
+    return [lower[:-1], lower[-1]] if lower[-1] in ",." and lower[:-1].isalpha() else [lower]
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
@@ -146,20 +152,25 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = {"": b""}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by `end_id`, and every text's number of ids."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         codes = words.values.dictionary_encode()
         names = codes.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
         missing = [name for name in names if name not in self.known]
-        for start in range(0, len(missing), 10_000):
-            part = missing[start : start + 10_000]
-            for name, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[name] = np.array(found.ids, dtype="<u4").tobytes()
+        if missing and len(self.known) > REMEMBERED_WORDS:
+            self.known = {name: self.known[name] for name in {"", *names}.difference(missing)}
+        # Capitals and a closing comma or full stop never change a word's other ids.
+        parts = {name: _parts(name) for name in missing}
+        new = list({part for found in parts.values() for part in found}.difference(self.known))
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            for name, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[name] = array("I", found.ids).tobytes()
+        for name, found in parts.items():
+            self.known[name] = b"".join([self.known[part] for part in found])
         table = [self.known[name] for name in names]
         sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
         # The end id is one more entry, inserted after each text's last word.
