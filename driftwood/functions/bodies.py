@@ -5,20 +5,23 @@ exactly one JSON object. NULL, empty and blank values carry no message. Everythi
 (cut-short text, plain text, arrays, ``null``, invalid UTF-8, trailing text) is
 malformed.
 
-The body is parsed once, as a VARIANT, into ``[body]``: the parse must succeed and
-yield exactly one element, and the trimmed text must start with ``{`` and end with
-``}``. Wrapping in an array makes concatenated objects (``{} {}``) and trailing junk
-fail the parse, which a plain parse would silently ignore. The one input that still
-slips through, an object followed by ``]`` and more text, cannot survive a second
-wrapping as ``{"k": body}``; that second parse runs only for bodies containing ``]``. Fields are then read from
-the variant by exact, case-sensitive name: a string gives its text, a number its JSON
-text, a missing field or JSON null gives NULL.
+The body is parsed once, as ``[body]``: the parse must succeed and yield exactly one
+element, and the trimmed text must start with ``{`` and end with ``}``. Wrapping in an array
+makes concatenated objects (``{} {}``) and trailing junk fail, which a plain parse would
+silently ignore. The one input that still slips through, an object followed by ``]`` and more
+text, cannot survive a second wrapping as ``{"k": body}``; that second parse runs only for
+bodies containing ``]``.
+
+Fields have exact, case-sensitive names: a string gives its text, a number its JSON text as
+written (``1.50``, ``2e3``), a missing field or JSON null gives NULL. If a name repeats, its
+last value counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON white space: space, tab, line feed, carriage return.
 JSON_SPACE = " \t\n\r"
@@ -32,35 +35,48 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_once(value: Column) -> Column:
+# What the JSON standard forbids and Spark's parser takes by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A number that the parser may write differently: with a fraction, an exponent or a signed zero.
+_REWRITTEN_NUMBER = "[0-9][.eE]|-0"
+# Everything up to the next number outside of strings, and the number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def parse_once(value: Column, fields: list[str]) -> Column:
     """Generator of one row per message: ``_text``, ``_trim`` and the parsed ``_body``.
 
-    Used as ``select(..., F.inline(parse_once(col)))``. The parse then runs once per
+    Used as ``select(..., F.inline(parse_once(col, names)))``. The parse then runs once per
     message: Catalyst would otherwise inline a parsed column into every filter and
     projection that reads it, parsing the same body several times.
     """
     text = _text(value)
+    declared = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
     return F.array(
         F.struct(
             text.alias("_text"),
             F.btrim(text, F.lit(JSON_SPACE)).alias("_trim"),
-            F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_body"),
+            F.struct(
+                F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(declared), STRICT).alias("rows"),
+                F.when(text.rlike(_REWRITTEN_NUMBER), F.from_json(quoted, declared, STRICT)).alias("exact"),
+            ).alias("_body"),
         )
     )
 
 
-def status_of(text: Column, trimmed: Column, wrapped: Column) -> Column:
+def status_of(text: Column, trimmed: Column, body: Column) -> Column:
     """``ok``, ``empty`` or ``malformed`` from the columns :func:`parse_once` generates."""
     # A top-level "]" after the object ends the array wrapper early; an object wrapper
     # rejects exactly that case.
-    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+    wrapped = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "k struct<k: string>", STRICT)
     is_object = (
         F.is_valid_utf8(text)
-        & wrapped.isNotNull()
+        & (F.size(body["rows"]) == 1)
         & trimmed.startswith("{")
         & trimmed.endswith("}")
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & F.when(trimmed.contains("]"), in_object).otherwise(F.lit(True))
+        & F.when(trimmed.contains("]"), wrapped["k"].isNotNull()).otherwise(F.lit(True))
     )
     return (
         F.when(text.isNull() | (F.length(trimmed) == 0), F.lit(STATUS_EMPTY))
@@ -69,16 +85,27 @@ def status_of(text: Column, trimmed: Column, wrapped: Column) -> Column:
     )
 
 
-def field(wrapped: Column, name: str, data_type: str = "string") -> Column:
-    """Top-level field ``name`` of the object as ``data_type``.
+def field(body: Column, name: str, data_type: T.DataType = T.StringType()) -> Column:
+    """Top-level field ``name`` of a parsed object as ``data_type``.
 
     As a string: a string value as is, a number as its JSON text. Other types are cast
-    from the JSON value; a value that does not fit gives NULL.
+    from that text; a value that does not fit gives NULL.
     """
-    path = "$[0]['" + name.replace("'", "\\'") + "']"
-    return F.try_variant_get(wrapped, path, data_type)
-
-
-def object_as_map(wrapped: Column) -> Column:
-    """The object's top-level fields as a map of name to VARIANT value."""
-    return F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
+    plain = F.get(body["rows"], 0)[name]
+    # Numbers inside an object or array were quoted too, so its plain text is the right one.
+    text = F.when(body["exact"].isNotNull() & ~plain.rlike(r"^[\[{]"), body["exact"][name]).otherwise(plain)
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return F.from_json(text, data_type)
+    return text.try_cast(data_type)
+
+
+def typed_fields(text: Column) -> Column:
+    """The top-level fields of an object's text as ``key`` and VARIANT ``value``, each name once."""
+    entries = F.map_entries(F.from_json(text, T.MapType(T.StringType(), T.VariantType()), STRICT))
+    names = F.transform(entries, lambda entry: entry["key"])
+    later = F.size(names)
+    return F.filter(
+        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, later), entry["key"])
+    )

@@ -1,7 +1,7 @@
 """Behaviour events carried as JSON bodies in a topic.
 
-Parsing never leaves the JVM: the body is decoded, validated and parsed once into a
-VARIANT, and the five declared fields are read from it. Every aggregate here is
+Parsing never leaves the JVM: the body is decoded, validated and parsed once, and the
+declared fields are read from the result. Every aggregate here is
 algebraic, so the map side combines before the shuffle and a key holding a tenth of
 all messages costs one partial row per task.
 """
@@ -19,19 +19,19 @@ from driftwood.schemas import EVENT_FIELDS, EVENT_SCHEMA
 ID_COLUMNS = ["topic", "partition", "offset"]
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Topic frame plus ``status`` (ok / empty / malformed) and the parsed ``_body``.
+def classify(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """Topic frame plus ``status`` (ok / empty / malformed) and the declared fields in ``_body``.
 
     Each body is decoded, trimmed and parsed exactly once (see ``bodies.parse_once``).
     """
-    parsed = messages.select("*", F.inline(bodies.parse_once(F.col("value"))))
+    parsed = messages.select("*", F.inline(bodies.parse_once(F.col("value"), schema.fieldNames())))
     return parsed.withColumn(
         "status", bodies.status_of(F.col("_text"), F.col("_trim"), F.col("_body"))
     ).drop("_text", "_trim")
 
 
 def _fields(schema: T.StructType, body: str = "_body") -> list:
-    return [bodies.field(F.col(body), f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields]
+    return [bodies.field(F.col(body), f.name, f.dataType).alias(f.name) for f in schema.fields]
 
 
 def parse_lenient(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
@@ -40,7 +40,7 @@ def parse_lenient(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> D
 
     Malformed bodies and empty values are skipped.
     """
-    return classify(messages).where(F.col("status") == bodies.STATUS_OK).select(
+    return classify(messages, schema).where(F.col("status") == bodies.STATUS_OK).select(
         *ID_COLUMNS, *_fields(schema)
     )
 
@@ -50,7 +50,7 @@ def parse_strict(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> Da
 
     The check is a filter, so it runs even when the caller only counts rows.
     """
-    checked = classify(messages).where(
+    checked = classify(messages, schema).where(
         F.when(
             F.col("status") == bodies.STATUS_MALFORMED,
             F.raise_error(
@@ -71,7 +71,7 @@ def parse_strict(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> Da
 def quarantine(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Every message with status, its raw text and, for well-formed ones, the declared fields."""
     ok = F.col("status") == bodies.STATUS_OK
-    return classify(messages).select(
+    return classify(messages, schema).select(
         *ID_COLUMNS,
         "status",
         decoded("value").alias("raw"),
@@ -110,13 +110,13 @@ def _json_type(schema_name):
 def field_type_report(messages: DataFrame, declared=tuple(EVENT_FIELDS)) -> DataFrame:
     """Per top-level field name and JSON type, how many well-formed messages carry it.
 
-    Names are unique within a parsed object (bodies with repeated names are malformed),
-    so each (message, field) pair is counted once without a de-duplicating shuffle.
+    A repeated name counts once, with its last value, so each (message, field) pair is
+    counted once without a de-duplicating shuffle.
     """
     objects = classify(messages).where(F.col("status") == bodies.STATUS_OK)
     fields = objects.select(
-        F.explode(bodies.object_as_map(F.col("_body"))).alias("field", "v")
-    ).select("field", _json_type(F.schema_of_variant("v")).alias("json_type"))
+        F.inline(bodies.typed_fields(F.col("value").cast("string")))
+    ).select(F.col("key").alias("field"), _json_type(F.schema_of_variant("value")).alias("json_type"))
     return fields.groupBy("field", "json_type").agg(
         F.count(F.lit(1)).alias("messages")
     ).withColumn("declared", F.col("field").isin(*declared))

@@ -18,6 +18,12 @@ CASES = [
      ("1", "2", "3", "pv", "2026-11-01 00:00:00")),
     (b'  {"user_id": 1000520, "behavior": " buy"}\n', "ok", ("1000520", None, None, " buy", None)),
     (b'{"user_id":{"a": 1},"z":1}', "ok", ('{"a":1}', None, None, None, None)),
+    (b'{"user_id":1.50,"item_id":2e3,"category_id":-0,"behavior":"1.50","ts":123456789012345678901234567890.10}', "ok",
+     ("1.50", "2e3", "-0", "1.50", "123456789012345678901234567890.10")),
+    (b'{"user_id":1,"n":"\\" 7.0","user_id":"last","item_id":[1,2.5],"ts":"x","ts":null}', "ok", ("last", "[1,2.5]", None, None, None)),
+    (b"{'user_id':'1'}", "malformed", None),
+    (b'{"z":NaN}', "malformed", None),
+    (b'{"z":01}', "malformed", None),
     (b'{}', "ok", (None, None, None, None, None)),
     (b'{"USER_ID":"1","Behavior":"PV"}', "ok", (None, None, None, None, None)),
     (b'{"user_id":null,"ts":"1762000000000"}', "ok", (None, None, None, None, "1762000000000")),
