@@ -343,6 +343,57 @@ def replay(start_rows: DataFrame, start, events: DataFrame, upto, key: str = ID)
     )
 
 
+def row_history(start_rows: DataFrame, start, events: DataFrame, key: str = ID) -> DataFrame:
+    """Every version a row has had since ``start``: its values, ``valid_from`` and ``valid_to``.
+
+    A version ends where the row is removed or gets other values; events that change nothing
+    start none. ``valid_to`` is NULL for versions that are still valid.
+    """
+    keys = key_columns(key)
+    changes = effects(events.where(F.col("pos") > start), key).select(*keys, "pos", "seq", "live", "row")
+    every = _start_effects(start_rows, start, key).unionByName(changes)
+    states = every.groupBy(*keys, "pos").agg(F.max_by(F.struct("live", "row"), "seq").alias("state"))
+    in_order = Window.partitionBy(*keys).orderBy("pos")
+    before = F.lag("state").over(in_order)
+    turns = states.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before")))
+    versions = turns.withColumn("valid_to", F.lead("pos").over(in_order)).where("state.live")
+    values = [f for f in row_columns(start_rows) if f != key]
+    return versions.select(*keys, *[F.col(f"state.row.{f}").alias(f) for f in values], F.col("pos").alias("valid_from"), "valid_to")
+
+
+def canal_effects(messages: DataFrame, row_schema: T.StructType = ROW_IMAGE, key: str = ID) -> DataFrame:
+    """Keyed effects of Canal messages, in the form of :func:`effects`, ordered by offset.
+
+    An UPDATE removes the row with the earlier key if that changed, then puts the new row.
+    Messages of other types and without a value change nothing; undeclared columns are ignored.
+    """
+    text_row = T.StructType([T.StructField(f, T.StringType()) for f in row_schema.fieldNames()])
+    schema = T.StructType(
+        [T.StructField(f, T.StringType()) for f in ("type", "database", "table")]
+        + [T.StructField(f, T.ArrayType(text_row)) for f in ("data", "old")]
+    )
+    parsed = messages.select("offset", F.from_json(F.col("value").cast("string"), schema).alias("m"))
+    kind = F.upper("m.type")
+    rows = parsed.where(kind.isin("INSERT", "UPDATE", "DELETE")).select(
+        F.concat_ws(".", "m.database", "m.table").alias(TABLE),
+        F.col("offset").alias("pos"),
+        kind.alias("kind"),
+        F.col("m.old").alias("old"),
+        F.posexplode("m.data").alias("i", "new"),
+    )
+    key_type = row_schema[key].dataType
+    row = F.struct(*[F.col("new")[f.name].try_cast(f.dataType).alias(f.name) for f in row_schema.fields])
+    nothing = F.lit(None).cast(row_schema)
+    puts = F.col("kind") != "DELETE"
+    old_key = F.when(F.col("kind") == "UPDATE", F.get("old", F.col("i"))[key])
+    both = F.array(
+        F.struct(old_key.try_cast(key_type).alias(key), (2 * F.col("i")).alias("seq"), F.lit(False).alias("live"), nothing.alias("row")),
+        F.struct(F.col("new")[key].try_cast(key_type).alias(key), (2 * F.col("i") + 1).alias("seq"), puts.alias("live"),
+                 F.when(puts, row).otherwise(nothing).alias("row")),
+    )
+    return rows.select(TABLE, "pos", F.inline(both)).where(F.col(key).isNotNull())
+
+
 def rows_differ(a: Column, b: Column, fields) -> Column:
     """Whether any of ``fields`` differs between two row images, NULL equal to NULL."""
     out = F.lit(False)

@@ -8,7 +8,7 @@ all messages costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,12 +192,51 @@ def utc_date(ts) -> F.Column:
 
 def event_time(ts) -> F.Column:
     """Event time of a ``ts`` field: ``yyyy-MM-dd HH:mm:ss`` in UTC, or epoch milliseconds."""
-    text = F.trim(ts)
-    as_text = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    as_millis = F.when(text.rlike("^[0-9]{10,15}$"), F.timestamp_millis(text.cast("long")))
+    as_text = F.try_to_timestamp(F.concat(ts, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    as_millis = F.when(ts.rlike(r"\A[0-9]{1,15}\z"), F.timestamp_millis(ts.try_cast("long")))
     return F.coalesce(as_text, as_millis)
 
 
+def _is(behavior: str):
+    return F.lower(F.trim("behavior")) == behavior
+
+
+def sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per user: first and last event time, number of events and of purchases.
+
+    Neighbouring events at most ``gap_minutes`` apart belong to one visit; retries count once.
+    All of a user's events in one span of that length are one visit, so they are added up
+    before the shuffle, and even the busiest user has only one row a span to put in order.
+    """
+    timed = parse_lenient(drop_retries(messages)).withColumn("at", event_time(F.col("ts")))
+    span = F.floor(F.unix_millis("at") / (gap_minutes * 60_000))
+    spans = timed.where("user_id is not null and at is not null").groupBy("user_id", span.alias("span")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("events"), F.count_if(_is("buy")).alias("purchases")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("span")
+    pause = F.unix_millis("first") - F.unix_millis(F.lag("last").over(in_order))
+    begins = F.coalesce(pause > gap_minutes * 60_000, F.lit(True)).cast("int")
+    numbered = spans.withColumn("begins", begins).withColumn("session", F.sum("begins").over(in_order))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
+    ).drop("session")
+
+
+def hourly_views(messages: DataFrame) -> DataFrame:
+    """Views per UTC hour of their event time and item."""
+    views = parse_lenient(messages).withColumn("at", event_time(F.col("ts"))).where(_is("pv") & F.col("item_id").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600)
+    return views.where("at is not null").groupBy(hour.alias("hour_start"), "item_id").agg(F.count("*").alias("views"))
+
+
+def top_items(views: DataFrame, ranks: int = 3) -> DataFrame:
+    """The most viewed items of every hour, ties included, from partial counts."""
+    total = views.groupBy("hour_start", "item_id").agg(F.sum("views").alias("views"))
+    rank = F.rank().over(Window.partitionBy("hour_start").orderBy(F.desc("views")))
+    return total.withColumn("item_rank", rank.cast("long")).where(F.col("item_rank") <= ranks)
+
+
 # Upper bounds, in seconds, of the lateness classes (message time minus event time).
 LATENESS_CLASSES = [("on_time", 10), ("late", 3600)]
 

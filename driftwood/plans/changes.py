@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.operators import changes as C
+from driftwood.operators import mixed
 from driftwood.plans import tables
+from driftwood.schemas import MIXED_CHANGE_SCHEMA, ROW_IMAGE
 from driftwood.session import work_dir
 from driftwood.sinks import text as text_sink
 from driftwood.sinks.topic import TopicSink, publish, publish_routed, published_values, read_published
 from driftwood.sources.changes import read_feed_stream
+from driftwood.sources.topic import read_topic_stream
+from driftwood.streaming import mirror
 from driftwood.streaming import capture as CAP
 from driftwood.streaming.ingest import folder_sink
 
@@ -209,3 +214,45 @@ def cdc_upsert_into_table(spark: SparkSession, tables_dir: str, table: str | Non
     feed = read_feed_stream(spark, tables.change_feed_path(tables_dir))
     CAP.upsert_stream(spark, snaps, feed, table, f"{base}/checkpoint")
     return CAP.current(spark, table)
+
+
+def cdc_table_at_position(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """The captured tables as they were at a feed position (default: midway between the snapshots)."""
+    snaps, feed = _inputs(spark, tables_dir)
+    early, late = C.snapshot_bounds(snaps)
+    return C.replay(C.snapshot_rows(snaps, early), early, feed, (early + late) // 2 if position is None else position)
+
+
+def cdc_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each captured row, with the feed positions between which it was valid."""
+    snaps, feed = _inputs(spark, tables_dir)
+    early, _ = C.snapshot_bounds(snaps)
+    return C.row_history(C.snapshot_rows(snaps, early), early, feed)
+
+
+def canal_topic_to_table(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a table current from a topic of Canal change messages."""
+    base = base or work_dir(spark, "canal-table")
+    messages = read_topic_stream(spark, tables.canal_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    empty = spark.createDataFrame([], T.StructType([T.StructField(C.TABLE, T.StringType()), *ROW_IMAGE.fields]))
+    CAP.init_table(spark, f"{base}/table", empty, C.BEFORE_FEED)
+    CAP.effects_stream(spark, C.canal_effects(messages), f"{base}/table", f"{base}/checkpoint")
+    return CAP.current(spark, f"{base}/table")
+
+
+def cdc_flatten_mixed_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of tables with different columns as {operation, data, database, table} JSON."""
+    return mixed.flatten(tables.mixed_change_events(spark, tables_dir))
+
+
+def orders_priced_when_placed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New orders with their item's price and their buyer's city as they stood at that time."""
+    return mixed.orders_as_placed(tables.mixed_change_events(spark, tables_dir))
+
+
+def whole_database_mirror(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep a current copy of every table of a database, each with its own columns."""
+    base = base or work_dir(spark, "mirror")
+    feed = read_feed_stream(spark, tables.mixed_feed_path(tables_dir), max_files_per_trigger, MIXED_CHANGE_SCHEMA)
+    mirror.follow(feed, f"{base}/log", f"{base}/checkpoint")
+    return mirror.as_fields(spark, mirror.publish(spark, f"{base}/log", f"{base}/tables"))

@@ -16,7 +16,7 @@ from driftwood.sources import topic as topics
 from driftwood.sources.views import declare_view, fit_to_sink
 from driftwood.streaming import ingest
 from driftwood.streaming import words as SW
-from driftwood.streaming.runner import exists
+from driftwood.streaming.runner import exists, run_batches
 
 USER_LOG_VIEW = "user_log"
 SELECT_ALL = "SELECT * FROM user_log"
@@ -187,3 +187,33 @@ def insert_select_into_sink(spark: SparkSession, tables_dir: str, base: str | No
 def events_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition, how late event times run behind message timestamps."""
     return E.lateness_report(tables.behavior_messages(spark, tables_dir))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of every user, with their length, number of events and purchases."""
+    return E.sessions(tables.behavior_messages(spark, tables_dir))
+
+
+def hot_items_per_hour(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The three most viewed items of every hour over the event stream, late events included.
+
+    Each batch adds partial counts, so a late view corrects its hour and no state expires.
+    """
+    base = base or work_dir(spark, "hot-items")
+    write = ingest.folder_sink(f"{base}/views")
+    stream = topics.read_topic_stream(spark, tables.behavior_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    run_batches(stream, lambda batch, batch_id: write(E.hourly_views(batch), batch_id), f"{base}/checkpoint")
+    return E.top_items(ingest.read_batches(spark, f"{base}/views", "hour_start timestamp, item_id string, views long"))
+
+
+def event_topics_share_table(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load two event topics into one table with two streams that run at the same time."""
+    base = base or work_dir(spark, "shared-table")
+    sources = {"web": tables.behavior_topic(tables_dir), "app": tables.app_topic(tables_dir)}
+    streams = {
+        f"{base}/checkpoint-{name}": E.parse_lenient(topics.read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+        for name, source in sources.items()
+    }
+    ingest.load_side_by_side(streams, f"{base}/table")
+    columns = "topic string, partition int, offset long, " + ", ".join(f"{name} string" for name in EVENT_FIELDS)
+    return ingest.read_batches(spark, f"{base}/table", columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.schemas import PERSON_SCHEMA
+from driftwood.schemas import MIXED_CHANGE_SCHEMA, PERSON_SCHEMA
 from driftwood.session import table_path
 from driftwood.sources import changes as feeds
 from driftwood.sources.topic import TopicSource, read_topic
@@ -15,6 +15,16 @@ def behavior_topic(tables_dir: str) -> TopicSource:
     return TopicSource(path=table_path(tables_dir, "behavior_messages"), topic="user_behavior")
 
 
+def app_topic(tables_dir: str) -> TopicSource:
+    """The app's behaviour-event topic of a tables folder."""
+    return TopicSource(path=table_path(tables_dir, "app_messages"), topic="app_behavior")
+
+
+def canal_topic(tables_dir: str) -> TopicSource:
+    """The topic of Canal change messages of a tables folder."""
+    return TopicSource(path=table_path(tables_dir, "canal_messages"), topic="canal")
+
+
 def text_topic(tables_dir: str) -> TopicSource:
     """The free-text topic of a tables folder."""
     return TopicSource(path=table_path(tables_dir, "text_messages"), topic="sentences")
@@ -40,6 +50,16 @@ def change_feed_path(tables_dir: str) -> str:
     return table_path(tables_dir, "change_events")
 
 
+def mixed_feed_path(tables_dir: str) -> str:
+    """Location of the change feed whose tables have different columns."""
+    return table_path(tables_dir, "mixed_change_events")
+
+
+def mixed_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch read of that feed."""
+    return feeds.read_feed(spark, mixed_feed_path(tables_dir), MIXED_CHANGE_SCHEMA)
+
+
 def table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch read of the captured tables' snapshots."""
     return feeds.read_snapshots(spark, table_path(tables_dir, "table_snapshots"))

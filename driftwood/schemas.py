@@ -50,6 +50,25 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+# As a change frame, of tables with different columns: an image is a list of named fields.
+FIELDS_IMAGE = T.ArrayType(
+    T.StructType(
+        [T.StructField("name", T.StringType()), T.StructField("number", T.LongType()), T.StructField("text", T.StringType())]
+    )
+)
+
+MIXED_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("pos", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("before", FIELDS_IMAGE),
+        T.StructField("after", FIELDS_IMAGE),
+        T.StructField("commit_ts", T.TimestampType()),
+    ]
+)
+
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("snapshot_pos", T.LongType()), T.StructField("source_table", T.StringType())]
     + list(ROW_IMAGE.fields)

@@ -8,25 +8,21 @@ the feed position it reflects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from driftwood.schemas import CHANGE_SCHEMA, SNAPSHOT_SCHEMA
+from driftwood.sources.files import parquet_stream
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, schema: StructType = CHANGE_SCHEMA) -> DataFrame:
     """Batch read of a change feed stored as Parquet change frames."""
-    return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     schema: StructType = CHANGE_SCHEMA) -> DataFrame:
     """Streaming read of a change feed folder (or single-file table)."""
-    reader = spark.readStream.schema(CHANGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return parquet_stream(spark, path, schema, max_files_per_trigger)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.text import decoded
 from driftwood.schemas import TOPIC_SCHEMA
+from driftwood.sources.files import parquet_stream
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
@@ -79,15 +80,7 @@ def read_topic_stream(
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load()
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = source.path.rstrip("/")
-    if path.endswith(".parquet"):
-        # A single-file table: stream its folder, restricted to that file name.
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return parquet_stream(spark, source.path, TOPIC_SCHEMA, max_files_per_trigger)
 
 
 def values_as_strings(messages: DataFrame) -> DataFrame:

@@ -152,7 +152,12 @@ def init_table(spark: SparkSession, table: str, start_rows: DataFrame, start_pos
 
 def merge_batch(events: DataFrame, batch_id: str, table: str, key: str = C.ID) -> None:
     """Record one micro-batch's net effect per key (last by feed position wins)."""
-    latest = _latest(_state_rows(C.effects(events, key), key), key)
+    merge_effects(C.effects(events, key), batch_id, table, key)
+
+
+def merge_effects(effects: DataFrame, batch_id: str, table: str, key: str = C.ID) -> None:
+    """As :func:`merge_batch`, from keyed effects."""
+    latest = _latest(_state_rows(effects, key), key)
     latest.write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
 
 
@@ -205,10 +210,16 @@ def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFr
     early = fixed_start(spark, lambda: _earliest(snapshots), checkpoint)
     init_table(spark, table, C.snapshot_rows(snapshots, F.lit(early)), early)
     events = feed_stream.where(F.col("pos") > early).select(*C.EVENT_COLUMNS)
+    return effects_stream(spark, C.effects(events, key), table, checkpoint, until_caught_up, key, compact_every)
+
+
+def effects_stream(spark: SparkSession, effects: DataFrame, table: str, checkpoint: str,
+                   until_caught_up: bool = True, key: str = C.ID, compact_every: int = 100):
+    """Merge a stream of keyed effects into a table that :func:`init_table` made."""
 
     def each(batch: DataFrame, batch_id: str) -> None:
-        merge_batch(batch, batch_id, table, key)
+        merge_effects(batch, batch_id, table, key)
         if int(batch_id.rpartition("-")[2]) % compact_every == compact_every - 1:
             compact(spark, table, key)
 
-    return run_batches(events, each, checkpoint, until_caught_up)
+    return run_batches(effects, each, checkpoint, until_caught_up)

@@ -48,6 +48,16 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str,
+                  until_caught_up: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    """As :func:`run_batches`, but return at once, so that several queries can run side by side."""
+
+    def each(batch: DataFrame, number: int) -> None:
+        write(batch, f"{query_id(batch.sparkSession, checkpoint)}-{number}")
+
+    return start(rows.writeStream.foreachBatch(each), checkpoint, until_caught_up, interval)
+
+
 def run_batches(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str,
                 until_caught_up: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Hand every micro-batch to ``write`` with a name of its own.
@@ -55,11 +65,10 @@ def run_batches(rows: DataFrame, write: Callable[[DataFrame, str], None], checkp
     The name joins the query's id and the batch's number. A replayed batch has the same
     name, and no batch of another query into the same target ever does.
     """
-
-    def each(batch: DataFrame, number: int) -> None:
-        write(batch, f"{query_id(batch.sparkSession, checkpoint)}-{number}")
-
-    return run_to_end(rows.writeStream.foreachBatch(each), checkpoint, until_caught_up, interval)
+    query = start_batches(rows, write, checkpoint, until_caught_up, interval)
+    if until_caught_up:
+        query.awaitTermination()
+    return query
 
 
 def _fs(spark: SparkSession, path: str):
