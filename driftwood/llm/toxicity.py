@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.common import doc_texts, map_slices, release_memory, text_bytes
+from driftwood.llm.common import doc_texts, map_slices, release_memory, stored, text_bytes
 from driftwood.session import ship_package
 
 # Letters of other scripts that look like Latin ones, and the digits written for letters.
@@ -36,7 +36,6 @@ _WORD = re.compile(r"[^\W_]+")
 _FOLD = str.maketrans(LOOK_ALIKES | DIGITS | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 
 SAMPLE_DOCUMENTS = 12_000
-ENTRIES = 1_000
 LEAST_DOCUMENTS = 3
 STEM_LENGTHS = range(4, 9)
 
@@ -107,9 +106,8 @@ def learn(
     """Learn weights, exceptions and coefficients from documents labelled 0 or 1.
 
     At most `sample` labelled documents are used, chosen by a hash of their id. Entries are
-    counted where the documents are; the driver gets the commonest of toxic documents, of which `ENTRIES` at most stay.
+    counted and tested where the documents are; the driver gets those that pass.
     """
-    spark = docs.sparkSession
     chosen = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long").alias("doc_id"), (F.col(label) == 1).alias("toxic"))
@@ -118,51 +116,50 @@ def learn(
     )
     labelled = doc_texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
-    def counted(rows: DataFrame, known: frozenset | None) -> DataFrame:
-        """Clean and toxic documents by entry, of all entries or the known ones."""
-
-        def count():
-            def step(batch):
-                counts = {"": [0, 0]}
-                for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                    counts[""][toxic] += 1
-                    entries = _entries(fold(text.decode("utf-8", "replace")))
-                    for entry in entries if known is None else entries & known:
-                        counts.setdefault(entry, [0, 0])[toxic] += 1
-                clean, toxic = zip(*counts.values())
-                return pa.RecordBatch.from_pydict({"entry": list(counts), "clean": list(clean), "toxic": list(toxic)})
-
-            return step
-
-        found = map_slices(rows, "text", "entry string, clean long, toxic long", count)
-        return found.groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-
-    # Toxic documents name the candidates; all documents count them.
-    toxic = counted(labelled.where("toxic"), None).where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("entry") != ""))
-    candidates = frozenset(row.entry for row in toxic.orderBy(F.desc("toxic"), "entry").limit(20 * ENTRIES).collect())
-    rows = counted(labelled, candidates).collect()
-    lexicon = Lexicon(weigh({row.entry: (row.clean, row.toxic) for row in rows}), {f" {' '.join(fold(e).split())} " for e in exceptions})
+    def count():
+        def step(batch):
+            counts = Counter(), Counter()
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                counts[toxic].update(_entries(fold(text.decode("utf-8", "replace"))) | {""})
+            entries = list(counts[0].keys() | counts[1].keys())
+            clean, toxic = ([found.get(entry, 0) for entry in entries] for found in counts)
+            return pa.RecordBatch.from_pydict({"entry": entries, "clean": clean, "toxic": toxic})
+
+        return step
+
+    counts = _totals(map_slices(labelled, "text", "entry string, clean long, toxic long", count), "entry")
+    lexicon = Lexicon(weigh(counts), {f" {' '.join(fold(e).split())} " for e in exceptions})
     if lexicon.weights:
         lexicon = calibrated(labelled, lexicon)
     return lexicon
 
 
-def weigh(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+def _totals(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+
+def weigh(counts: DataFrame) -> dict[str, float]:
     """Log-odds of the entries of toxic documents; of nearly equal ones, the shortest.
 
+    `counts` has the clean and toxic documents of every entry, and of all under the empty one.
     An entry counts if chance alone would make less than one such entry among all of them.
     """
-    clean_all, toxic_all = counts.pop("", (0, 0))
+    counts = stored(counts.where((F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("entry") == "")), "toxic-entries")
+    clean_all, toxic_all = counts.where("entry = ''").select("clean", "toxic").first() or (0, 0)
+    entries = counts.where("entry <> ''")
     share = math.log((toxic_all + 1) / (clean_all + toxic_all + 2))
-    weights: dict[str, float] = {}
-    for entry, (clean, toxic) in counts.items():
-        odds = math.log((toxic + 0.5) / (toxic_all + 1)) - math.log((clean + 0.5) / (clean_all + 1))
-        ways = math.lgamma(clean + toxic + 1) - math.lgamma(clean + 1) - math.lgamma(toxic + 1)
-        if odds > 1 and ways + toxic * share + math.log(len(counts)) < 0:
-            weights[entry] = odds
-    best = sorted(weights, key=lambda e: (-counts[e][1] * weights[e], len(e), e))[:ENTRIES]
+    tested = math.log(max(1, entries.count()))
+
+    @F.pandas_udf("double")
+    def chance(clean: pd.Series, toxic: pd.Series) -> pd.Series:
+        ways = (clean + toxic + 1).map(math.lgamma) - (clean + 1).map(math.lgamma) - (toxic + 1).map(math.lgamma)
+        return (ways + toxic * share + tested).astype(float)
+
+    odds = F.log((F.col("toxic") + 0.5) / (toxic_all + 1)) - F.log((F.col("clean") + 0.5) / (clean_all + 1))
+    passed = entries.withColumn("odds", odds).where("odds > 1").where(chance("clean", "toxic") < 0)
+    weights = {row.entry: row.odds for row in passed.select("entry", "odds").collect()}
     kept: dict[str, float] = {}
-    for entry in sorted(best, key=len):
+    for entry in sorted(weights, key=len):
         stems = (entry[:n] for n in range(2, len(entry)))
         if not any(kept.get(stem, -1) >= weights[entry] - 0.7 for stem in stems):
             kept[entry] = weights[entry]
@@ -186,15 +183,16 @@ def calibrated(labelled: DataFrame, lexicon: Lexicon) -> Lexicon:
                 total, density = lexicon.features(text)
                 rows["total"].append(total)
                 rows["density"].append(density)
-                rows["phrases"].append(sorted(phrases)[:50] if total else [])
+                rows["phrases"].append(list(phrases))
             return pa.RecordBatch.from_pydict(rows, schema=pa.schema({"toxic": pa.bool_(), "total": pa.float64(), "density": pa.float64(), "phrases": pa.list_(pa.string())}))
 
         return step
 
-    rows = map_slices(labelled, "text", "toxic boolean, total double, density double, phrases array<string>", measure).collect()
-    clean = Counter(phrase for row in rows if not row.toxic for phrase in row.phrases)
-    toxic = {phrase for row in rows if row.toxic for phrase in row.phrases}
-    harmless = {phrase for phrase, n in clean.items() if n >= 3 and phrase not in toxic}
+    measured = map_slices(labelled, "text", "toxic boolean, total double, density double, phrases array<string>", measure)
+    measured = stored(measured, "toxic-phrases")
+    phrases = measured.select(F.explode("phrases").alias("phrase"), F.when(F.col("toxic"), 0).otherwise(1).alias("clean"), F.col("toxic").cast("int"))
+    harmless = {row.phrase for row in _totals(phrases, "phrase").where("clean >= 3 AND toxic = 0").collect()}
+    rows = measured.select("toxic", "total", "density").collect()
     x = np.array([(1.0, row.total, row.density) for row in rows])
     y = np.array([row.toxic for row in rows], dtype=float)
     return Lexicon(lexicon.weights, lexicon.exceptions | harmless, tuple(logistic(x, y)))

@@ -128,6 +128,18 @@ def test_toxicity_learns_words_and_harmless_phrases(spark):
     assert all(0 <= row.score <= 1 for row in toxicity.scored(documents(spark, ODD), lexicon).collect())
 
 
+def test_rare_insults_and_all_harmless_phrases_are_learned_among_many_common_words(spark):
+    # Made-up texts: "zork" is the insult; more than 20,000 word beginnings are commoner than it.
+    common, following = prose(7, 8000), prose(8, 80).split()
+    harmless = " ".join(f"zork {word}" for word in [*following, "zzvalley"])
+    rows = [(i, f"{common} {'you zork you' if i < 40 else ''}") for i in range(60)]
+    rows += [(60 + i, f"{common} {harmless if i < 3 else ''} end") for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 60)) for i, _ in rows], "doc_id long, toxic int")
+    lexicon = toxicity.learn(documents(spark, rows), labels)
+    assert " zork " in lexicon.weights
+    assert {f" zork {word} " for word in [*following, "zzvalley"]} <= lexicon.exceptions
+
+
 @pytest.mark.parametrize(("name", "learn"), [("quality", quality), ("toxic", toxicity)])
 def test_classifiers_on_held_out_documents(spark, name, learn):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{table}.parquet") for table in ("documents", "labels"))
