@@ -137,7 +137,8 @@ def read_file(uri: str) -> Iterator[tuple[int | None, np.ndarray]]:
 
 
 def _parts(word: str) -> list[str]:
-    lower = word.lower() if word.isascii() else word
+    # Control marks such as <|endoftext|> are recognised as written, before capitals are lowered.
+    lower = word.lower() if word.isascii() and "<|" not in word else word
     return [lower[:-1], lower[-1]] if lower[-1] in ",." and lower[:-1].isalpha() else [lower]
 
 
@@ -162,7 +163,7 @@ class WordEncoder:
         missing = [name for name in names if name not in self.known]
         if missing and len(self.known) > REMEMBERED_WORDS:
             self.known = {name: self.known[name] for name in {"", *names}.difference(missing)}
-        # Capitals and a closing comma or full stop never change a word's other ids.
+        # Outside control marks, capitals and a closing comma or full stop never change a word's other ids.
         parts = {name: _parts(name) for name in missing}
         new = list({part for found in parts.values() for part in found}.difference(self.known))
         for start in range(0, len(new), 10_000):

@@ -89,10 +89,12 @@ def test_token_files_return_what_the_tokenizer_encodes(spark, bits, monkeypatch)
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    docs = documents(spark, ODD)
+    marks = ["<|ENDOFTEXT|>", "<|EndOfText|>,", "A<|endoftext|>B.", "<|STARTOFTEXT|> <|startoftext|> End.", "x<|EndOfText|><|endoftext|>"]
+    rows = ODD + [(20 + i, text) for i, text in enumerate(marks)]
+    docs = documents(spark, rows)
     got = token_files.read(token_files.write(docs, tokenizer("word_bpe_49k.json"), bits=bits)).orderBy("start").collect()
     start = 0
-    for row, (doc_id, text) in zip(got, sorted(ODD, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")), strict=True):
+    for row, (doc_id, text) in zip(got, sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")), strict=True):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
         assert (row.doc_id, row.start, zlib.crc32(bytes(row.ids))) == (doc_id, start, zlib.crc32(ids.tobytes()))
         start += len(ids)
