@@ -2,8 +2,9 @@
 
 Item-sized windows of a document are compared with the items by hashing. A random walk through
 a window's words (the CGK embedding) turns few insertions, deletions and changes of words into
-few differing places; a sample of places makes a hash, and repeated samples reach the wanted
-recall. Every match is verified by its exact edit distance in words.
+few differing places; a sample of places makes a hash. Longer items have fewer equal places, so
+their samples are repeated more often: as often as finds `RECALL` of the passages with all
+allowed changes. Every match is verified by its exact edit distance in words.
 
 Not every place starts a window: a passage within `k` edits of an item keeps at least one of
 any `k + 1` of the item's words, so windows are laid only where one of its `k + 1` rarest words
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ from driftwood.session import ship_package
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
-REPETITIONS = 12
+RECALL = 0.99
 SAMPLED_PLACES = 2
 WINDOWS_AT_ONCE = 20_000
 ITEMS_PER_PASS = 20_000
@@ -46,15 +48,56 @@ def words_of(text: str) -> list[str]:
 
 def edit_distance_within(item: list[str], region: list[str]) -> tuple[int, int]:
     """The least word edits between `item` and any run of `region`, and where that run ends."""
-    previous = [0] * (len(region) + 1)
-    for row, word in enumerate(item, 1):
-        current = [row]
-        for column, other in enumerate(region, 1):
-            change = previous[column - 1] + (word != other)
-            current.append(min(change, previous[column] + 1, current[-1] + 1))
-        previous = current
-    best = min(previous)
-    return best, previous.index(best)
+    # Myers' algorithm: bit i of `more` and `less` is the change from row i to row i + 1 of the distance table.
+    places: dict[str, int] = defaultdict(int)
+    for row, word in enumerate(item):
+        places[word] |= 1 << row
+    every, last = (1 << len(item)) - 1, 1 << len(item) >> 1
+    more, less = every, 0
+    distance = best = len(item)
+    end = 0
+    for column, word in enumerate(region, 1):
+        same = places.get(word, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (every & ~(across | more)), more & across
+        distance += bool(up & last) - bool(down & last)
+        up, down, same = up << 1, down << 1, same | less
+        more, less = every & (down | ~(same | up)), every & up & same
+        if distance < best:
+            best, end = distance, column
+    return best, end
+
+
+def repetition(seed: int, number: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that a repetition samples, as shares of the walk, and its random multipliers."""
+    random = np.random.default_rng([seed, number])
+    return random.random(SAMPLED_PLACES), random.integers(1 << 63, size=steps, dtype=np.int64) | 1
+
+
+@lru_cache(maxsize=None)
+def repetitions_for(words: int, edits: int, seed: int) -> int:
+    """How many repetitions find `RECALL` of the passages that have `edits` of `words` words changed.
+
+    Trial walks through copies with random changes tell how often the sampled places are equal.
+    """
+    random = np.random.default_rng(seed)
+    copies, walks = 40, 50
+    changed = np.zeros((copies, words + 1), dtype=bool)
+    changed[:, :words] = random.random((copies, words)).argsort(axis=1) < edits
+    at = np.zeros((2, copies, walks), dtype=np.int64)
+    equal = np.empty((2 * words, copies, walks), dtype=bool)
+    for now in equal:
+        item, copy = np.minimum(at, words)
+        now[:] = (item == copy) & ~np.take_along_axis(changed, item, axis=1)
+        moves = random.integers(2, size=at.shape)
+        moves[1] = np.where(now, moves[0], moves[1])
+        at += moves
+    missed, number = np.ones(copies), 0
+    while missed.mean() > 1 - RECALL:
+        places, _ = repetition(seed, number, 0)
+        missed *= 1 - equal[(places * 2 * words).astype(np.int64)].all(axis=0).mean(axis=1)
+        number += 1
+    return number
 
 
 class Matcher:
@@ -71,16 +114,20 @@ class Matcher:
                 self.seeds[words[offset]].add((offset, len(words)))
         self.seed_table = np.zeros(1 << SEED_TABLE_BITS, dtype=bool)
         self.seed_table[self._symbols(list(self.seeds)) & ((1 << SEED_TABLE_BITS) - 1)] = True
-        random = np.random.default_rng(seed)
-        self.steps = 2 * max((len(words) for _, words in self.items), default=0)
-        self.walks = random.integers(1 << 63, size=(REPETITIONS, self.steps), dtype=np.int64) | 1
-        self.places = random.random((REPETITIONS, SAMPLED_PLACES))
+        longest = max((len(words) for _, words in self.items), default=0)
+        self.needed = np.zeros(longest + 1, dtype=np.int64)
+        for size in {len(words) for _, words in self.items}:
+            # Rounded up, so that few lengths need trial walks; longer items never need fewer.
+            unit = 1 << max(0, size.bit_length() - 3)
+            rounded = -(-size // unit) * unit
+            self.needed[size] = repetitions_for(rounded, int((1 - similarity) * rounded + 1e-9), seed)
+        self.repetitions = [repetition(seed, number, 2 * longest) for number in range(self.needed.max())]
         self.buckets: dict[int, list[int]] = defaultdict(list)
         if self.items:
             symbols = self._symbols([word for _, words in self.items for word in words])
             sizes = np.array([len(words) for _, words in self.items])
-            for hashes in self.hashes(symbols, np.cumsum(sizes) - sizes, sizes):
-                for number, value in enumerate(hashes.tolist()):
+            for numbers, hashes in self.hashes(symbols, np.cumsum(sizes) - sizes, sizes):
+                for number, value in zip(numbers.tolist(), hashes.tolist()):
                     self.buckets[value].append(number)
         self.bucket_keys = np.array(sorted(self.buckets), dtype=np.int64)
 
@@ -90,11 +137,13 @@ class Matcher:
         return np.fromiter(map(hash, words), dtype=np.int64, count=len(words))
 
     def hashes(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
-        """For every repetition, the hash of each window of `symbols`."""
+        """For every repetition, the windows of `symbols` whose length needs it, and their hashes."""
         symbols = np.append(symbols, 0)
-        windows = np.arange(len(starts))
-        for walk, places in zip(self.walks, self.places):
-            steps = 2 * int(sizes.max())
+        needed, all_starts, all_sizes = self.needed[sizes], starts, sizes
+        for number, (places, walk) in enumerate(self.repetitions[: needed.max()]):
+            chosen = np.flatnonzero(needed > number)
+            starts, sizes, windows = all_starts[chosen], all_sizes[chosen], np.arange(len(chosen))
+            steps = int(places.max() * 2 * sizes.max()) + 1
             at = np.zeros(len(starts), dtype=np.int64)
             seen = np.empty((steps, len(starts)), dtype=np.int64)
             for step in range(steps):
@@ -106,7 +155,7 @@ class Matcher:
             for place in places:
                 value = (value ^ seen[(place * 2 * sizes).astype(np.int64), windows]) * np.int64(0x2545F4914F6CDD1D)
                 value ^= value >> 29
-            yield value ^ walk[0]
+            yield chosen, value ^ walk[0]
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """`(text number, item id, first word, edits)` of the best place of every item found."""
@@ -123,15 +172,16 @@ class Matcher:
             for offset, size in self.seeds.get(split[owner][place - first], ()):
                 windows.add((max(place - offset, first), size, owner))
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        ordered = np.array(sorted(windows), dtype=np.int64).reshape(-1, 3)
+        # By length: short windows need fewer steps and repetitions.
+        ordered = np.array(sorted(windows, key=lambda window: (window[1], window[0])), dtype=np.int64).reshape(-1, 3)
         for begin in range(0, len(ordered), WINDOWS_AT_ONCE):
             starts, sizes, owners = ordered[begin : begin + WINDOWS_AT_ONCE].T
             sizes_in_text = np.minimum(sizes, bounds[owners + 1] - starts)
             candidates = set()
-            for hashes in self.hashes(symbols, starts, sizes):
+            for chosen, hashes in self.hashes(symbols, starts, sizes):
                 slot = np.minimum(np.searchsorted(self.bucket_keys, hashes), len(self.bucket_keys) - 1)
                 for hit in np.flatnonzero(self.bucket_keys[slot] == hashes).tolist():
-                    candidates.update((hit, number) for number in self.buckets[int(hashes[hit])])
+                    candidates.update((int(chosen[hit]), number) for number in self.buckets[int(hashes[hit])])
             for hit, number in candidates:
                 owner, edits = int(owners[hit]), self.edits[number]
                 if sizes_in_text[hit] < sizes[hit] - 2 * edits:

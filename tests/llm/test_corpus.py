@@ -216,6 +216,20 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([22, *(i for i, _ in ODD)])
 
 
+@pytest.mark.parametrize("size", [15, 60, 300])
+def test_items_of_any_length_reach_the_stated_recall(size):
+    items = [(i, prose(i, size)) for i in range(200)]
+    draw, texts = random.Random(3), []
+    for item_id, text in items:
+        words = text.split()
+        for place in draw.sample(range(size), size // 5):
+            words[place] = f"changed{item_id}x{place}"
+        texts.append(f"{prose(900)} {' '.join(words)} {prose(901)}")
+    found = sum(owner == item_id for owner, item_id, *_ in decontaminate.Matcher(items).find(texts))
+    # Four standard deviations below the stated recall.
+    assert found / 200 >= decontaminate.RECALL - 4 * (decontaminate.RECALL * (1 - decontaminate.RECALL) / 200) ** 0.5
+
+
 def test_hashing_recalls_items_with_a_fifth_of_their_words_changed():
     items = [(i, prose(i, 40)) for i in range(100)]
     matcher, draw, found = decontaminate.Matcher(items), random.Random(2), 0
