@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import bpe, chunks, decontaminate, lines, merkle, quality, simhash, spotsigs, token_files, toxicity, warc
+from driftwood.llm import bpe, chunks, decontaminate, html_text, lines, quality, simhash, spotsigs, token_files, toxicity, warc
 from driftwood.session import table_path
 
 SCORE_THRESHOLD = 0.3
@@ -104,22 +104,6 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spotsigs.compare_with_edits(table(spark, tables_dir, "documents"))
 
 
-def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A Merkle tree over all documents, and each one's proof after some lost their capitals."""
-    docs = table(spark, tables_dir, "documents")
-    columns = ["doc_id", "source", "lang", "n_chars", "text"]
-    tampered = fold_of(5) == 0
-    rows = docs.select(
-        F.col("doc_id").alias("key"),
-        F.col("source").alias("group"),
-        merkle.row_digest(*columns).alias("leaf"),
-        F.when(tampered, merkle.row_digest(*columns[:-1], merkle.lower_ascii(F.col("text")))).alias("present"),
-    )
-    found = merkle.proofs(rows.withColumn("present", F.coalesce("present", "leaf")))
-    return found.select(
-        F.col("key").alias("doc_id"),
-        *[F.lower(F.hex(name)).alias(name) for name in ("leaf", "subroot", "root")],
-        F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"),
-        F.lower(F.hex("folded_root")).alias("folded_root"),
-        (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without what its site's template adds."""
+    return html_text.main_text(table(spark, tables_dir, "pages"))
