@@ -7,7 +7,8 @@ parent's as lower-case hexadecimal text; tables keep them as 32 bytes.
 
 The levels are stored as node rows that name their parent. A recursive query climbs from the
 leaves to the root, appends the siblings met on the way and folds the leaf's present digest with
-them. The 16 leaves of a run share their way up, so they climb as one row.
+them. The 16 leaves of a run share their way up, so they climb as one row, which holds every
+different digest among them once.
 
 A null key or group sorts first, and null groups are one group. Rows that repeat a key are all
 leaves, ordered by digest. A table without rows has no proofs.
@@ -15,8 +16,6 @@ leaves, ordered by digest. A table without rows has no proofs.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,20 +26,20 @@ FAN_OUT = 16
 TOP = -1
 
 CLIMB = """
-WITH RECURSIVE climb (tree, place, keys, leaves, folded, siblings, up_tree, up_level, up_place, slot)
+WITH RECURSIVE climb (tree, place, height, folded, siblings, up_tree, up_level, up_place, slot)
 MAX RECURSION LEVEL 100 AS (
-  SELECT tree, place, keys, leaves, folded, siblings, up_tree, up_level, up_place, slot FROM {runs}
+  SELECT tree, place, 0, folded, CAST('' AS BINARY), up_tree, up_level, up_place, slot FROM {runs}
   UNION ALL
   SELECT
-    climb.tree, climb.place, keys, leaves,
+    climb.tree, climb.place, height + 1,
     transform(folded, one -> unhex(sha2(lower(hex(concat(
       substring(digests, 1, 32 * climb.slot), one, substring(digests, 32 * climb.slot + 33)))), 256))),
-    concat(siblings, substring(digests, 1, 32 * climb.slot), substring(digests, 32 * climb.slot + 33)),
+    concat(substring(digests, 1, 32 * climb.slot), substring(digests, 32 * climb.slot + 33)),
     nodes.up_tree, nodes.up_level, nodes.up_place, nodes.slot
   FROM climb JOIN {nodes} AS nodes
   ON climb.up_tree = nodes.tree AND climb.up_level = nodes.level AND climb.up_place = nodes.place
 )
-SELECT tree, keys, leaves, folded, siblings FROM climb WHERE up_tree IS NULL LIMIT ALL
+SELECT tree, place, height, folded, siblings FROM climb LIMIT ALL
 """
 
 
@@ -54,10 +53,6 @@ def row_digest(*columns: str | Column) -> Column:
     return sha256(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]))
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def placed(rows: DataFrame, group: str, *order: str) -> DataFrame:
     """Rows with `place`, their number from 0 within `group`, and `size` and `first` of the group.
 
@@ -147,10 +142,10 @@ def proofs(rows: DataFrame) -> DataFrame:
             "tree", "size", "place", "digests",
             F.when(F.col("alone"), F.col("digests")).otherwise(sha256(F.lower(F.hex("digests")))).alias("digest"),
             F.col("rows.key").alias("keys"),
-            F.transform("rows", folded).alias("folded"),
-        ),
+            F.transform("rows", folded).alias("all_folded"),
+        ).withColumn("folded", F.array_distinct("all_folded")),
         "runs",
-    )
+    )
     upper = levels(runs.select("tree", "size", "place", "digest"), -(-largest // FAN_OUT))
     roots = [level.where("size = 1").select("tree", sha256(F.lower(F.hex("digests"))).alias("subroot")) for level in upper]
     subroots = runs.where("size = 1").select("tree", F.col("digest").alias("subroot"))
@@ -165,17 +160,44 @@ def proofs(rows: DataFrame) -> DataFrame:
     for first, of_level in ((2, upper), (1, tops)):
         for level, found in enumerate(of_level, first):
             nodes = nodes.union(linked(found, level, trees).select(names))
-    start = linked(runs, 1, trees).withColumns({"leaves": F.col("digests"), "siblings": F.lit(b"")})
-    climbed = stored(spark.sql(CLIMB, runs=start, nodes=stored(nodes, "nodes")), "climbed")
-
-    each = climbed.join(subroots, "tree").select("subroot", "leaves", "siblings", F.posexplode(F.arrays_zip("keys", "folded")).alias("slot", "one"))
-    before = F.substring("leaves", F.lit(1), F.col("slot") * 32)
-    after = F.substring("leaves", F.col("slot") * 32 + 33, F.lit(32 * FAN_OUT))
+    climbed = spark.sql(CLIMB, runs=linked(runs, 1, trees), nodes=stored(nodes, "nodes"))
+    step = F.struct("height", "siblings")
+    climbed = climbed.groupBy("tree", "place").agg(
+        F.max_by("folded", "height").alias("ends"), F.sort_array(F.collect_list(step)).alias("steps")
+    )
+    siblings = F.aggregate("steps", F.lit(b""), lambda joined, step: F.concat(joined, step.siblings))
+    climbed = climbed.select("tree", "place", "ends", siblings.alias("siblings"))
+
+    each = runs.join(climbed, ["tree", "place"]).join(subroots, "tree")
+    each = each.withColumn("which", F.transform("all_folded", lambda one: F.array_position("folded", one)))
+    each = each.select("subroot", "digests", "siblings", "ends", F.posexplode(F.arrays_zip("keys", "which")).alias("slot", "one"))
+    before = F.substring("digests", F.lit(1), F.col("slot") * 32)
+    after = F.substring("digests", F.col("slot") * 32 + 33, F.lit(32 * FAN_OUT))
     return each.select(
         F.col("one.keys").alias("key"),
-        F.substring("leaves", F.col("slot") * 32 + 1, F.lit(32)).alias("leaf"),
+        F.substring("digests", F.col("slot") * 32 + 1, F.lit(32)).alias("leaf"),
         "subroot",
         F.lit(bytes(root[0]) if root else None).cast("binary").alias("root"),
         F.concat(before, after, "siblings").alias("siblings"),
-        F.col("one.folded").alias("folded_root"),
+        F.element_at("ends", F.col("one.which").cast("int")).alias("folded_root"),
+    )
+
+
+def manifest(rows: DataFrame, key: str, group: str, columns: list[str], now: dict[str, str] | None = None) -> DataFrame:
+    """Proofs of a table's rows by the listed columns, as hexadecimal text.
+
+    `now` names, for columns that may have changed since, the one with the present value. Returns
+    `key`, `leaf`, `subroot`, `root`, `proof_sha256` (of the siblings), `folded_root` and
+    `verified`, which tells whether the present row still leads to the root.
+    """
+    present = row_digest(*[(now or {}).get(name, name) for name in columns])
+    leaves = rows.select(F.col(key).alias("key"), F.col(group).alias("group"), row_digest(*columns).alias("leaf"), present.alias("present"))
+    found = proofs(leaves)
+    texts = {name: F.lower(F.hex(name)) for name in ("leaf", "subroot", "root", "siblings", "folded_root")}
+    return found.select(
+        "key",
+        *[texts[name].alias(name) for name in ("leaf", "subroot", "root")],
+        F.sha2(texts["siblings"], 256).alias("proof_sha256"),
+        texts["folded_root"].alias("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
     )

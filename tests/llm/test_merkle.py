@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.llm import jobs, merkle
+from driftwood.llm import merkle
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -33,9 +33,12 @@ def climb(nodes: list[str], place: int, folded: str) -> tuple[str, list[str], st
     return nodes[0], siblings, folded
 
 
-def expected(rows):
-    from zlib import crc32
+def now(row):
+    """The text after every fifth row lost its capitals."""
+    return row[4].lower() if row[4] and row[0] % 5 == 0 else row[4]
+
 
+def expected(rows):
     groups = {}
     for row in sorted(rows, key=lambda row: row[0]):
         groups.setdefault(row[1], []).append(row)
@@ -45,10 +48,7 @@ def expected(rows):
     for number, name in enumerate(names):
         leaves = [leaf(row) for row in groups[name]]
         for place, row in enumerate(groups[name]):
-            now = leaves[place]
-            if crc32(str(row[0]).encode()) % 5 == 0 and row[4] is not None:
-                now = leaf((*row[:4], "".join(c.lower() if "A" <= c <= "Z" else c for c in row[4])))
-            subroot, low, folded = climb(leaves, place, now)
+            subroot, low, folded = climb(leaves, place, leaf((*row[:4], now(row))))
             root, high, folded = climb(subroots, number, folded)
             out[row[0]] = (leaves[place], subroot, root, digest(*low, *high), folded, folded == root)
     return out
@@ -74,11 +74,11 @@ def made_up(sizes: dict):
         {f"s{i}": 1 + i % 3 for i in range(40)},
     ],
 )
-def test_proofs_equal_a_plain_build(spark, tmp_path, sizes):
+def test_proofs_equal_a_plain_build(spark, sizes):
     rows = made_up(sizes)
-    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    got = {row[0]: tuple(row)[1:] for row in jobs.dataset_manifest(spark, str(tmp_path)).collect()}
-    assert got == expected(rows)
+    docs = spark.createDataFrame([(*row, now(row)) for row in rows], SCHEMA + ", now string").repartition(3)
+    found = merkle.manifest(docs, "doc_id", "source", ["doc_id", "source", "lang", "n_chars", "text"], {"text": "now"})
+    assert {row[0]: tuple(row)[1:] for row in found.collect()} == expected(rows)
 
 
 def test_empty_repeated_and_null_keys(spark):
