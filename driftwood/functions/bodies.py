@@ -39,7 +39,7 @@ def _text(value: Column) -> Column:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A number that the parser may write differently: with a fraction, an exponent or a signed zero.
-_REWRITTEN_NUMBER = "[0-9][.eE]|-0"
+_REWRITTEN_NUMBER = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE])"
 # Everything up to the next number outside of strings, and the number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 

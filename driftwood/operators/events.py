@@ -170,6 +170,35 @@ def drop_retries(messages: DataFrame) -> DataFrame:
     return first.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+COPY_OF = ["topic", "partition", "copy"]
+
+
+def without_quick_repeats(messages: DataFrame, seconds: int, last_kept: DataFrame | None = None) -> DataFrame:
+    """Messages without those that repeat an earlier one within ``seconds``.
+
+    Copies are equal in topic, partition, key and value. In offset order, one is dropped if its
+    timestamp is at most ``seconds`` before or after that of the last kept copy. ``last_kept`` has
+    the ``topic``, ``partition``, ``copy`` and timestamp ``at`` of copies kept earlier. Returns, for
+    each message and its copies, ``kept``: the offsets and timestamps of those that stay.
+    """
+    text = [F.coalesce(F.hex(name), F.lit("-")) for name in ("key", "value")]
+    place = F.struct("offset", F.unix_micros("timestamp").alias("at"))
+    copies = messages.groupBy("topic", "partition", "key", "value").agg(F.sort_array(F.collect_list(place)).alias("copies"))
+    copies = copies.withColumn("copy", F.unhex(F.sha2(F.concat_ws("|", *text), 256)))
+    if last_kept is None:
+        copies = copies.withColumn("at", F.lit(None).cast("long"))
+    else:
+        copies = copies.join(last_kept.select(*COPY_OF, F.unix_micros("at").alias("at")), COPY_OF, "left")
+
+    def next_copy(kept, one):
+        last = F.coalesce(F.try_element_at(kept, F.lit(-1))["at"], F.col("at"))
+        drop = F.coalesce(F.abs(one["at"] - last) <= seconds * 1_000_000, F.lit(False))
+        return F.when(drop, kept).otherwise(F.array_append(kept, one))
+
+    none = F.slice("copies", 1, 0)
+    return copies.select(*COPY_OF, "key", "value", F.aggregate("copies", none, next_copy).alias("kept"), F.element_at("copies", -1)["at"].alias("newest"))
+
+
 def partition_offset_ranges(messages: DataFrame) -> DataFrame:
     """Per topic partition: count, offset range, missing offsets and time range."""
     return messages.groupBy("topic", "partition").agg(
@@ -230,11 +259,15 @@ def hourly_views(messages: DataFrame) -> DataFrame:
     return views.where("at is not null").groupBy(hour.alias("hour_start"), "item_id").agg(F.count("*").alias("views"))
 
 
+def total_views(views: DataFrame) -> DataFrame:
+    """Views per hour and item from partial counts."""
+    return views.groupBy("hour_start", "item_id").agg(F.sum("views").alias("views"))
+
+
 def top_items(views: DataFrame, ranks: int = 3) -> DataFrame:
-    """The most viewed items of every hour, ties included, from partial counts."""
-    total = views.groupBy("hour_start", "item_id").agg(F.sum("views").alias("views"))
+    """The most viewed items of every hour, ties included."""
     rank = F.rank().over(Window.partitionBy("hour_start").orderBy(F.desc("views")))
-    return total.withColumn("item_rank", rank.cast("long")).where(F.col("item_rank") <= ranks)
+    return views.withColumn("item_rank", rank.cast("long")).where(F.col("item_rank") <= ranks)
 
 
 # Upper bounds, in seconds, of the lateness classes (message time minus event time).

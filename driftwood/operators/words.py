@@ -46,7 +46,7 @@ def count_messages(totals: DataFrame) -> DataFrame:
     return totals.select(count_message(F.col("word"), F.col("count")).alias("value"))
 
 
-def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16) -> DataFrame:
+def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16, before: DataFrame | None = None) -> DataFrame:
     """Running total per token occurrence.
 
     Within one topic partition the totals rise with (offset, position); partitions are
@@ -55,6 +55,8 @@ def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16) ->
     chunk's occurrences of a word, however hot the word is. A per-word prefix sum over
     the chunk sizes (one row per chunk) then shifts each chunk to its starting count.
 
+    Totals go on from those in ``before`` (``word``, ``count``), if given.
+
     The text is scanned and shuffled once: the chunk sizes are read from the same
     windowed shuffle output that carries the occurrences.
     """
@@ -82,6 +84,10 @@ def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16) ->
     bases = ranked.where(F.col("rank") == 1).select(
         *keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")
     )
+    if before is not None:
+        # Added to the chunks, not to the occurrences, of which a word may have very many.
+        bases = bases.join(before.select("word", F.col("count").alias("_before")), "word", "left")
+        bases = bases.select(*keys, (F.col("base") + F.coalesce("_before", F.lit(0))).alias("base"))
     return ranked.join(bases, keys).select(
         F.col("_source.topic").alias("topic"),
         F.col("_source.partition").alias("partition"),

@@ -14,7 +14,7 @@ from driftwood.session import work_dir
 from driftwood.sinks import text as text_sink
 from driftwood.sinks.topic import TopicSink, publish, publish_routed, published_values, read_published
 from driftwood.sources.changes import read_feed_stream
-from driftwood.sources.topic import read_topic_stream
+from driftwood.sources.topic import TopicSource, read_topic_stream
 from driftwood.streaming import mirror
 from driftwood.streaming import capture as CAP
 from driftwood.streaming.ingest import folder_sink
@@ -138,16 +138,17 @@ def changelog_compacted_latest(spark: SparkSession, tables_dir: str) -> DataFram
 # Streaming capture jobs
 
 
-def _capture_stream(spark, tables_dir, write_batch, base, tables_list=None):
+def _capture_stream(spark, tables_dir, write_batch, base, tables_list=None, max_files_per_trigger=None):
     snaps = tables.table_snapshots(spark, tables_dir)
-    feed = read_feed_stream(spark, tables.change_feed_path(tables_dir))
+    feed = read_feed_stream(spark, tables.change_feed_path(tables_dir), max_files_per_trigger)
     CAP.capture(spark, snaps, feed, write_batch, f"{base}/checkpoint", tables=tables_list)
 
 
-def cdc_initial_capture(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def cdc_initial_capture(spark: SparkSession, tables_dir: str, base: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Snapshot published once as read events, then the feed streamed after its position."""
     base = base or work_dir(spark, "initial-capture")
-    _capture_stream(spark, tables_dir, folder_sink(f"{base}/events"), base)
+    _capture_stream(spark, tables_dir, folder_sink(f"{base}/events"), base, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(f"{base}/events").select(*C.EVENT_COLUMNS)
 
 
@@ -158,16 +159,18 @@ def _topic_writer(sink: TopicSink, encode):
     return write
 
 
-def change_events_flattened_to_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None) -> DataFrame:
+def change_events_flattened_to_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Capture ``shop.user_log``, flatten each event and publish it."""
     base = base or work_dir(spark, "flattened-topic")
     sink = sink or TopicSink(topic="user_log_flat", path=f"{base}/topic")
-    _capture_stream(spark, tables_dir, _topic_writer(sink, C.flatten), base, CAPTURED)
+    _capture_stream(spark, tables_dir, _topic_writer(sink, C.flatten), base, CAPTURED, max_files_per_trigger)
     return published_values(spark, sink)
 
 
 def change_events_print_and_publish(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None,
-                                    echo: bool = True, base: str | None = None) -> DataFrame:
+                                    echo: bool = True, base: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Capture ``shop.user_log``; send each event's JSON to stdout and to a topic.
 
     The console copy is also kept as text files so both deliveries can be checked.
@@ -186,13 +189,14 @@ def change_events_print_and_publish(spark: SparkSession, tables_dir: str, sink:
         finally:
             lines.unpersist()
 
-    _capture_stream(spark, tables_dir, write, base, CAPTURED)
+    _capture_stream(spark, tables_dir, write, base, CAPTURED, max_files_per_trigger)
     console = spark.read.text(console_dir).select(F.lit("console").alias("sink"), "value")
     topic = published_values(spark, sink).select(F.lit("topic").alias("sink"), "value")
     return console.unionByName(topic)
 
 
-def table_changelog_to_canal_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None) -> DataFrame:
+def table_changelog_to_canal_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Capture ``shop.user_log`` and publish its changelog as Canal JSON in per-key order."""
     base = base or work_dir(spark, "canal-topic")
     sink = sink or TopicSink(topic="user_log_canal", path=f"{base}/topic")
@@ -200,18 +204,19 @@ def table_changelog_to_canal_topic(spark: SparkSession, tables_dir: str, sink: T
     def encode(events: DataFrame) -> DataFrame:
         return C.in_key_order(C.canal_messages(C.changelog(events))).select("key", "value")
 
-    _capture_stream(spark, tables_dir, _topic_writer(sink, encode), base, CAPTURED)
+    _capture_stream(spark, tables_dir, _topic_writer(sink, encode), base, CAPTURED, max_files_per_trigger)
     return read_published(spark, sink).select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
 
 
-def cdc_upsert_into_table(spark: SparkSession, tables_dir: str, table: str | None = None, base: str | None = None) -> DataFrame:
+def cdc_upsert_into_table(spark: SparkSession, tables_dir: str, table: str | None = None, base: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the change stream into an analytical copy that starts as the early snapshot."""
     base = base or work_dir(spark, "upsert")
     table = table or f"{base}/table"
     snaps = tables.table_snapshots(spark, tables_dir)
-    feed = read_feed_stream(spark, tables.change_feed_path(tables_dir))
+    feed = read_feed_stream(spark, tables.change_feed_path(tables_dir), max_files_per_trigger)
     CAP.upsert_stream(spark, snaps, feed, table, f"{base}/checkpoint")
     return CAP.current(spark, table)
 
@@ -230,13 +235,14 @@ def cdc_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.row_history(C.snapshot_rows(snaps, early), early, feed)
 
 
-def canal_topic_to_table(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def canal_topic_to_table(spark: SparkSession, tables_dir: str, source: TopicSource | None = None, base: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a table current from a topic of Canal change messages."""
     base = base or work_dir(spark, "canal-table")
-    messages = read_topic_stream(spark, tables.canal_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    messages = read_topic_stream(spark, source or tables.canal_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
     empty = spark.createDataFrame([], T.StructType([T.StructField(C.TABLE, T.StringType()), *ROW_IMAGE.fields]))
     CAP.init_table(spark, f"{base}/table", empty, C.BEFORE_FEED)
-    CAP.effects_stream(spark, C.canal_effects(messages), f"{base}/table", f"{base}/checkpoint")
+    CAP.effects_stream(C.canal_effects(messages), f"{base}/table", f"{base}/checkpoint")
     return CAP.current(spark, f"{base}/table")
 
 

@@ -14,8 +14,9 @@ from driftwood.session import work_dir
 from driftwood.sinks import warehouse
 from driftwood.sources import topic as topics
 from driftwood.sources.views import declare_view, fit_to_sink
-from driftwood.streaming import ingest
+from driftwood.streaming import ingest, repeats
 from driftwood.streaming import words as SW
+from driftwood.streaming.history import History
 from driftwood.streaming.runner import exists, run_batches
 
 USER_LOG_VIEW = "user_log"
@@ -26,6 +27,11 @@ def _events(spark, tables_dir):
     return E.parse_lenient(tables.behavior_messages(spark, tables_dir))
 
 
+def _stream(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None, max_files_per_trigger: int | None) -> DataFrame:
+    """The given topic, or the event topic of the tables folder, from its start."""
+    return topics.read_topic_stream(spark, source or tables.behavior_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
+
+
 def events_json_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed messages parsed into the five fields; the rest skipped."""
     return _events(spark, tables_dir)
@@ -106,18 +112,20 @@ def batched_load_to_warehouse(spark: SparkSession, tables_dir: str, target: ware
     return warehouse.read_back(spark, target, EVENT_FIELDS)
 
 
-def stream_resume_after_stop(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_resume_after_stop(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                             base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Checkpointed, exactly-once stream of parsed events into a Parquet table."""
     base = base or work_dir(spark, "resume")
-    stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
+    stream = E.parse_lenient(_stream(spark, tables_dir, source, max_files_per_trigger))
     ingest.load_exactly_once(stream, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 
-def stream_fan_out_two_sinks(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def stream_fan_out_two_sinks(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                             base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """One read per micro-batch feeding two sinks, ``a`` and ``b``."""
     base = base or work_dir(spark, "fan-out")
-    stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
+    stream = E.parse_lenient(_stream(spark, tables_dir, source, max_files_per_trigger))
     sinks = {name: ingest.folder_sink(f"{base}/{name}") for name in ("a", "b")}
     ingest.fan_out(stream, sinks, f"{base}/checkpoint")
     out = None
@@ -127,30 +135,32 @@ def stream_fan_out_two_sinks(spark: SparkSession, tables_dir: str, base: str | N
     return out
 
 
-def events_topic_archive_files(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def events_topic_archive_files(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                               base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Every raw message archived exactly once into Parquet partitioned by UTC date."""
     base = base or work_dir(spark, "archive")
-    stream = ingest.archive(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
+    stream = ingest.archive(_stream(spark, tables_dir, source, max_files_per_trigger))
     ingest.load_exactly_once(stream, f"{base}/archive", f"{base}/checkpoint", partition_by=["dt"])
     return spark.read.parquet(f"{base}/archive").select(
         "key", "value", "topic", "partition", "offset", "timestamp", F.col("dt").cast("string")
     )
 
 
-def events_stream_counts_per_behavior(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def events_stream_counts_per_behavior(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                                      base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts per behaviour over the event stream, last update per value."""
     base = base or work_dir(spark, "behavior-counts")
-    source = tables.behavior_topic(tables_dir)
-    events = E.parse_lenient(topics.read_topic_stream(spark, source))
+    events = E.parse_lenient(_stream(spark, tables_dir, source, max_files_per_trigger))
     SW.write_updates(E.counts_by(events, "behavior"), f"{base}/updates", f"{base}/checkpoint")
     return SW.latest_totals(spark, f"{base}/updates", key="behavior", value="events")
 
 
-def events_topic_to_warehouse(spark: SparkSession, tables_dir: str, target: warehouse.WarehouseTable | None = None, base: str | None = None) -> DataFrame:
+def events_topic_to_warehouse(spark: SparkSession, tables_dir: str, target: warehouse.WarehouseTable | None = None,
+                              source: topics.TopicSource | None = None, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Strictly parsed events streamed into a warehouse table; fails on a malformed body."""
     base = base or work_dir(spark, "topic-warehouse")
     target = target or warehouse.WarehouseTable(location=f"{base}/table", batch_size=1000)
-    stream = topics.read_topic_stream(spark, tables.behavior_topic(tables_dir))
+    stream = _stream(spark, tables_dir, source, max_files_per_trigger)
     ingest.to_warehouse_strict(stream, target, f"{base}/checkpoint")
     return warehouse.read_back(spark, target, EVENT_FIELDS)
 
@@ -174,10 +184,11 @@ SINK_COLUMNS = ["uid", "item", "category", "action", "event_time"]
 SINK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SINK_COLUMNS])
 
 
-def insert_select_into_sink(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def insert_select_into_sink(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                            base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """``select *`` from a streaming ``user_log`` view, inserted by position into a sink."""
     base = base or work_dir(spark, "insert-select")
-    stream = E.parse_lenient(topics.read_topic_stream(spark, tables.behavior_topic(tables_dir)))
+    stream = E.parse_lenient(_stream(spark, tables_dir, source, max_files_per_trigger))
     declare_view(spark, USER_LOG_VIEW, stream, EVENT_SCHEMA)
     result = fit_to_sink(spark.sql(SELECT_ALL), SINK_SCHEMA)
     ingest.load_exactly_once(result, f"{base}/sink", f"{base}/checkpoint")
@@ -194,16 +205,26 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.sessions(tables.behavior_messages(spark, tables_dir))
 
 
-def hot_items_per_hour(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def hot_items_per_hour(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                       base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The three most viewed items of every hour over the event stream, late events included.
 
     Each batch adds partial counts, so a late view corrects its hour and no state expires.
     """
     base = base or work_dir(spark, "hot-items")
-    write = ingest.folder_sink(f"{base}/views")
-    stream = topics.read_topic_stream(spark, tables.behavior_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
-    run_batches(stream, lambda batch, batch_id: write(E.hourly_views(batch), batch_id), f"{base}/checkpoint")
-    return E.top_items(ingest.read_batches(spark, f"{base}/views", "hour_start timestamp, item_id string, views long"))
+    views = History(spark, f"{base}/views", E.total_views)
+    stream = _stream(spark, tables_dir, source, max_files_per_trigger)
+    run_batches(stream, lambda batch, batch_id: views.add(batch_id, E.hourly_views(batch)), f"{base}/checkpoint")
+    return E.top_items(views.total())
+
+
+def events_dedupe_within_window(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                                base: str | None = None, max_files_per_trigger: int | None = None, seconds: int = 60) -> DataFrame:
+    """The event stream without producer retries that come within ``seconds`` of the message they repeat."""
+    base = base or work_dir(spark, "quick-repeats")
+    stream = _stream(spark, tables_dir, source, max_files_per_trigger)
+    repeats.drop_quick_repeats(stream, ingest.folder_sink(f"{base}/messages"), f"{base}/checkpoint", seconds)
+    return spark.read.parquet(f"{base}/messages").drop("batch_id")
 
 
 def event_topics_share_table(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,10 +9,14 @@ from driftwood.operators import words as W
 from driftwood.plans import tables
 from driftwood.session import work_dir
 from driftwood.sinks.topic import TopicSink, publish, published_values, read_published
-from driftwood.sources.topic import read_topic_stream, values_as_strings
+from driftwood.sources.topic import TopicSource, read_topic_stream, values_as_strings
 from driftwood.streaming import words as SW
-from driftwood.streaming.ingest import load_exactly_once
-from driftwood.streaming.runner import run_batches
+from driftwood.streaming.ingest import folder_sink, load_exactly_once
+
+
+def _stream(spark: SparkSession, tables_dir: str, source: TopicSource | None, max_files_per_trigger: int | None) -> DataFrame:
+    """The given topic, or the text topic of the tables folder, from its start."""
+    return read_topic_stream(spark, source or tables.text_topic(tables_dir), max_files_per_trigger=max_files_per_trigger)
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,43 +49,42 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.approx_frequent_words(word_tokens(spark, tables_dir).select("word"))
 
 
-def topic_values_as_strings(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def topic_values_as_strings(spark: SparkSession, tables_dir: str, source: TopicSource | None = None, base: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the text topic from its start and keep each value decoded as text."""
     base = base or work_dir(spark, "topic-values")
-    stream = values_as_strings(read_topic_stream(spark, tables.text_topic(tables_dir)))
+    stream = values_as_strings(_stream(spark, tables_dir, source, max_files_per_trigger))
     load_exactly_once(stream, f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 
-def word_totals_stream_update(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def word_totals_stream_update(spark: SparkSession, tables_dir: str, source: TopicSource | None = None, base: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-word totals kept in streaming state, emitted in update mode; the last total wins."""
     base = base or work_dir(spark, "word-updates")
-    source = tables.text_topic(tables_dir)
-    updates = SW.total_updates(read_topic_stream(spark, source))
+    updates = SW.total_updates(_stream(spark, tables_dir, source, max_files_per_trigger))
     SW.write_updates(updates, f"{base}/updates", f"{base}/checkpoint")
     return SW.latest_totals(spark, f"{base}/updates")
 
 
-def running_word_totals_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+def running_word_totals_stream(spark: SparkSession, tables_dir: str, source: TopicSource | None = None, base: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals per occurrence from a checkpointed stream."""
     base = base or work_dir(spark, "running-words")
-    source = tables.text_topic(tables_dir)
-    running = SW.running_totals(read_topic_stream(spark, source))
-    load_exactly_once(running, f"{base}/out", f"{base}/checkpoint")
+    SW.running_totals(_stream(spark, tables_dir, source, max_files_per_trigger), folder_sink(f"{base}/out"), f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select("word", "running_count")
 
 
-def running_word_count_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, base: str | None = None) -> DataFrame:
+def running_word_count_topic(spark: SparkSession, tables_dir: str, sink: TopicSink | None = None, source: TopicSource | None = None,
+                             base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the text topic, count words running, publish one ``word k`` per occurrence."""
     base = base or work_dir(spark, "running-word-topic")
     sink = sink or TopicSink(topic="word_counts", path=f"{base}/topic")
-    messages = read_topic_stream(spark, tables.text_topic(tables_dir))
-    counts = W.running_count_messages(SW.running_totals(messages))
 
-    def each(batch: DataFrame, batch_id: str) -> None:
-        publish(batch, sink, batch_id=batch_id)
+    def each(running: DataFrame, batch_id: str) -> None:
+        publish(W.running_count_messages(running), sink, batch_id=batch_id)
 
-    run_batches(counts, each, f"{base}/checkpoint")
+    SW.running_totals(_stream(spark, tables_dir, source, max_files_per_trigger), each, f"{base}/checkpoint")
     return published_values(spark, sink)
 
 

@@ -3,15 +3,13 @@
 Spark cannot union a batch snapshot with a streaming feed, so capture runs in two
 steps: the snapshot is published once (a marker beside the checkpoint records it, so a
 restart never publishes it again), then a checkpointed stream follows the feed after the
-snapshot's position, which is fixed at the first start. Redeliveries are found in a log of the
-positions already passed on, however late they or new events arrive; a batch reads only the
-log's ranges that its own positions fall into.
-
-The upsert table is merge-on-read: the snapshot is its base, each micro-batch adds a
-log folder of per-key effects (upserts and tombstones carrying their feed position),
-and the current table is, per key, the effect with the greatest position. A replayed
-batch rewrites only its own log folder, redeliveries and late events cannot undo newer
-changes, and :func:`compact` folds the log into a new base.
+snapshot's position, which is fixed at the first start. Redeliveries are found in the set of
+positions already passed on, however late they or new events arrive. The set is a bitmap for
+each range of positions, merged over batches by :mod:`driftwood.streaming.history`, so a batch
+costs the same after weeks.
+
+The analytical copy is the snapshot and, per key, the last effect of the feed on it: an upsert or
+a tombstone with its feed position. Redeliveries and late events cannot undo newer changes.
 """
 
 from __future__ import annotations
@@ -19,13 +17,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import changes as C
-from driftwood.streaming.runner import complete_subfolders, exists, run_batches, touch
-
-POSITIONS_PER_RANGE = 1_000_000
+from driftwood.streaming.history import History
+from driftwood.streaming.runner import exists, run_batches, touch
 
 
 def _earliest(snapshots: DataFrame) -> int:
@@ -45,30 +42,47 @@ def publish_snapshot_once(spark: SparkSession, snapshot_events: DataFrame,
     return True
 
 
-def new_positions(batch: DataFrame, batch_id: str, log: str) -> DataFrame:
-    """The batch's events at positions that no earlier batch had, each once.
+def merge_positions(rows: DataFrame) -> DataFrame:
+    """One bitmap for each range of positions."""
+    return rows.groupBy("range").agg(F.bitmap_or_agg("seen").alias("seen"))
 
-    Their positions are added to ``log``. A replayed batch ignores its own entry.
-    """
-    spark = batch.sparkSession
-    within = F.floor(F.col("pos") / POSITIONS_PER_RANGE).alias("range")
+
+def position_bitmaps(events: DataFrame) -> DataFrame:
+    """The positions of events as a set: ``range`` and the bitmap ``seen``."""
+    by_range = events.groupBy(F.bitmap_bucket_number("pos").alias("range"))
+    return by_range.agg(F.bitmap_construct_agg(F.bitmap_bit_position("pos")).alias("seen"))
+
+
+def is_in(bitmap: Column, bit: Column) -> Column:
+    """Whether a bit of a bitmap is set; false for a NULL bitmap."""
+    byte = F.conv(F.hex(F.substring(bitmap, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8).cast("int") + 1)) > 0, F.lit(False))
+
+
+def new_events(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The batch's events at positions that are not in the ``earlier`` bitmaps, each once."""
     events = C.distinct_events(batch).select(*C.EVENT_COLUMNS)
-    ranges = [row[0] for row in batch.select(within).distinct().collect()]
-    if complete_subfolders(spark, log):
-        known = spark.read.parquet(log).where(F.col("range").isin(ranges) & (F.col("batch") != batch_id))
-        events = events.join(known.select("pos"), "pos", "left_anti").select(*C.EVENT_COLUMNS)
-    events.select("pos", within).write.mode("overwrite").partitionBy("range").parquet(f"{log}/batch={batch_id}")
-    return events
+    if earlier is None:
+        return events
+    low, high = batch.agg(F.min(F.bitmap_bucket_number("pos")), F.max(F.bitmap_bucket_number("pos"))).first()
+    known = merge_positions(earlier.where(F.col("range").between(low, high)))
+    joined = events.join(known, F.bitmap_bucket_number("pos") == F.col("range"), "left")
+    return joined.where(~is_in(F.col("seen"), F.bitmap_bit_position("pos"))).select(*C.EVENT_COLUMNS)
 
 
 def follow(feed_stream: DataFrame, start: int, write_batch: Callable[[DataFrame, str], None], checkpoint: str,
            until_caught_up: bool = True):
     """Pass on every event after ``start`` once, whenever it arrives."""
-    log = f"{checkpoint.rstrip('/')}_positions"
+    seen = History(feed_stream.sparkSession, f"{checkpoint.rstrip('/')}_positions", merge_positions)
 
     def each(batch: DataFrame, batch_id: str) -> None:
-        if not batch.isEmpty():
-            write_batch(new_positions(batch, batch_id, log), batch_id)
+        events = new_events(batch, seen.before(batch_id)).persist()
+        try:
+            if not events.isEmpty():
+                write_batch(events, batch_id)
+            seen.add(batch_id, position_bitmaps(events))
+        finally:
+            events.unpersist()
 
     return run_batches(feed_stream.where(F.col("pos") > start), each, checkpoint, until_caught_up)
 
@@ -115,15 +129,11 @@ def changes_only(spark: SparkSession, feed: DataFrame, feed_stream: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# Merge-on-read upsert table
+# A table kept current
 
 _BOOKKEEPING = ["_pos", "_seq", "_live"]
 
 
-def _value_columns(rows: DataFrame, key: str) -> list[str]:
-    return [c for c in rows.columns if c not in (C.TABLE, key, *_BOOKKEEPING)]
-
-
 def _state_rows(effects: DataFrame, key: str) -> DataFrame:
     values = [f for f in effects.schema["row"].dataType.fieldNames() if f != key]
     return effects.select(
@@ -134,92 +144,48 @@ def _state_rows(effects: DataFrame, key: str) -> DataFrame:
 
 
 def _latest(rows: DataFrame, key: str) -> DataFrame:
-    values = _value_columns(rows, key)
+    values = [c for c in rows.columns if c not in (C.TABLE, key, *_BOOKKEEPING)]
     last = F.max_by(F.struct(*values, *_BOOKKEEPING), F.struct("_pos", "_seq"))
     return rows.groupBy(C.TABLE, key).agg(last.alias("s")).select(C.TABLE, key, "s.*")
 
 
+def _changes(spark: SparkSession, table: str, key: str) -> History:
+    return History(spark, f"{table}/changes", lambda rows: _latest(rows, key))
+
+
 def init_table(spark: SparkSession, table: str, start_rows: DataFrame, start_pos: int) -> None:
-    """Write the base from a snapshot, once."""
-    if exists(spark, f"{table}/base/version=-1/_SUCCESS"):
+    """Write the rows that the table starts with, once."""
+    if exists(spark, f"{table}/start/_SUCCESS"):
         return
-    base = start_rows.select(
+    start = start_rows.select(
         "*",
         F.lit(start_pos).cast("long").alias("_pos"), F.lit(-1).alias("_seq"), F.lit(True).alias("_live"),
     )
-    base.write.mode("overwrite").parquet(f"{table}/base/version=-1")
-
-
-def merge_batch(events: DataFrame, batch_id: str, table: str, key: str = C.ID) -> None:
-    """Record one micro-batch's net effect per key (last by feed position wins)."""
-    merge_effects(C.effects(events, key), batch_id, table, key)
+    start.write.mode("overwrite").parquet(f"{table}/start")
 
 
 def merge_effects(effects: DataFrame, batch_id: str, table: str, key: str = C.ID) -> None:
-    """As :func:`merge_batch`, from keyed effects."""
-    latest = _latest(_state_rows(effects, key), key)
-    latest.write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
-
-
-def _base(spark: SparkSession, table: str) -> tuple[int, set[str]]:
-    """The newest complete base's version, and the logged batches it holds."""
-    folded = [int(name.split("=", 1)[1]) for name in complete_subfolders(spark, f"{table}/folded")]
-    if not folded:
-        return -1, set()
-    names = spark.read.text(f"{table}/folded/version={max(folded)}").select("value").toLocalIterator()
-    return max(folded), {row.value for row in names}
-
-
-def _state(spark: SparkSession, table: str, key: str) -> tuple[DataFrame, int, set[str]]:
-    version, folded = _base(spark, table)
-    rows = spark.read.parquet(f"{table}/base/version={version}")
-    logged = set(complete_subfolders(spark, f"{table}/log"))
-    later = [f"{table}/log/{name}" for name in sorted(logged - folded)]
-    if later:
-        rows = rows.unionByName(spark.read.parquet(*later).select(*rows.columns))
-    return _latest(rows, key), version, logged | folded
-
-
-def state(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
-    """Per key, the newest effect (tombstones included) from the base and later logs."""
-    return _state(spark, table, key)[0]
+    """Add one micro-batch's keyed effects to a table."""
+    _changes(effects.sparkSession, table, key).add(batch_id, _state_rows(effects, key))
 
 
 def current(spark: SparkSession, table: str, key: str = C.ID) -> DataFrame:
     """The table as of the last merged batch: one row per live key."""
-    return state(spark, table, key).where("_live").drop(*_BOOKKEEPING)
-
-
-def compact(spark: SparkSession, table: str, key: str = C.ID) -> None:
-    """Fold every batch whose log is complete into a new base version (tombstones kept)."""
-    rows, version, logged = _state(spark, table, key)
-    if logged:
-        rows.write.mode("overwrite").parquet(f"{table}/base/version={version + 1}")
-        names = spark.createDataFrame([(name,) for name in sorted(logged)], "value string")
-        # The version counts once this list is complete.
-        names.coalesce(1).write.mode("overwrite").text(f"{table}/folded/version={version + 1}")
+    rows, changed = spark.read.parquet(f"{table}/start"), _changes(spark, table, key).total()
+    if changed is not None:
+        rows = _latest(rows.unionByName(changed), key)
+    return rows.where("_live").drop(*_BOOKKEEPING)
 
 
 def upsert_stream(spark: SparkSession, snapshots: DataFrame, feed_stream: DataFrame,
-                  table: str, checkpoint: str, until_caught_up: bool = True, key: str = C.ID,
-                  compact_every: int = 100):
-    """Keep ``table`` current: base from the earliest snapshot, then merge each batch.
-
-    Every ``compact_every`` batches the log is folded into the base.
-    """
+                  table: str, checkpoint: str, until_caught_up: bool = True, key: str = C.ID):
+    """Keep ``table`` current: the earliest snapshot's rows, then every batch's changes."""
     early = fixed_start(spark, lambda: _earliest(snapshots), checkpoint)
     init_table(spark, table, C.snapshot_rows(snapshots, F.lit(early)), early)
     events = feed_stream.where(F.col("pos") > early).select(*C.EVENT_COLUMNS)
-    return effects_stream(spark, C.effects(events, key), table, checkpoint, until_caught_up, key, compact_every)
+    return effects_stream(C.effects(events, key), table, checkpoint, until_caught_up, key)
 
 
-def effects_stream(spark: SparkSession, effects: DataFrame, table: str, checkpoint: str,
-                   until_caught_up: bool = True, key: str = C.ID, compact_every: int = 100):
+def effects_stream(effects: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True, key: str = C.ID):
     """Merge a stream of keyed effects into a table that :func:`init_table` made."""
-
-    def each(batch: DataFrame, batch_id: str) -> None:
-        merge_effects(batch, batch_id, table, key)
-        if int(batch_id.rpartition("-")[2]) % compact_every == compact_every - 1:
-            compact(spark, table, key)
-
-    return run_batches(effects, each, checkpoint, until_caught_up)
+    return run_batches(effects, lambda batch, batch_id: merge_effects(batch, batch_id, table, key), checkpoint, until_caught_up)

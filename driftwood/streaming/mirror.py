@@ -1,9 +1,9 @@
 """A current copy of every table of a change feed, each with its own columns.
 
-Every micro-batch adds the newest state of each row it touched to a log of its own, so a
-replayed batch replaces its log and only feed positions decide which state counts. ``publish``
-turns the log into one Parquet table per captured table. Columns and tables that first appear
-later are simply part of the next publication.
+The newest state of every row is merged over micro-batches by :mod:`driftwood.streaming.history`;
+only feed positions decide which state counts. ``publish`` turns the states into one Parquet
+table per captured table. Columns and tables that first appear later are simply part of the
+next publication.
 """
 
 from __future__ import annotations
@@ -16,48 +16,61 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import mixed
 from driftwood.operators.changes import TABLE
-from driftwood.streaming.ingest import folder_sink, read_batches
+from driftwood.streaming.history import History
 from driftwood.streaming.runner import run_batches
 
-LOG_SCHEMA = (
-    "source_table string, row_id long, pos long, live boolean, "
-    "after array<struct<name: string, number: bigint, text: string>>"
-)
+ROW_ID = "_row_id"
 
 
-def follow(feed_stream: DataFrame, log: str, checkpoint: str, until_caught_up: bool = True):
-    """Log the newest row states of every micro-batch."""
-    write = folder_sink(log)
+def _states(spark: SparkSession, log: str) -> History:
+    return History(spark, log, mixed.newest_rows)
 
-    def each(batch: DataFrame, batch_id: str) -> None:
-        write(mixed.newest_rows(mixed.row_states(batch)), batch_id)
 
-    return run_batches(feed_stream, each, checkpoint, until_caught_up)
+def follow(feed_stream: DataFrame, log: str, checkpoint: str, until_caught_up: bool = True):
+    """Merge the row states of every micro-batch into ``log``."""
+    states = _states(feed_stream.sparkSession, log)
+    return run_batches(feed_stream, lambda batch, batch_id: states.add(batch_id, mixed.row_states(batch)), checkpoint, until_caught_up)
 
 
-def live_rows(spark: SparkSession, log: str) -> DataFrame:
-    """All live rows: ``source_table``, ``row_id``, ``pos`` and the row image ``after``."""
-    return mixed.newest_rows(read_batches(spark, log, LOG_SCHEMA)).where("live").drop("live")
+def stored_names(names: list[str]) -> dict[str, str]:
+    """A column name for every field; fields that differ in case only get numbers, as Parquet tables need."""
+    taken, found = {ROW_ID}, {}
+    for name in names:
+        stored, number = name, 2
+        while stored.lower() in taken:
+            stored, number = f"{name}_{number}", number + 1
+        taken.add(stored.lower())
+        found[name] = stored
+    return found
 
 
 def publish(spark: SparkSession, log: str, folder: str) -> dict[str, str]:
     """Write every captured table below ``folder`` and return where each now lies.
 
-    A column that only ever holds numbers is a ``long``, any other a ``string``. Earlier
-    publications stay readable.
+    A column that only ever holds numbers is a ``long``, any other a ``string``. Its name is the
+    field's, which its metadata also holds as ``field``. Earlier publications stay readable.
     """
-    rows = live_rows(spark, log)
-    fields = rows.select(TABLE, F.explode("after").alias("f")).groupBy(TABLE, "f.name").agg(
+    states = _states(spark, log).total()
+    if states is None:
+        return {}
+    version, written = uuid.uuid4().hex[:12], {}
+    # Merged once; each table is then built from its own part.
+    states.where("live").drop("live").write.partitionBy(TABLE).parquet(f"{folder}/rows-{version}")
+    rows = spark.read.option("recursiveFileLookup", "false").parquet(f"{folder}/rows-{version}").withColumn(TABLE, F.col(TABLE).cast("string"))
+    fields = rows.select(TABLE, F.explode_outer("after").alias("f")).groupBy(TABLE, "f.name").agg(
         F.max(F.col("f.text").isNotNull()).alias("is_text")
     )
     columns: dict[str, list] = {}
     for row in fields.orderBy(TABLE, "name").collect():  # one row per column of the database
-        columns.setdefault(row[TABLE], []).append(row)
-    version, written = uuid.uuid4().hex[:12], {}
+        columns.setdefault(row[TABLE], []).extend([row] if row["name"] is not None else [])
     for table, own in columns.items():
-        values = [mixed.field(F.col("after"), c["name"]).cast("string" if c["is_text"] else "long").alias(c["name"]) for c in own]
+        names = stored_names([c["name"] for c in own])
+        values = [
+            mixed.field(F.col("after"), c["name"]).cast("string" if c["is_text"] else "long").alias(names[c["name"]], metadata={"field": c["name"]})
+            for c in own
+        ]
         written[table] = f"{folder}/{quote(table, safe='.')}/version={version}"
-        rows.where(F.col(TABLE) == table).select(F.col("row_id").alias("_row_id"), *values).write.parquet(written[table])
+        rows.where(F.col(TABLE) == table).select(F.col("row_id").alias(ROW_ID), *values).write.parquet(written[table])
     return written
 
 
@@ -66,8 +79,13 @@ def as_fields(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     result = spark.createDataFrame([], f"{TABLE} string, row_id long, field string, value string")
     for table, path in tables.items():
         rows = spark.read.parquet(path)
-        names = [name for name in rows.columns if name != "_row_id"]
-        pairs = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"`{n}`").cast("string").alias("value")) for n in names])
-        rows = rows.select(F.lit(table).alias(TABLE), F.col("_row_id").alias("row_id"), F.inline(pairs))
+        columns = [column for column in rows.schema if column.name != ROW_ID]
+        if not columns:
+            continue
+        pairs = F.array(*[
+            F.struct(F.lit(c.metadata["field"]).alias("field"), rows[f"`{c.name.replace('`', '``')}`"].cast("string").alias("value"))
+            for c in columns
+        ])
+        rows = rows.select(F.lit(table).alias(TABLE), F.col(ROW_ID).alias("row_id"), F.inline(pairs))
         result = result.unionByName(rows.where(F.col("value").isNotNull()))
     return result

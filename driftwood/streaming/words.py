@@ -4,31 +4,21 @@
   state store keeps one row per word forever (use the RocksDB provider when the
   vocabulary is large).
 * Running totals: one row per token occurrence carrying how often its word has been
-  seen so far. Spark's aggregation cannot emit per-record totals, so a stateful
-  ``applyInPandasWithState`` keeps the totals. Its state is keyed by a hash bucket of
-  the word, each bucket holding a word -> total dictionary, so a micro-batch costs one
-  vectorised pandas call per bucket instead of one per word. Within a batch a word's
-  occurrences are numbered in (topic, partition, offset, position) order. The state
-  and the exactly-once file sink share the checkpoint, so a restart neither loses nor
-  repeats a row. The bucket count is fixed by the first run of a checkpoint.
+  seen so far. A batch's occurrences are numbered in chunks, as in a batch job, and go on
+  from the totals of all earlier batches, which :mod:`driftwood.streaming.history` keeps.
+  So no task ever holds all of a frequent word, and no Python runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from driftwood.operators import words as W
-from driftwood.session import ship_package
-from driftwood.streaming.runner import run_to_end
-
-RUNNING_SCHEMA = (
-    "word string, running_count long, topic string, partition int, offset long, position int"
-)
+from driftwood.streaming.history import History
+from driftwood.streaming.runner import run_batches, run_to_end
 
 
 def total_updates(messages: DataFrame) -> DataFrame:
@@ -51,35 +41,24 @@ def latest_totals(spark: SparkSession, out_dir: str, key: str = "word", value: s
     return updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
-DEFAULT_BUCKETS = 1024
-
-
-def _number_occurrences(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    if state.exists:
-        words, totals = state.get
-        seen = pd.Series(list(totals), index=list(words), dtype="int64")
-    else:
-        seen = pd.Series(dtype="int64")
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["topic", "partition", "offset", "position"], kind="stable")
-    prior = pdf["word"].map(seen).fillna(0).astype("int64")
-    pdf["running_count"] = prior + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
-    latest = pdf.groupby("word", sort=False)["running_count"].max()
-    seen = latest.combine_first(seen).astype("int64")
-    state.update((seen.index.tolist(), seen.tolist()))
-    yield pdf[["word", "running_count", "topic", "partition", "offset", "position"]]
-
-
-def running_totals(messages: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming running total per token occurrence (append mode)."""
-    ship_package(messages.sparkSession)
-    toks = W.word_tokens(messages).withColumn(
-        "_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))
-    )
-    return toks.groupBy("_bucket").applyInPandasWithState(
-        _number_occurrences,
-        outputStructType=RUNNING_SCHEMA,
-        stateStructType="words array<string>, totals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def _sum_counts(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def running_totals(messages: DataFrame, write_batch: Callable[[DataFrame, str], None], checkpoint: str,
+                   until_caught_up: bool = True):
+    """Hand every batch's token occurrences with their running totals to ``write_batch``.
+
+    A replayed batch gives the same rows under the same name.
+    """
+    history = History(messages.sparkSession, f"{checkpoint.rstrip('/')}_totals", _sum_counts)
+
+    def each(batch: DataFrame, batch_id: str) -> None:
+        tokens, before = W.word_tokens(batch).persist(), history.before(batch_id)
+        try:
+            write_batch(W.running_word_totals(tokens, before=None if before is None else _sum_counts(before)), batch_id)
+            history.add(batch_id, W.word_totals(tokens))
+        finally:
+            tokens.unpersist()
+
+    return run_batches(messages, each, checkpoint, until_caught_up)

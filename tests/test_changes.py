@@ -251,6 +251,6 @@ def test_other_row_shape_and_key(spark, scratch):
     assert [tuple(r)[2:] for r in C.key_lineage(feed, key="sku").collect()] == [(3, 4, 1)]
     table = f"{scratch}/inventory"
     CAP.init_table(spark, table, start, 1)
-    CAP.merge_batch(feed.select(*C.EVENT_COLUMNS), 0, table, key="sku")
+    CAP.merge_effects(C.effects(feed.select(*C.EVENT_COLUMNS), "sku"), "query-0", table, key="sku")
     got = CAP.current(spark, table, key="sku")
     assert sorted(tuple(r) for r in got.collect()) == [("inv.stock", 1, "bolt", 7), ("inv.stock", 4, "gear", 1)]

@@ -136,8 +136,8 @@ def test_body_verdicts_match_python(spark, items):
 
 @SLOW
 @given(st.lists(EVENT, min_size=1, max_size=20), st.lists(st.integers(0, 4), unique=True, max_size=4),
-       st.integers(1, 4), st.integers(0, 3), st.booleans())
-def test_upsert_table_equals_sequential_application(spark, events, start_keys, batches, replay, compact):
+       st.integers(1, 4), st.integers(0, 3))
+def test_upsert_table_equals_sequential_application(spark, events, start_keys, batches, replay):
     from driftwood.session import work_dir
     from driftwood.streaming import capture as CAP
 
@@ -161,11 +161,8 @@ def test_upsert_table_equals_sequential_application(spark, events, start_keys, b
     chunks = [feed[i:i + size] for i in range(0, len(feed), size)]
     for batch_id, chunk in enumerate(chunks):
         frame = spark.createDataFrame(chunk + chunk[:1], CHANGE_SCHEMA).select(*C.EVENT_COLUMNS)
-        CAP.merge_batch(frame, batch_id, table)
-        if batch_id == replay % len(chunks):
-            CAP.merge_batch(frame, batch_id, table)
-        if compact and batch_id == len(chunks) // 2:
-            CAP.compact(spark, table)
+        for _ in range(1 + (batch_id == replay % len(chunks))):
+            CAP.merge_effects(C.effects(frame), f"query-{batch_id}", table)
     got = sorted((r["id"], r["item_id"]) for r in CAP.current(spark, table).collect())
     assert got == sorted((k, row[2]) for k, row in state.items())
 

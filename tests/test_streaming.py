@@ -64,7 +64,7 @@ def test_running_totals_stream_survive_restarts(spark, scratch):
     src = TopicSource(path=f"{scratch}/in")
     for _ in stage(messages, src.path, "offset"):
         stream = read_topic_stream(spark, src, max_files_per_trigger=1)
-        ingest.load_exactly_once(SW.running_totals(stream), f"{scratch}/out", f"{scratch}/cp")
+        SW.running_totals(stream, ingest.folder_sink(f"{scratch}/out"), f"{scratch}/cp")
     got = spark.read.parquet(f"{scratch}/out")
     toks = W.word_tokens(messages)
     want = toks.select("word", F.row_number().over(Window.partitionBy("word").orderBy("offset")).alias("running_count"))
@@ -150,25 +150,21 @@ def test_capture_publishes_the_snapshot_once(spark, scratch):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
-def test_upsert_table_with_restarts_replays_and_compaction(spark, scratch):
+def test_upsert_table_with_restarts_and_a_replayed_batch(spark, scratch):
     d = data_dir("sf0.01")
     snaps = tables.table_snapshots(spark, d)
     feed = tables.change_events(spark, d)
     table = f"{scratch}/table"
     for i in stage(feed, f"{scratch}/feed", "pos"):
-        CAP.upsert_stream(spark, snaps, feeds.read_feed_stream(spark, f"{scratch}/feed"), table, f"{scratch}/cp")
-        if i == 1:
-            CAP.compact(spark, table)
-    # Replaying an already merged batch leaves the same state.
-    before = CAP.current(spark, table)
-    first = spark.read.parquet(f"{scratch}/feed").orderBy("pos").limit(50)
-    CAP.merge_batch(first.select(*C.EVENT_COLUMNS), "replay-0", table)
+        CAP.upsert_stream(spark, snaps, feeds.read_feed_stream(spark, f"{scratch}/feed", 1), table, f"{scratch}/cp")
+        if i == 0:
+            # A stop between write and commit: the next run merges this batch again.
+            lose_commit(f"{scratch}/cp", max(int(name) for name in os.listdir(f"{local(scratch)}/cp/commits") if name.isdigit()))
     early = snaps.agg(F.min("snapshot_pos")).first()[0]
     end = feed.agg(F.max("pos")).first()[0]
     want = C.replay(C.snapshot_rows(snaps, F.lit(early)), early, feed, end)
     got = CAP.current(spark, table)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    assert before.exceptAll(want).isEmpty()
 
 
 def test_text_lines_stream_equals_batch(spark, scratch):
@@ -252,8 +248,7 @@ def test_two_batches_with_a_restart_give_update_and_running_totals(spark, scratc
         spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(src.path)
         stream = read_topic_stream(spark, src)
         SW.write_updates(SW.total_updates(stream), f"{scratch}/updates", f"{scratch}/cp-updates")
-        ingest.load_exactly_once(SW.running_totals(read_topic_stream(spark, src)), f"{scratch}/running",
-                                 f"{scratch}/cp-running")
+        SW.running_totals(read_topic_stream(spark, src), ingest.folder_sink(f"{scratch}/running"), f"{scratch}/cp-running")
     updates = sorted((r["batch_id"], r["word"], r["count"]) for r in spark.read.parquet(f"{scratch}/updates").collect())
     assert updates == [(0, "a", 2), (0, "b", 1), (1, "a", 3), (1, "c", 1)]
     running = sorted((r["offset"], r["position"], r["word"], r["running_count"])
@@ -324,19 +319,31 @@ def test_capture_goes_on_after_its_snapshot_is_deleted(spark, scratch):
     assert sorted(seen) == [0, 15, 20, 80]
 
 
-def test_compaction_leaves_a_log_that_is_still_written(spark, scratch):
-    table = f"{scratch}/table"
-    CAP.init_table(spark, table, C.snapshot_rows(snapshots_at(spark, 0), F.lit(0)), 0)
-    write_changes(spark, f"{scratch}/feed", 1, 2)
-    feed = spark.read.parquet(f"{scratch}/feed").select(*C.EVENT_COLUMNS)
-    CAP.merge_batch(feed.where("pos = 1"), "a-0", table)
-    CAP.merge_batch(feed.where("pos = 2"), "b-0", table)
-    unfinished = os.path.join(local(table), "log", "batch_id=b-0", "_SUCCESS")
-    os.remove(unfinished)
-    CAP.compact(spark, table)
-    assert {row.id for row in CAP.current(spark, table).collect()} == {7, 1}
-    open(unfinished, "w").close()
-    assert {row.id for row in CAP.current(spark, table).collect()} == {7, 1, 2}
+def test_capture_reads_few_folders_however_many_batches_there_were(spark, scratch):
+    """Of 21 batches' positions, a batch finds a late event and redeliveries from four folders."""
+    seen = []
+    positions = [[200 * i + 100, 40_000 * i + 1] for i in range(20)] + [[100, 150, 1, 3900]]
+    for batch in positions:
+        write_changes(spark, f"{scratch}/feed", *batch)
+    feed = feeds.read_feed_stream(spark, f"{scratch}/feed", max_files_per_trigger=1)
+    CAP.follow(feed, 0, lambda events, batch_id: seen.extend(row.pos for row in events.collect()), f"{scratch}/cp")
+    assert sorted(seen) == sorted({pos for batch in positions for pos in batch})
+    history = CAP.History(spark, f"{scratch}/cp_positions", CAP.merge_positions)
+    query = os.listdir(f"{local(scratch)}/cp_positions")[0]
+    assert len(history.before(f"{query}-20").inputFiles()) <= 2 * 8
+    assert len(list(history._folders(query, 10_000))) <= 14
+
+
+def test_history_adds_up_after_every_batch_and_replay(spark, scratch):
+    history = CAP.History(spark, f"{scratch}/sums", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    want = 0
+    for number in range(11):
+        before = history.before(f"a-b-{number}")
+        assert (0 if before is None else before.agg(F.sum("n")).first()[0]) == want
+        for _ in range(1 + number % 2):
+            history.add(f"a-b-{number}", spark.createDataFrame([("x", 1 << number)], "k string, n long").coalesce(1))
+        want += 1 << number
+        assert [row.n for row in history.total().collect()] == [want]
 
 
 def test_two_streams_into_one_folder_keep_all_rows(spark, scratch):
@@ -352,3 +359,37 @@ def test_a_resumed_job_publishes_the_snapshot_once(spark, scratch):
 
     first = jobs.table_changelog_to_canal_topic(spark, data_dir("sf0.001"), base=scratch).count()
     assert jobs.table_changelog_to_canal_topic(spark, data_dir("sf0.001"), base=scratch).count() == first
+
+
+def test_retries_are_dropped_within_a_window_only(spark, scratch):
+    """Against a walk through each group of copies, for any cut into batches; the messages are made up."""
+    import random
+    from collections import defaultdict
+    from datetime import datetime, timedelta, timezone
+
+    from driftwood.schemas import TOPIC_SCHEMA
+    from driftwood.streaming.repeats import drop_quick_repeats
+
+    pick, start = random.Random(11), datetime(2026, 11, 1, tzinfo=timezone.utc)
+    rows, want, last = [], set(), defaultdict(lambda: None)
+    for partition, speed in ((0, 7), (1, 40)):
+        for offset in range(400):
+            at = start + timedelta(seconds=offset * speed - pick.randint(0, 50))
+            key, value = pick.choice([b"a", b"b", None]), pick.choice([b"x", b"", None])
+            rows.append((key, value, "t", partition, offset, at, 0))
+            own = partition, key, value
+            if last[own] is None or abs(at - last[own]) > timedelta(seconds=60):
+                last[own] = at
+                want.add((partition, offset))
+    frame = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    for name, batches in (("one", 1), ("many", 5)):
+        # The slow partition is two batches behind the other one.
+        late = F.greatest(F.lit(0), F.floor(F.col("offset") * batches / 400) - 2 * (1 - F.col("partition")))
+        for batch in range(batches):
+            frame.where(late == batch).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+            stream = read_topic_stream(spark, TopicSource(path=f"{scratch}/{name}"))
+            drop_quick_repeats(stream, ingest.folder_sink(f"{scratch}/out-{name}"), f"{scratch}/cp-{name}")
+        got = spark.read.parquet(f"{scratch}/out-{name}")
+        assert {(row.partition, row.offset) for row in got.collect()} == want and got.count() == len(want)
+        kept = spark.read.parquet(f"{scratch}/cp-{name}_kept/*/*")
+        assert kept.where("at < clock - interval 2 minutes").isEmpty()
