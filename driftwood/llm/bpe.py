@@ -30,6 +30,8 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 LONG_PIECE = 200
+BYTES_PER_QUERY = 200_000
+TOKENS_AT_ONCE = 500_000
 PIECES_PER_QUERY = 40_000
 REMEMBERED_PIECES = 250_000
 
@@ -94,7 +96,10 @@ class Codec:
         self.find_pieces = regex.compile(SPLIT_PATTERN).findall
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.tokens = {number: token for token, number in self.ranks.items()}
         self.known: dict[str, bytes] = {}
+        # Whether two tokens next to each other are the encoding of their text.
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB", "temp_directory": ""})
         merges = [
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
@@ -143,10 +148,60 @@ class Codec:
             part = names[start : start + PIECES_PER_QUERY]
             self.known.update(zip(part, self._contract([short[p] for p in part], CONTRACT)))
         for piece, data in long.items():
-            self.known[piece] = self._contract([data], CONTRACT_LONG)[0]
+            self.known[piece] = self._encode_long(data)
         for chunk, pieces in cut.items():
             self.known[chunk] = b"".join([self.known[p] for p in pieces])
 
+    def _encode_all(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """The ids of pieces of any length, each contracted as a whole."""
+        found = {}
+        for query, some in (
+            (CONTRACT, [piece for piece in dict.fromkeys(pieces) if len(piece) <= LONG_PIECE]),
+            (CONTRACT_LONG, [piece for piece in dict.fromkeys(pieces) if len(piece) > LONG_PIECE]),
+        ):
+            at_once = max(1, BYTES_PER_QUERY // max(map(len, some), default=1))
+            for start in range(0, len(some), at_once):
+                part = some[start : start + at_once]
+                found.update(zip(part, self._contract(part, query)))
+        return [np.frombuffer(found[piece], dtype="<u4") for piece in pieces]
+
+    def _encode_long(self, data: bytes) -> bytes:
+        """The ids of a long piece, contracted in blocks that are then fitted together.
+
+        A row of tokens is the encoding of its text if every two neighbours are the encoding of
+        theirs. Where two blocks meet and this fails, the tokens around that place are contracted
+        anew, with twice as many each time, until all neighbours fit.
+        """
+        blocks = self._encode_all([data[i : i + LONG_PIECE] for i in range(0, len(data), LONG_PIECE)])
+        ids = np.concatenate(blocks)
+        # The places to look at: each is the number of tokens before it.
+        places, around = np.cumsum([len(block) for block in blocks])[:-1], 8
+        while len(places):
+            pairs = {(int(ids[at - 1]), int(ids[at])) for at in places}
+            pairs = {pair: self.tokens[pair[0]] + self.tokens[pair[1]] for pair in pairs if pair not in self.neighbours}
+            for pair, found in zip(pairs, self._encode_all(list(pairs.values()))):
+                self.neighbours[pair] = tuple(found.tolist()) == pair
+            wrong = [int(at) for at in places if not self.neighbours[int(ids[at - 1]), int(ids[at])]]
+            windows: list[list[int]] = []
+            for at in wrong:
+                first, last = max(0, at - around), min(len(ids), at + around)
+                if windows and first <= windows[-1][1]:
+                    windows[-1][1] = last
+                else:
+                    windows.append([first, last])
+            texts = [b"".join([self.tokens[i] for i in ids[first:last].tolist()]) for first, last in windows]
+            parts, places, done, size = [], [], 0, 0
+            for (first, last), new in zip(windows, self._encode_all(texts)):
+                parts += [ids[done:first], new]
+                size += first - done
+                places += [size, size + len(new)]
+                size += len(new)
+                done = last
+            ids = np.concatenate([*parts, ids[done:]])
+            places = np.unique([at for at in places if 0 < at < len(ids)]).astype(np.int64)
+            around *= 2
+        return ids.tobytes()
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start in it (with the end)."""
         # A piece always ends before a space that a word follows, so the chunks between such
@@ -187,12 +242,14 @@ class Codec:
         if len(ids) and not (ids.max() < len(self.ranks)):
             raise ValueError(f"token id {ids.max()} is not in the vocabulary")
         docs = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
-        rows = {"doc": docs, "position": np.arange(len(ids), dtype=np.int32), "id": ids.astype(np.int32)}
-        self.db.register("tokens", pa.table(rows))
-        out = [b""] * (len(starts) - 1)
-        for doc, text in self.db.execute(JOIN_PIECES).fetchall():
-            out[doc] = text.encode("latin-1")
-        return out
+        out: list[list[bytes]] = [[] for _ in starts[1:]]
+        for start in range(0, len(ids), TOKENS_AT_ONCE):
+            some = slice(start, start + TOKENS_AT_ONCE)
+            part = ids[some].astype(np.int32)
+            self.db.register("tokens", pa.table({"doc": docs[some], "position": np.arange(len(part), dtype=np.int32), "id": part}))
+            for doc, text in self.db.execute(JOIN_PIECES).fetchall():
+                out[doc].append(text.encode("latin-1"))
+        return [b"".join(parts) for parts in out]
 
 
 @lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 import zlib
 from collections import Counter
 
@@ -63,6 +64,31 @@ def test_bpe_equals_the_tokenizer_library(spark):
     assert trip.decoded_sha256 == hashlib.sha256(ODD[8][1].encode()).hexdigest()
 
 
+def test_long_words_and_texts_are_encoded_and_decoded_whole():
+    """Words far longer than a block, and more tokens than one query decodes, against the tokenizer's library."""
+    import tiktoken
+
+    draw, data = random.Random(4), Path(tokenizer("byte_bpe_50k.tiktoken")).read_bytes()
+    codec = bpe.Codec(data)
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=codec.ranks, special_tokens={})
+    parts = ["the", "ing", "and", "tion", "er", "s", "é"]
+    texts = ["".join(draw.choice(letters) for _ in range(n)) for letters in (parts, "ab", "日本語中") for n in (201, 1000, 9000)]
+    texts += ["a" * 100_001, "=-" * 3000, " ".join(draw.choice(parts) for _ in range(600_000))]
+    ids, starts = codec.encode(texts)
+    for text, first, last in zip(texts, starts, starts[1:]):
+        # The library itself needs long for one letter repeated very often.
+        assert len(text) == 100_001 or ids[first:last].tolist() == library.encode_ordinary(text)
+    assert codec.decode(ids, starts) == [text.encode() for text in texts]
+
+
+def test_toxic_entries_in_long_texts_take_proportional_time():
+    lexicon = toxicity.Lexicon({" bad ": 1.0, " dog ": 1.0}, {" hot dog "})
+    text = "hot dog bad dog " * 100_000
+    hits = lexicon.hits(toxicity.fold(text))
+    assert len(hits) == 200_000 and [entry for _, entry in hits[:2]] == [" bad ", " dog "]
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(5, "http://a/ü\r\n", "same"), (3, None, "same"), (4, "u", None), (2, "u", ""), (9, "u", "own"), (9, "u", "own"), (None, "u", "same"), (7, "u", "<p>" * 9000)]
     pages = spark.createDataFrame([(*row, "d") for row in rows], "page_id long, url string, html string, digest string")
@@ -89,7 +115,7 @@ def test_token_files_return_what_the_tokenizer_encodes(spark, bits, monkeypatch)
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
-    marks = ["<|ENDOFTEXT|>", "<|EndOfText|>,", "A<|endoftext|>B.", "<|STARTOFTEXT|> <|startoftext|> End.", "x<|EndOfText|><|endoftext|>"]
+    marks = ["TARİHİ, İ. ή, ẖ H̱, É. é, x.com, a,b. 3a, don't, it's. end.### a_b, WE'RE.", "<|ENDOFTEXT|>", "<|EndOfText|>,", "A<|endoftext|>B.", "<|STARTOFTEXT|> <|startoftext|> End.", "x<|EndOfText|><|endoftext|>"]
     rows = ODD + [(20 + i, text) for i, text in enumerate(marks)]
     docs = documents(spark, rows)
     got = token_files.read(token_files.write(docs, tokenizer("word_bpe_49k.json"), bits=bits)).orderBy("start").collect()
@@ -267,6 +293,28 @@ def test_fingerprints_compare_with_the_next_document(spark):
     assert {row.near_next for row in got if row.doc_id == 10} == {1.0}
 
 
+def test_next_documents_of_ids_too_large_for_doubles(spark):
+    rows = [((1 << 60) + i, prose(i, 20)) for i in range(40)]
+    got = {r.doc_id: r.edited_sha256 for r in spotsigs.compare_with_edits(documents(spark, rows)).collect()}
+    for (doc_id, text), (_, following) in zip(rows, [rows[-1], *rows]):
+        assert got[doc_id] == hashlib.sha256(spotsigs.edited(text, following).encode()).hexdigest()
+
+
+def test_similar_documents_against_all_pairs(spark):
+    rows = list(ODD)
+    for i in range(12):
+        words = prose(700 + i, 150 + 20 * i).split()
+        rows += [(100 * i + 100 + n, " ".join(words[: len(words) - 3 * n] + ["changed"] * n)) for n in range(5)]
+        rows.append((100 * i + 150, " ".join(words)))
+    groups, pairs = spotsigs.similar(documents(spark, rows), 0.8)
+    member = {row.doc_id: row.group for row in groups.collect()}
+    found = {(row.a, row.b): row.likeness for row in pairs.collect()}
+    prints = {member[doc_id]: spotsigs.signatures(text or "") for doc_id, text in rows if doc_id is not None}
+    want = {(a, b): spotsigs.likeness(prints[a], prints[b]) for a in prints for b in prints if a < b}
+    assert found == pytest.approx({pair: value for pair, value in want.items() if value >= 0.8})
+    assert member[100] == member[150] == 100 and len(found) > 20
+
+
 def test_likeness_is_the_jaccard_index_unless_lengths_rule_it_out():
     a, b = np.arange(10, dtype="<u4"), np.arange(5, 25, dtype="<u4")
     assert spotsigs.likeness(a, b) == 5 / 25
