@@ -79,7 +79,16 @@ class Lexicon:
                 harmless.append((start, end))
             elif len(entry) > len(found.get(start, "")):
                 found[start] = entry
-        return [(at, e) for at, e in found.items() if not any(i <= at < j for i, j in harmless)]
+        # Both go by place: an entry is harmless if a phrase that starts at or before it ends after it.
+        harmless.sort()
+        kept, following, until = [], 0, -1
+        for at in sorted(found):
+            while following < len(harmless) and harmless[following][0] <= at:
+                until = max(until, harmless[following][1])
+                following += 1
+            if at >= until:
+                kept.append((at, found[at]))
+        return kept
 
     def features(self, text: str) -> tuple[float, float]:
         """Total weight, and weight by length, both on a logarithmic scale."""
