@@ -3,7 +3,8 @@
 Common words are spread evenly over running text and rare in menus and other boilerplate. Each
 is an anchor; the content words that follow it make a signature, and a text's set of signatures
 is its fingerprint. Two fingerprints are alike by the Jaccard index of their sets, which the
-sets' lengths alone bound: pairs whose lengths differ too much are never compared.
+sets' lengths alone bound: `similar` partitions sets by length, so that pairs whose lengths differ
+too much never meet, and compares those that share one of their rarest signatures.
 
 A text without anchors has one signature made of all its words. Null and empty texts have the
 empty fingerprint, which equals itself and is unlike all others.
@@ -12,6 +13,7 @@ empty fingerprint, which equals itself and is unlike all others.
 from __future__ import annotations
 
 import base64
+import math
 from itertools import chain
 from zlib import crc32
 
@@ -21,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.common import slices, text_bytes
+from driftwood.llm.common import doc_texts, map_slices, slices, stored, text_bytes
 from driftwood.session import ship_package
 
 # Common words of English, French, German and Spanish.
@@ -86,22 +88,24 @@ def next_documents(docs: DataFrame) -> DataFrame:
     document. Equal ids are ordered by text, null ids come last.
     """
     spark = docs.sparkSession
-    rank = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"), rank.alias("rank"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(doc_id.alias("doc_id"), text_bytes().alias("text"), F.coalesce(doc_id, F.lit(-(1 << 63))).alias("at"))
+    # Doubles choose the runs only: ids above 2^53 that share one fall into the same run.
+    rows = rows.withColumn("rank", F.col("at").cast("double"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("rank", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
-    rows = Bucketizer(splits=splits, inputCol="rank", outputCol="run").transform(rows)
+    rows = Bucketizer(splits=splits, inputCol="rank", outputCol="run").transform(rows).drop("rank")
     # One row per run: its first document. Empty runs have none, so the run before looks further.
-    heads = sorted(rows.groupBy("run").agg(F.max("rank").alias("rank")).collect(), key=lambda head: -head.run)
+    heads = sorted(rows.groupBy("run").agg(F.max("at").alias("at")).collect(), key=lambda head: -head.run)
     if not heads:
         return rows.select("doc_id", "text", F.lit(False).alias("extra"))
-    following = [(head.run, after.rank) for head, after in zip(heads, [*heads[1:], heads[0]])]
-    following = spark.createDataFrame(following, "run double, rank double")
-    extra = rows.drop("run").join(F.broadcast(following), "rank").select("doc_id", "text", "rank", "run")
+    following = [(head.run, after.at) for head, after in zip(heads, [*heads[1:], heads[0]])]
+    following = spark.createDataFrame(following, "run double, at long")
+    extra = rows.drop("run").join(F.broadcast(following), "at").select("doc_id", "text", "at", "run")
     laid_out = rows.withColumn("extra", F.lit(False)).unionByName(extra.withColumn("extra", F.lit(True)))
     laid_out = laid_out.repartitionById(len(splits) - 1, F.col("run").cast("int"))
-    laid_out = laid_out.sortWithinPartitions("extra", F.desc("rank"), "text")
+    laid_out = laid_out.sortWithinPartitions("extra", F.desc("at"), "text")
     return laid_out.select("doc_id", "text", "extra")
 
 
@@ -148,3 +152,43 @@ def compare_with_edits(docs: DataFrame, chain_words: int = CHAIN_WORDS) -> DataF
     )
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return next_documents(docs).mapInArrow(task, schema)
+
+
+def similar(docs: DataFrame, at_least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """All documents whose fingerprints are alike.
+
+    Returns `doc_id` and `group`, the smallest id with the same fingerprint, of every document; and
+    the pairs `a`, `b` of groups with a `likeness` of `at_least` or more. Null ids belong to no group.
+    """
+    kinds = pa.schema({"doc_id": pa.int64(), "found": pa.list_(pa.int64())})
+
+    def task():
+        def step(batch):
+            found = [signatures(text.decode("utf-8", "replace")).tolist() for text in batch["text"].to_pylist()]
+            return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], schema=kinds)
+
+        return step
+
+    prints = stored(map_slices(doc_texts(docs.where("doc_id IS NOT NULL")), "text", "doc_id long, found array<long>", task), "fingerprints")
+    same = F.sha2(F.array_join("found", " "), 256)
+    heads = prints.groupBy(same.alias("same")).agg(F.min("doc_id").alias("group"), F.first("found").alias("found"))
+    heads = stored(heads.withColumn("size", F.size("found")), "fingerprint-groups")
+    members = prints.select("doc_id", same.alias("same")).join(heads.select("same", "group"), "same").select("doc_id", "group")
+
+    # Two sets this alike share one of the rarest signatures of each, as many as here remain.
+    each = heads.select("group", "size", F.explode("found").alias("signature"))
+    common = each.groupBy("signature").agg(F.count("*").alias("sets"))
+    remaining = F.col("size") - F.ceil(F.col("size") * at_least - 1e-9).cast("int") + 1
+    rare = each.join(common, "signature").groupBy("group", "size").agg(F.collect_list(F.struct("sets", "signature")).alias("all"))
+    rare = rare.select("group", "size", F.explode(F.slice(F.sort_array("all"), 1, remaining)).alias("one"))
+    # Lengths rise by 1 / at_least from one partition to the next, so alike sets lie in the same or the next.
+    part = F.floor(F.log("size") / math.log(1 / at_least))
+    rare = stored(rare.select("group", "size", F.col("one.signature").alias("signature"), part.alias("part")), "rare-signatures")
+    small = rare.select(F.col("group").alias("a"), F.col("size").alias("size_a"), "signature", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    large = rare.select(F.col("group").alias("b"), F.col("size").alias("size_b"), "signature", "part")
+    longer = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
+    met = small.join(large, ["signature", "part"]).where(longer & (F.col("size_a") >= at_least * F.col("size_b"))).select("a", "b").distinct()
+    one, other = (heads.select(F.col("group").alias(name), F.col("found").alias(f"found_{name}")) for name in "ab")
+    both = F.size(F.array_intersect("found_a", "found_b"))
+    met = met.join(one, "a").join(other, "b").withColumn("likeness", both / (F.size("found_a") + F.size("found_b") - both))
+    return members, met.where(F.col("likeness") >= at_least).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness")
