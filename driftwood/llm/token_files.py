@@ -17,11 +17,13 @@ id are kept, ordered by text.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,13 @@ from pyspark.sql import DataFrame
 from driftwood.llm.common import doc_texts, open_input, open_output, slices, stored
 from driftwood.session import ship_package, work_dir
 
+_LETTERS_AND_SIGNS = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
+
 MAGIC = b"BITPLANE"
 BLOCK_IDS = 1 << 18
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
+WORDS_PER_TEXT = 100
+TEXTS_AT_ONCE = 100
 
 
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
@@ -136,10 +142,19 @@ def read_file(uri: str) -> Iterator[tuple[int | None, np.ndarray]]:
             yield doc_id, np.concatenate(parts)
 
 
+def _simpler(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids but fewer different words: in small letters, with closing signs apart.
+
+    Texts with control marks or combining marks stay as they are: those make capitals matter.
+    """
+    changed = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-zß-öø-ÿ])([,.]) ", r"\1 \2 ")
+    return pc.if_else(pc.match_substring_regex(texts, r"<\||\pM"), texts, changed)
+
+
 def _parts(word: str) -> list[str]:
-    # Control marks such as <|endoftext|> are recognised as written, before capitals are lowered.
-    lower = word.lower() if word.isascii() and "<|" not in word else word
-    return [lower[:-1], lower[-1]] if lower[-1] in ",." and lower[:-1].isalpha() else [lower]
+    # Signs that end a word are tokens of their own, unless a mark on its last letter joins them.
+    found = _LETTERS_AND_SIGNS.fullmatch(word)
+    return list(found.groups()) if found else [word]
 
 
 class WordEncoder:
@@ -152,27 +167,61 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        from tokenizers import normalizers, pre_tokenizers
+
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.known = {"": b""}
+        # For words of small letters, which its normalizer and split pattern leave as they are.
+        self.for_letters = Tokenizer.from_buffer(definition)
+        self.for_letters.normalizer = normalizers.Sequence([])
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known, self.older = {"": b""}, {}
+
+    def _found(self, words: list[str]) -> list[bytes | None]:
+        """The ids of the words met before; what was met lately moves to the newer half of the memory."""
+        found = list(map(self.known.get, words))
+        if self.older and None in found:
+            for at, (word, ids) in enumerate(zip(words, found)):
+                if ids is None and word in self.older:
+                    found[at] = self.known[word] = self.older[word]
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        # Words of letters end in one token that says so: many are encoded as one text and told apart by it.
+        plain = [word.isalpha() and word.islower() and is_normalized("NFC", word) for word in words]
+        letters = [word for word, small in zip(words, plain) if small]
+        for start in range(0, len(letters), WORDS_PER_TEXT * TEXTS_AT_ONCE):
+            some = letters[start : start + WORDS_PER_TEXT * TEXTS_AT_ONCE]
+            texts = [" ".join(some[i : i + WORDS_PER_TEXT]) for i in range(0, len(some), WORDS_PER_TEXT)]
+            found = self.for_letters.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(text.ids, dtype="<u4") for text in found])
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            packed = ids.tobytes()
+            self.known.update((word, packed[i:j]) for word, i, j in zip(some, [0, *ends[:-1]], ends, strict=True))
+        others = [word for word, small in zip(words, plain) if not small]
+        for start in range(0, len(others), 10_000):
+            some = others[start : start + 10_000]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by `end_id`, and every text's number of ids."""
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = pc.split_pattern(_simpler(pc.replace_substring(texts, "\n", " ")), " ")
         codes = words.values.dictionary_encode()
-        names = codes.dictionary.to_pylist()
-        missing = [name for name in names if name not in self.known]
-        if missing and len(self.known) > REMEMBERED_WORDS:
-            self.known = {name: self.known[name] for name in {"", *names}.difference(missing)}
-        # Outside control marks, capitals and a closing comma or full stop never change a word's other ids.
-        parts = {name: _parts(name) for name in missing}
-        new = list({part for found in parts.values() for part in found}.difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for name, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[name] = array("I", found.ids).tobytes()
-        for name, found in parts.items():
-            self.known[name] = b"".join([self.known[part] for part in found])
-        table = [self.known[name] for name in names]
+        names = codes.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {"": b""}, self.known
+        table = self._found(names)
+        missing = [at for at, ids in enumerate(table) if ids is None]
+        if missing:
+            parts = [_parts(names[at]) for at in missing]
+            new = list({part for found in parts for part in found})
+            self._learn([part for part, ids in zip(new, self._found(new)) if ids is None])
+            for at, found in zip(missing, parts):
+                table[at] = self.known[names[at]] = b"".join([self.known[part] for part in found])
         sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
         # The end id is one more entry, inserted after each text's last word.
         table.append(end_id.to_bytes(4, "little"))
