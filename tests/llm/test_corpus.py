@@ -303,7 +303,7 @@ def test_next_documents_of_ids_too_large_for_doubles(spark):
 def test_similar_documents_against_all_pairs(spark):
     rows = list(ODD)
     for i in range(12):
-        words = prose(700 + i, 150 + 20 * i).split()
+        words = " the ".join(prose(700 + i, 75 + 10 * i).split()).replace(" the ", " ", 20).split()
         rows += [(100 * i + 100 + n, " ".join(words[: len(words) - 3 * n] + ["changed"] * n)) for n in range(5)]
         rows.append((100 * i + 150, " ".join(words)))
     groups, pairs = spotsigs.similar(documents(spark, rows), 0.8)
