@@ -63,15 +63,18 @@ def publish_rows_as_json(spark: SparkSession, tables_dir: str, sink: TopicSink |
     return published_values(spark, sink)
 
 
-def adults_and_file_lines(spark: SparkSession, people: DataFrame, lines_path: str, echo: bool = True) -> DataFrame:
+def adults_and_file_lines(spark: SparkSession, people: DataFrame, lines_path: str, preview: bool = True,
+                          out_dir: str | None = None) -> DataFrame:
     """Two independent flows in one job: adults rendered as text, and every line of a file set.
 
-    With ``echo`` both flows print to the executors' standard output. Returns the printed
-    lines tagged by flow (``people`` or ``file``).
+    Each flow writes all its lines as text files below ``out_dir``; with ``preview`` its first
+    lines are also printed. Returns the written lines tagged by flow (``people`` or ``file``).
     """
-    people_lines = P.as_text(P.adults(people)).select(F.lit("people").alias("flow"), "line")
-    file_lines = spark.read.text(lines_path).select(F.lit("file").alias("flow"), F.col("value").alias("line"))
-    if echo:
-        text_sink.print_lines(people_lines, "line")
-        text_sink.print_lines(file_lines, "line")
-    return people_lines.unionByName(file_lines)
+    out = out_dir or work_dir(spark, "two-flows")
+    written = []
+    for flow, lines in (("people", P.as_text(P.adults(people))), ("file", spark.read.text(lines_path).select(F.col("value").alias("line")))):
+        if preview:
+            text_sink.print_lines(lines, "line")
+        text_sink.write_lines(lines, f"{out}/{flow}", "line")
+        written.append(spark.read.text(f"{out}/{flow}").select(F.lit(flow).alias("flow"), F.col("value").alias("line")))
+    return written[0].unionByName(written[1])
