@@ -3,10 +3,12 @@
 A gear hash rolls over a text's bytes and ends a chunk where some of its bits are zero. It sees
 only the last 16 bytes, so an insertion changes the chunks around it and no others, and the
 same passage falls into the same chunks wherever it stands. Chunks with equal digests repeat;
-neighbouring repeated chunks make a passage, reported if it has enough words.
+neighbouring repeated chunks make a passage, reported if it has enough words or, as many scripts
+put no spaces between words, enough bytes.
 
-The first occurrence, by document id and place, is the original of all others. A passage's first
-and last words may be missed, up to a chunk each. Null and empty texts have no chunks. Rows that
+The first occurrence of a chunk, by document id and place, is the original of all others; the
+chunks of one passage may have theirs in different places. A passage's first and last words may
+be missed, up to a chunk each. Null and empty texts have no chunks. Rows that
 repeat a document id are told apart only by their text: equal ones are the same occurrence.
 """
 
@@ -24,6 +26,7 @@ SHORTEST_CHUNK = 20
 LONGEST_CHUNK = 512
 ZERO_BITS = 5
 LEAST_WORDS = 25
+LEAST_BYTES = 400
 
 GEAR = np.random.default_rng(42).integers(1 << 16, size=256, dtype=np.uint16)
 
@@ -61,7 +64,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                     part = text[start:end]
                     starts.append(start)
                     sizes.append(end - start)
-                    words.append(part.count(b" ") + part.count(b"\n"))
+                    words.append(part.count(b" ") + part.count(b"\n") + part.count(b"\t"))
                     digests.append(xxhash.xxh3_128_digest(part))
                     start = end
                 ids += [doc_id] * (len(starts) - len(ids))
@@ -74,7 +77,7 @@ def chunks(docs: DataFrame) -> DataFrame:
     return map_slices(doc_texts(docs), "text", "doc_id long, start long, size int, words int, digest binary", task)
 
 
-def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Every passage of a document that stands earlier, in another document or the same.
 
     Returns `doc_id`, `start`, `size` (in bytes), `words`, and `original_doc_id` and
@@ -92,7 +95,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     passages = runs.groupBy("doc_id", "run").agg(
         F.min(F.struct("start", "original")).alias("first"), F.sum("size").alias("size"), F.sum("words").alias("words")
     )
-    return passages.where(F.col("words") >= least_words).select(
+    return passages.where((F.col("words") >= least_words) | (F.col("size") >= least_bytes)).select(
         "doc_id",
         "first.start",
         "size",
