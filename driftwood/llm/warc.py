@@ -4,6 +4,9 @@ An archive starts with a skippable frame that holds its dictionary; every record
 frame of its own, so a reader can start at any record and holds one at a time. Records whose
 payload equals that of a page with a smaller id become `revisit` records without a payload.
 
+Archives that other tools wrote are read as well: their dictionary may be compressed, their
+first record mostly describes the archive, and payload digests are optional in them.
+
 Null payloads are empty ones, and equal to each other. A null URL becomes the page's URN.
 Repeated rows of one page give a record each; a null page id never owns a payload.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -29,6 +33,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 16 << 10
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 20
+PAGE_URN = re.compile(r"<urn:page:(-?[0-9]+)>")
 
 
 def digest(payload: bytes) -> str:
@@ -72,8 +77,10 @@ def read_archive(uri: str) -> Iterator[dict]:
         start = file.read(8)
         if int.from_bytes(start[:4], "little") != DICTIONARY_MAGIC:
             raise ValueError(f"{uri}: no dictionary frame")
-        words = zstandard.ZstdCompressionDict(file.read(int.from_bytes(start[4:], "little")))
-        reader = zstandard.ZstdDecompressor(dict_data=words)
+        words = file.read(int.from_bytes(start[4:], "little"))
+        if words.startswith(zstandard.FRAME_HEADER):
+            words = zstandard.ZstdDecompressor().decompressobj().decompress(words)
+        reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(words))
         data = file.read(READ_BYTES)
         while data:
             frame, parts = reader.decompressobj(), []
@@ -88,22 +95,34 @@ def read_archive(uri: str) -> Iterator[dict]:
             yield parse(b"".join(parts), uri)
 
 
+def header_lines(lines: list[str]) -> dict[str, str]:
+    """Headers by their lower-case names."""
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
 def parse(data: bytes, uri: str = "record") -> dict:
-    """Headers and payload of one record."""
+    """Headers and payload of one record.
+
+    The payload is what follows the HTTP headers, or the whole block of a record without any.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    found = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-    for name in ("warc-type", "warc-record-id", "warc-date", "content-length", "warc-payload-digest"):
+    found = header_lines(lines)
+    for name in ("warc-type", "warc-record-id", "warc-date", "content-length"):
         if name not in found:
             raise ValueError(f"{uri}: a record lacks {name}")
     length = int(found["content-length"])
     if not version.startswith("WARC/1.") or len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"{uri}: {found['warc-record-id']} has a wrong version or length")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
+    http, payload = {}, rest[:length]
+    if found.get("content-type", "").startswith("application/http"):
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http = header_lines(lines.decode("latin-1").split("\r\n")[1:])
     found["payload"] = payload
-    found["payload-length"] = int(http.rpartition(b"Content-Length: ")[2])
+    found["payload-length"] = int(http.get("content-length", len(payload)))
     if found["warc-type"] == "response":
-        if len(payload) != found["payload-length"] or f"sha1:{digest(payload)}" != found["warc-payload-digest"]:
+        expected = found.setdefault("warc-payload-digest", f"sha1:{digest(payload)}")
+        if len(payload) != found["payload-length"] or expected.startswith("sha1:") and expected != f"sha1:{digest(payload)}":
             raise ValueError(f"{uri}: the payload of {found['warc-record-id']} differs from its headers")
     return found
 
@@ -160,28 +179,32 @@ def write(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def read(archives: DataFrame) -> DataFrame:
-    """Every record of the archives, without its payload.
+    """Every page's record in the archives, without its payload.
 
-    Returns `page_id`, `payload_bytes`, `payload_digest`, `record_type` and `refers_to`.
+    Returns `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` and `record_id`.
+    Records that other tools wrote have no page id; those that hold no page are left out.
     """
     ship_package(archives.sparkSession)
-    kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()}
+    kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "record_id": pa.string()}
 
     def number(urn: str | None) -> int | None:
-        found = (urn or "None>").rpartition(":")[2].rstrip(">")
-        return None if found == "None" else int(found)
+        found = PAGE_URN.fullmatch(urn or "")
+        return int(found[1]) if found else None
 
     def task(batches):
         for uri in (uri for batch in batches for uri in batch["archive"].to_pylist()):
             rows = []
             for found in read_archive(uri):
+                if found["warc-type"] not in ("response", "revisit"):
+                    continue
                 rows.append(
                     {
                         "page_id": number(found["warc-record-id"]),
                         "payload_bytes": found["payload-length"],
-                        "payload_digest": found["warc-payload-digest"].removeprefix("sha1:"),
+                        "payload_digest": found.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                         "record_type": found["warc-type"],
                         "refers_to": number(found.get("warc-refers-to")),
+                        "record_id": found["warc-record-id"],
                     }
                 )
                 if len(rows) == 10_000:
@@ -189,5 +212,5 @@ def read(archives: DataFrame) -> DataFrame:
                     rows = []
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, record_id string"
     return archives.repartition(max(1, archives.count())).mapInArrow(task, schema)

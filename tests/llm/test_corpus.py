@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 import corpus_pipeline
 from driftwood.llm import bpe, chunks, decontaminate, lines, quality, simhash, spotsigs, token_files, toxicity, warc
@@ -110,6 +111,25 @@ def test_archives_store_equal_payloads_once(spark):
         warc.parse(record + b"x")
 
 
+def test_archives_of_other_tools_are_read(spark, tmp_path):
+    # Made up after the standard: a description first, a compressed dictionary, headers in other letters.
+    def record(kind, content_type, block, more=""):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{kind}>\r\nWARC-Date: 2026-01-01T00:00:00Z\r\n{more}"
+        return f"{head}content-type:{content_type}\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n<p>page</p>"
+    records = [record("warcinfo", "application/warc-fields", b"software: made up\r\n"), record("request", "application/http", b"GET / HTTP/1.1\r\n\r\n"),
+               record("response", "application/http; msgtype=response", page), record("resource", "text/plain", b"a\r\n\r\nb")]
+    words = zstandard.ZstdCompressionDict(b"".join(records))
+    packed = zstandard.ZstdCompressor().compress(words.as_bytes())
+    path = tmp_path / "other.warc.zst"
+    frames = b"".join(zstandard.ZstdCompressor(dict_data=words).compress(data) for data in records)
+    path.write_bytes(warc.DICTIONARY_MAGIC.to_bytes(4, "little") + len(packed).to_bytes(4, "little") + packed + frames)
+    assert [found["payload"] for found in warc.read_archive(str(path))] == [b"software: made up\r\n", b"", b"<p>page</p>", b"a\r\n\r\nb"]
+    row, = warc.read(spark.createDataFrame([(str(path),)], "archive string")).collect()
+    assert tuple(row) == (None, 11, warc.digest(b"<p>page</p>"), "response", None, "<urn:uuid:response>")
+
+
 @pytest.mark.parametrize("bits", [1, 8])
 def test_token_files_return_what_the_tokenizer_encodes(spark, bits, monkeypatch):
     from tokenizers import Tokenizer
@@ -242,20 +262,29 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([22, *(i for i, _ in ODD)])
 
 
+@pytest.mark.parametrize("edit", ["replaced", "deleted", "inserted"])
 @pytest.mark.parametrize("size", [15, 60, 300])
-def test_items_of_any_length_reach_the_stated_recall(size):
+def test_items_of_any_length_reach_the_stated_recall(size, edit):
     items = [(i, prose(i, size)) for i in range(200)]
     draw, texts = random.Random(3), []
     for item_id, text in items:
         words = text.split()
-        for place in draw.sample(range(size), size // 5):
-            words[place] = f"changed{item_id}x{place}"
+        for place in sorted(draw.sample(range(size), size // 5), reverse=True):
+            new = f"changed{item_id}x{place}"
+            words[place : place + 1] = {"replaced": [new], "deleted": [], "inserted": [words[place], new]}[edit]
         texts.append(f"{prose(900)} {' '.join(words)} {prose(901)}")
     found = sum(owner == item_id for owner, item_id, *_ in decontaminate.Matcher(items).find(texts))
     # Four standard deviations below the stated recall.
     assert found / 200 >= decontaminate.RECALL - 4 * (decontaminate.RECALL * (1 - decontaminate.RECALL) / 200) ** 0.5
 
 
+def test_short_items_are_found_exactly_if_asked_for():
+    items = [(1, "Zebra"), (2, "blue moon"), (3, "on a wet day"), (4, ""), (5, None)]
+    texts = ["a zebra on a wet day", "blue moons", "Blue moon", "", "on a dry day"]
+    assert decontaminate.Matcher(items).find(texts) == []
+    assert decontaminate.Matcher(items, least_words=0).find(texts) == [(0, 1, 1, 0), (0, 3, 2, 0), (2, 2, 0, 0)]
+
+
 def test_hashing_recalls_items_with_a_fifth_of_their_words_changed():
     items = [(i, prose(i, 40)) for i in range(100)]
     matcher, draw, found = decontaminate.Matcher(items), random.Random(2), 0
@@ -274,11 +303,19 @@ def test_repeated_passages_survive_shifts(spark):
     shared = [row for row in got if row.doc_id == 2]
     assert shared and {row.original_doc_id for row in shared} == {1}
     assert sum(row.words for row in shared) > 55
-    assert {row.doc_id for row in got} <= {2, 15, 20}
+    # Some of the odd texts repeat themselves, without any space.
+    assert {row.doc_id for row in got} <= {2, 15, 17, 20}
     text = rows[1][1].encode()
     assert all(text[row.start : row.start + row["size"]].decode() in passage for row in shared)
 
 
+def test_repeated_passages_in_scripts_without_spaces(spark):
+    draw = random.Random(5)
+    text = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(3000))
+    row, *more = chunks.repeated_passages(documents(spark, [(1, text), (2, text), (3, text[:60] + "x")])).where("doc_id = 2").collect()
+    assert not more and (row.start, row["size"], row.original_doc_id, row.original_start) == (0, 9000, 1, 0)
+
+
 def test_fingerprints_compare_with_the_next_document(spark):
     got = spotsigs.compare_with_edits(documents(spark, ODD)).collect()
     order = sorted(ODD, key=lambda r: r[1] or "")
