@@ -424,13 +424,39 @@ def net_changes(start_rows: DataFrame, start, events: DataFrame, upto, key: str
     ).where(F.col("op").isNotNull())
 
 
-def snapshot_diff(old_rows: DataFrame, new_rows: DataFrame, key: str = ID) -> DataFrame:
-    """Net change events between two snapshots, keyed by (source_table, key)."""
+def bucket_digests(rows: DataFrame, bucket: Column) -> DataFrame:
+    """One digest per bucket of rows, whatever their order: two sums of independent 64-bit row hashes."""
+    # NULLs don't change a hash, so which columns are NULL is hashed as well.
+    values = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")) for salt in (1, 2)]
+    return rows.groupBy(bucket.alias("_bucket")).agg(F.struct(F.count("*"), *sums).alias("digest"))
+
+
+def unequal_buckets(old_rows: DataFrame, new_rows: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets whose rows aren't the same in both tables."""
+    new_rows = new_rows.select(*old_rows.columns)
+    old, new = (bucket_digests(rows, bucket).withColumnRenamed("digest", name) for rows, name in ((old_rows, "old"), (new_rows, "new")))
+    return old.join(new, "_bucket", "full_outer").where(~F.col("old").eqNullSafe(F.col("new"))).select("_bucket")
+
+
+def snapshot_diff(old_rows: DataFrame, new_rows: DataFrame, key: str = ID, buckets: int = 1 << 14) -> DataFrame:
+    """Net change events between two snapshots, keyed by (source_table, key).
+
+    Rows fall into ``buckets`` by the hash of their key. Both snapshots are first reduced to a
+    digest per bucket, and only rows of buckets that differ are shuffled and joined: equal
+    snapshots move nothing but digests.
+    """
     keys = key_columns(key)
-    old = old_rows.select(*keys, image_of(row_columns(old_rows)).alias("old"))
-    new = new_rows.select(*keys, image_of(row_columns(new_rows)).alias("new"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    # At most one small row per bucket.
+    unequal = F.broadcast(unequal_buckets(old_rows, new_rows, bucket))
+
+    def changed(rows: DataFrame, name: str) -> DataFrame:
+        found = rows.withColumn("_bucket", bucket).join(unequal, "_bucket", "left_semi")
+        return found.select(*keys, image_of(row_columns(rows)).alias(name))
+
     values = [c for c in row_columns(old_rows) if c != key]
-    joined = old.join(new, keys, "full_outer")
+    joined = changed(old_rows, "old").join(changed(new_rows, "new"), keys, "full_outer")
     op = classify_change(F.col("old"), F.col("new"), values)
     return joined.select(
         *keys, op.alias("op"), F.col("old").alias("before"), F.col("new").alias("after")
@@ -491,10 +517,11 @@ def next_renames(ren: DataFrame) -> DataFrame:
 def key_lineage(events: DataFrame, key: str = ID, lineage_checkpoint=None) -> DataFrame:
     """Every rename mapped to the key its chain finally reaches, with the hop count.
 
-    Chains are followed by pointer jumping: each round joins every rename with the
-    rename its pointer names, doubling the distance covered, so a chain of length L takes
-    about log2(L) rounds. ``lineage_checkpoint`` (default: a reliable checkpoint into the
-    shared checkpoint folder) cuts the plan between rounds.
+    Chains are followed by pointer jumping: each round joins the renames whose chain goes on
+    with the rename their pointer names, doubling the distance covered, so a chain of length L
+    takes about log2(L) rounds. Finished renames are only looked up, never moved again.
+    ``lineage_checkpoint`` (default: a reliable checkpoint into the shared checkpoint folder)
+    cuts the plan between rounds.
     """
     cut = lineage_checkpoint or checkpointed
     state = cut(
@@ -503,21 +530,22 @@ def key_lineage(events: DataFrame, key: str = ID, lineage_checkpoint=None) -> Da
             F.col("new_id").alias("final_id"), F.lit(1).alias("hops"), "nxt",
         )
     )
-    while not state.where(F.col("nxt").isNotNull()).isEmpty():
-        target = state.select(
+    finished, open_ones = state.where(F.col("nxt").isNull()), state.where(F.col("nxt").isNotNull())
+    while not open_ones.isEmpty():
+        target = finished.unionByName(open_ones).select(
             F.col("pos").alias("t_pos"),
             F.col("final_id").alias("t_final"),
             F.col("hops").alias("t_hops"),
             F.col("nxt").alias("t_nxt"),
         )
-        joined = state.join(target, state["nxt"] == target["t_pos"], "left")
-        follow = F.col("t_pos").isNotNull()
         state = cut(
-            joined.select(
+            open_ones.join(target, open_ones["nxt"] == target["t_pos"]).select(
                 "pos", "source_table", "old_id",
-                F.when(follow, F.col("t_final")).otherwise(F.col("final_id")).alias("final_id"),
-                (F.col("hops") + F.coalesce(F.col("t_hops"), F.lit(0))).alias("hops"),
-                F.when(follow, F.col("t_nxt")).alias("nxt"),
+                F.col("t_final").alias("final_id"),
+                (F.col("hops") + F.col("t_hops")).alias("hops"),
+                F.col("t_nxt").alias("nxt"),
             )
         )
-    return state.select("pos", "source_table", "old_id", "final_id", F.col("hops").cast("int"))
+        finished = finished.unionByName(state.where(F.col("nxt").isNull()))
+        open_ones = state.where(F.col("nxt").isNotNull())
+    return finished.select("pos", "source_table", "old_id", "final_id", F.col("hops").cast("int"))

@@ -43,30 +43,56 @@ def flatten(feed: DataFrame) -> DataFrame:
     return distinct_events(feed).select("pos", F.to_json(body).alias("value"))
 
 
-def row_versions(feed: DataFrame, table: str) -> DataFrame:
-    """``row_id``, ``after`` and the positions ``since`` and ``until`` of every version of a table's rows.
+def position_range(feed: DataFrame, ranges: int) -> Column:
+    """Which of at most ``ranges`` equal parts of the feed ``pos`` lies in."""
+    low, high = feed.agg(F.min("pos"), F.max("pos")).first()
+    low, high = low or 0, high or 0
+    width = (high - low) // ranges + 1
+    return F.call_function("div", F.col("pos") - F.lit(low), F.lit(width))
 
-    ``after`` is NULL while the row is deleted; ``until`` is NULL for the newest version.
+
+def row_versions(feed: DataFrame, table: str, fields: list[str]) -> DataFrame:
+    """``row_id``, ``pos`` and the given fields of a table's rows after each of their events.
+
+    The fields are NULL where the event deleted the row.
     """
     events = distinct_events(feed.where(source_table() == table).select("pos", "op", "row_id", "after"))
-    later = F.lead("pos").over(Window.partitionBy("row_id").orderBy("pos"))
     after = F.when(F.col("op") != "d", F.col("after"))
-    return events.select("row_id", after.alias("after"), F.col("pos").alias("since"), later.alias("until"))
+    return events.select("row_id", "pos", *[field(after, name).alias(name) for name in fields])
 
 
-def as_of(rows: DataFrame, key: str, versions: DataFrame, fields: list[str]) -> DataFrame:
+def as_of(rows: DataFrame, key: str, versions: DataFrame, fields: list[str], part: Column) -> DataFrame:
     """Add ``fields`` of the version that row ``key`` had just before each row's ``pos``.
 
-    Versions don't overlap, so a row meets one at most. It is a plain equi-join, in which Spark
-    splits a key that many rows name.
+    ``part`` cuts the positions into ranges. Each range in which a key is looked up also gets the
+    key's newest version from before it, so a lookup meets the versions of one range only,
+    however many the key has, and no task holds more than a range of a busy key.
     """
-    looked_up = versions.select(F.col("row_id").alias("_row"), "since", "until", *[field(F.col("after"), f).alias(f) for f in fields])
-    valid = (F.col("pos") > F.col("since")) & (F.col("until").isNull() | (F.col("pos") <= F.col("until")))
-    return rows.join(looked_up, (F.col(key) == F.col("_row")) & valid, "left").select(*rows.columns, *fields)
+    versions = versions.select(F.col("row_id").alias("_row"), part.alias("_part"), F.struct("pos", *fields).alias("_version"))
+    asked = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_row"), part.alias("_part")).distinct()
+    # One row per key and range, so a key's window is as short as the number of ranges.
+    newest = versions.groupBy("_row", "_part").agg(F.max_by("_version", "_version.pos").alias("_version"))
+    parts = newest.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    earlier = Window.partitionBy("_row").orderBy("_part").rangeBetween(Window.unboundedPreceding, -1)
+    carried = parts.withColumn("_version", F.last("_version", ignorenulls=True).over(earlier)).where("_asked").drop("_asked")
+
+    known = versions.unionByName(carried.where(F.col("_version").isNotNull()))
+    within = Window.partitionBy("_row", "_part").orderBy("_version.pos")
+    known = known.withColumn("_until", F.lead("_version.pos").over(within))
+    valid = (F.col("pos") > F.col("_version.pos")) & (F.col("_until").isNull() | (F.col("pos") <= F.col("_until")))
+    looked_up = rows.withColumn("_key_part", part).join(
+        known, (F.col(key) == F.col("_row")) & (F.col("_key_part") == F.col("_part")) & valid, "left"
+    )
+    return looked_up.select(*rows.columns, *[F.col("_version")[name].alias(name) for name in fields])
+
 
+def orders_as_placed(feed: DataFrame, orders: str = "shop.orders", items: str = "shop.items", users: str = "shop.users",
+                     ranges: int = 1000) -> DataFrame:
+    """Every new order with its item's price and title and its buyer's city at that time.
 
-def orders_as_placed(feed: DataFrame, orders: str = "shop.orders", items: str = "shop.items", users: str = "shop.users") -> DataFrame:
-    """Every new order with its item's price and title and its buyer's city at that time."""
+    ``ranges`` is the number of parts into which versions are cut by position (see :func:`as_of`).
+    """
+    part = position_range(feed, ranges)
     after = F.col("after")
     placed = distinct_events(feed.where((source_table() == orders) & (F.col("op") == "c")).select("pos", "row_id", "after"))
     placed = placed.select(
@@ -76,8 +102,8 @@ def orders_as_placed(feed: DataFrame, orders: str = "shop.orders", items: str =
         field(after, "user_id").try_cast("long").alias("user_id"),
         field(after, "amount").alias("amount"),
     )
-    priced = as_of(placed, "item_id", row_versions(feed, items), ["price", "title"])
-    return as_of(priced, "user_id", row_versions(feed, users), ["city"])
+    priced = as_of(placed, "item_id", row_versions(feed, items, ["price", "title"]), ["price", "title"], part)
+    return as_of(priced, "user_id", row_versions(feed, users, ["city"]), ["city"], part)
 
 
 def newest_rows(events: DataFrame) -> DataFrame:
@@ -90,3 +116,49 @@ def row_states(feed: DataFrame) -> DataFrame:
     """Every event as the state that it leaves its row in."""
     live = (F.col("op") != "d") & F.col("after").isNotNull()
     return feed.select(source_table().alias(TABLE), "row_id", "pos", live.alias("live"), "after")
+
+
+def with_schema_version(feed: DataFrame, events_per_range: int = 1_000_000) -> DataFrame:
+    """Distinct events that have an image, with ``schema_version``.
+
+    An event's columns are the names in its image after the change, or before it if there is
+    none. A table's first event by ``pos`` starts version 1; each whose columns differ from the
+    previous event's starts the next. Changes of columns are counted inside ranges of positions
+    and added up over the ranges, so a table's history never lies in one task.
+    """
+    image = F.coalesce("after", "before")
+    events = distinct_events(feed.select(source_table().alias(TABLE), "pos", "op", "row_id", "before", "after").where(image.isNotNull()))
+    columns = F.array_sort(F.array_distinct(F.transform(image, lambda f: f["name"])))
+    part = position_range(feed, feed.count() // events_per_range + 1)
+    events = events.select("*", columns.alias("_columns"), part.alias("_part"))
+
+    within = Window.partitionBy(TABLE, "_part").orderBy("pos")
+    changed = F.coalesce(F.col("_columns") != F.lag("_columns").over(within), F.lit(False))
+    events = events.withColumn("_changed", changed.cast("int"))
+    parts = events.groupBy(TABLE, "_part").agg(
+        F.min_by("_columns", "pos").alias("first"), F.max_by("_columns", "pos").alias("last"), F.sum("_changed").alias("inside")
+    )
+    in_order = Window.partitionBy(TABLE).orderBy("_part")
+    starts_new = F.coalesce(F.col("first") != F.lag("last").over(in_order), F.lit(True)).cast("int")
+    parts = parts.withColumn("starts_new", starts_new)
+    up_to_here = F.sum(F.col("starts_new") + F.col("inside")).over(in_order) - F.col("inside")
+    parts = parts.select(TABLE, "_part", up_to_here.alias("_base"))
+
+    version = F.col("_base") + F.sum("_changed").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    return events.join(parts, [TABLE, "_part"]).withColumn("schema_version", version.cast("int")).drop("_columns", "_part", "_changed", "_base")
+
+
+def changelog(versioned: DataFrame) -> DataFrame:
+    """Changelog rows of :func:`with_schema_version` events, each with its ``image``; a missing image gives none."""
+    op = F.col("op")
+
+    def entry(seq, kind, image):
+        return F.struct(F.lit(seq).alias("seq"), F.lit(kind).alias("kind"), F.col(image).alias("image"))
+
+    entries = (
+        F.when(op.isin("r", "c"), F.array(entry(0, "+I", "after")))
+        .when(op == "u", F.array(entry(0, "-U", "before"), entry(1, "+U", "after")))
+        .when(op == "d", F.array(entry(0, "-D", "before")))
+    )
+    rows = versioned.select(TABLE, "pos", "row_id", "schema_version", F.inline(entries))
+    return rows.where(F.col("image").isNotNull()).select(TABLE, "pos", "seq", "kind", "row_id", "schema_version", "image")
