@@ -15,7 +15,7 @@ from driftwood.sinks import text as text_sink
 from driftwood.sinks.topic import TopicSink, publish, publish_routed, published_values, read_published
 from driftwood.sources.changes import read_feed_stream
 from driftwood.sources.topic import TopicSource, read_topic_stream
-from driftwood.streaming import mirror
+from driftwood.streaming import changelogs, mirror
 from driftwood.streaming import capture as CAP
 from driftwood.streaming.ingest import folder_sink
 
@@ -262,3 +262,12 @@ def whole_database_mirror(spark: SparkSession, tables_dir: str, base: str | None
     feed = read_feed_stream(spark, tables.mixed_feed_path(tables_dir), max_files_per_trigger, MIXED_CHANGE_SCHEMA)
     mirror.follow(feed, f"{base}/log", f"{base}/checkpoint")
     return mirror.as_fields(spark, mirror.publish(spark, f"{base}/log", f"{base}/tables"))
+
+
+def changelog_across_schema_changes(spark: SparkSession, tables_dir: str, base: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Changelogs of tables whose columns change during capture, each row under the columns its table had then."""
+    base = base or work_dir(spark, "schema-changes")
+    feed = read_feed_stream(spark, tables.mixed_feed_path(tables_dir), max_files_per_trigger, MIXED_CHANGE_SCHEMA)
+    changelogs.follow(feed, f"{base}/log", f"{base}/checkpoint")
+    return changelogs.as_fields(spark, changelogs.publish(spark, f"{base}/log", f"{base}/changelogs"))

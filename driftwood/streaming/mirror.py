@@ -8,19 +8,15 @@ next publication.
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import mixed
 from driftwood.operators.changes import TABLE
+from driftwood.sinks.typed_tables import read_fields, write_tables
 from driftwood.streaming.history import History
 from driftwood.streaming.runner import run_batches
 
-ROW_ID = "_row_id"
-
 
 def _states(spark: SparkSession, log: str) -> History:
     return History(spark, log, mixed.newest_rows)
@@ -32,60 +28,17 @@ def follow(feed_stream: DataFrame, log: str, checkpoint: str, until_caught_up: b
     return run_batches(feed_stream, lambda batch, batch_id: states.add(batch_id, mixed.row_states(batch)), checkpoint, until_caught_up)
 
 
-def stored_names(names: list[str]) -> dict[str, str]:
-    """A column name for every field; fields that differ in case only get numbers, as Parquet tables need."""
-    taken, found = {ROW_ID}, {}
-    for name in names:
-        stored, number = name, 2
-        while stored.lower() in taken:
-            stored, number = f"{name}_{number}", number + 1
-        taken.add(stored.lower())
-        found[name] = stored
-    return found
-
-
 def publish(spark: SparkSession, log: str, folder: str) -> dict[str, str]:
-    """Write every captured table below ``folder`` and return where each now lies.
-
-    A column that only ever holds numbers is a ``long``, any other a ``string``. Its name is the
-    field's, which its metadata also holds as ``field``. Earlier publications stay readable.
-    """
+    """Write every captured table below ``folder`` and return where each now lies; its row ids are in ``_row_id``."""
     states = _states(spark, log).total()
-    if states is None:
-        return {}
-    version, written = uuid.uuid4().hex[:12], {}
-    # Merged once; each table is then built from its own part.
-    states.where("live").drop("live").write.partitionBy(TABLE).parquet(f"{folder}/rows-{version}")
-    rows = spark.read.option("recursiveFileLookup", "false").parquet(f"{folder}/rows-{version}").withColumn(TABLE, F.col(TABLE).cast("string"))
-    fields = rows.select(TABLE, F.explode_outer("after").alias("f")).groupBy(TABLE, "f.name").agg(
-        F.max(F.col("f.text").isNotNull()).alias("is_text")
-    )
-    columns: dict[str, list] = {}
-    for row in fields.orderBy(TABLE, "name").collect():  # one row per column of the database
-        columns.setdefault(row[TABLE], []).extend([row] if row["name"] is not None else [])
-    for table, own in columns.items():
-        names = stored_names([c["name"] for c in own])
-        values = [
-            mixed.field(F.col("after"), c["name"]).cast("string" if c["is_text"] else "long").alias(names[c["name"]], metadata={"field": c["name"]})
-            for c in own
-        ]
-        written[table] = f"{folder}/{quote(table, safe='.')}/version={version}"
-        rows.where(F.col(TABLE) == table).select(F.col("row_id").alias(ROW_ID), *values).write.parquet(written[table])
-    return written
+    return {} if states is None else write_tables(states.where("live").drop("live", "pos"), "after", folder)
 
 
 def as_fields(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Published tables in one frame: a row per table, row and field that isn't NULL."""
     result = spark.createDataFrame([], f"{TABLE} string, row_id long, field string, value string")
     for table, path in tables.items():
-        rows = spark.read.parquet(path)
-        columns = [column for column in rows.schema if column.name != ROW_ID]
-        if not columns:
-            continue
-        pairs = F.array(*[
-            F.struct(F.lit(c.metadata["field"]).alias("field"), rows[f"`{c.name.replace('`', '``')}`"].cast("string").alias("value"))
-            for c in columns
-        ])
-        rows = rows.select(F.lit(table).alias(TABLE), F.col(ROW_ID).alias("row_id"), F.inline(pairs))
-        result = result.unionByName(rows.where(F.col("value").isNotNull()))
+        rows = read_fields(spark, path)
+        if rows is not None:
+            result = result.unionByName(rows.select(F.lit(table).alias(TABLE), "*").where(F.col("value").isNotNull()))
     return result

@@ -13,8 +13,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from driftwood.operators import mixed
 from driftwood.plans import changes, events
-from driftwood.schemas import EVENT_FIELDS
+from driftwood.schemas import EVENT_FIELDS, MIXED_CHANGE_SCHEMA
 from tests.conftest import data_dir
 from tests.test_bodies import python_status
 
@@ -194,6 +195,57 @@ def test_orders_as_placed(spark, tables_dir):
     assert Counter(map(tuple, changes.orders_priced_when_placed(spark, tables_dir).collect())) == want
 
 
+def test_changelog_across_schema_changes(spark, tables_dir, scratch):
+    feed = {row["pos"]: row for row in rows_of(spark, tables_dir, "mixed_change_events")}
+    versions, want = {}, Counter()
+    for pos, row in sorted(feed.items()):
+        newest = row["before"] if row["after"] is None else row["after"]
+        if newest is None:
+            continue
+        table, columns = source_of(row["topic"]), {f["name"] for f in newest}
+        number, previous = versions.get(table, (0, None))
+        versions[table] = number, _ = (number + (columns != previous), columns)
+        entries = {"u": [(0, "-U", "before"), (1, "+U", "after")], "d": [(0, "-D", "before")]}.get(row["op"], [(0, "+I", "after")])
+        for seq, kind, side in entries:
+            for name, text in image(row[side]).items():
+                want[table, pos, seq, kind, row["row_id"], number, name, text] += 1
+    assert max(number for number, _ in versions.values()) > 1
+    got = in_two_runs(spark, tables_dir, ["mixed_change_events"], scratch, "pos", changes.changelog_across_schema_changes)
+    assert Counter(map(tuple, got.collect())) == want
+
+
+@pytest.mark.parametrize("events_per_range", [1, 3, 100])
+def test_schema_versions_do_not_depend_on_ranges(spark, events_per_range):
+    # Made-up tables whose columns come and go.
+    shapes = {"a": ["x", "x", "xy", "xy", "x", "xz", "xz", "x"], "b": ["y", "yx", "yx", "y"]}
+    rows = [
+        (f"srv.db.{table}", 10 * i + (table == "b"), "c", i, None, [(name, i, None) for name in names], None)
+        for table, events in shapes.items() for i, names in enumerate(events)
+    ]
+    feed = spark.createDataFrame(rows + rows[3:5], MIXED_CHANGE_SCHEMA)
+    got = mixed.with_schema_version(feed, events_per_range).orderBy("source_table", "pos").collect()
+    assert [r.schema_version for r in got] == [1, 1, 2, 2, 3, 4, 4, 5, 1, 2, 2, 3]
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 1000])
+def test_versions_are_carried_into_later_ranges(spark, ranges):
+    # Made-up prices: item 1 changes often, item 2 once, item 3 is deleted, item 4 never existed.
+    def event(table, pos, op, row, **fields):
+        return (f"srv.shop.{table}", pos, op, row, None, None if op == "d" else [(k, None, v) for k, v in fields.items()], None)
+
+    feed = [event("items", 10 * i, "u", 1, price=str(i)) for i in range(50)]
+    feed += [event("items", 5, "c", 2, price="two"), event("items", 7, "c", 3, price="three"), event("items", 205, "d", 3)]
+    placed = [(row, pos) for row in (1, 2, 3, 4) for pos in (3, 101, 203, 499)]
+    prices = mixed.row_versions(spark.createDataFrame(feed, MIXED_CHANGE_SCHEMA), "shop.items", ["price"])
+    part = mixed.position_range(prices, ranges)
+    asked = spark.createDataFrame(placed + [(None, 100)], "item long, pos long")
+    got = {(r.item, r.pos): r.price for r in mixed.as_of(asked, "item", prices, ["price"], part).collect()}
+    want = {(1, pos): str((pos - 1) // 10) for pos in (3, 101, 203, 499)} | {(4, pos): None for pos in (3, 101, 203, 499)}
+    want |= {(2, pos): "two" if pos > 5 else None for pos in (3, 101, 203, 499)}
+    want |= {(3, 3): None, (3, 101): "three", (3, 203): "three", (3, 499): None, (None, 100): None}
+    assert got == want
+
+
 def test_mirror_of_a_whole_database(spark, tables_dir, scratch):
     newest = {}
     for row in sorted(rows_of(spark, tables_dir, "mixed_change_events"), key=lambda row: row["pos"]):
