@@ -8,6 +8,9 @@ all messages costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -270,6 +273,88 @@ def top_items(views: DataFrame, ranks: int = 3) -> DataFrame:
     return views.withColumn("item_rank", rank.cast("long")).where(F.col("item_rank") <= ranks)
 
 
+def by_day(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """One row per well-formed message: topic, partition, offset, ``day`` (UTC date of the message) and the declared fields."""
+    day = utc_date(F.col("timestamp")).cast("date")
+    return classify(messages, schema).where(F.col("status") == bodies.STATUS_OK).select(*ID_COLUMNS, day.alias("day"), *_fields(schema))
+
+
+def of_days(messages: DataFrame, days: Collection[date]) -> DataFrame:
+    """Messages of the given UTC days, as a filter on plain instants that reaches the scan."""
+    wanted = F.lit(False)
+    for day in days:
+        first = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        wanted = wanted | ((F.col("timestamp") >= F.lit(first)) & (F.col("timestamp") < F.lit(first + timedelta(days=1))))
+    return messages.where(wanted)
+
+
+def cart_history(messages: DataFrame) -> DataFrame:
+    """What :func:`abandoned_carts` needs of events: ``kind``, ``user_id``, ``item_id`` and event time ``at``.
+
+    Cart and buy events stay apart, all others leave only their latest time.
+    """
+    timed = parse_lenient(messages).withColumn("at", event_time(F.col("ts"))).where("user_id is not null and item_id is not null and at is not null")
+    kind = F.when(_is("cart"), "cart").when(_is("buy"), "buy").otherwise("other")
+    rows = timed.select(kind.alias("kind"), "user_id", "item_id", "at")
+    cart, other = F.col("kind") == "cart", F.col("kind") == "other"
+    return merged_carts(rows.select("kind", F.when(~other, F.col("user_id")).alias("user_id"), F.when(cart, F.col("item_id")).alias("item_id"), "at"))
+
+
+def merged_carts(rows: DataFrame) -> DataFrame:
+    """Equal cart and buy events once, and the latest of all others."""
+    apart = F.when(F.col("kind") != "other", F.col("at"))
+    return rows.groupBy("kind", "user_id", "item_id", apart.alias("apart")).agg(F.max("at").alias("at")).drop("apart")
+
+
+def abandoned_carts(history: DataFrame, hours: int = 24) -> DataFrame:
+    """Cart events whose user bought nothing from then until ``hours`` later, once that time is over.
+
+    A purchase counts from the very moment of the cart event to exactly ``hours`` later. Each
+    hour of a user is put in order by itself, and purchases of later hours are known by the
+    first one of each hour, so no task holds all events of a busy user.
+    """
+    latest = history.select(F.max("at")).scalar()
+    rows = history.where(F.col("kind") != "other").withColumn("hour", F.floor(F.unix_seconds("at") / 3600))
+    buy = F.when(F.col("kind") == "buy", F.col("at"))
+
+    coming = Window.partitionBy("user_id").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    later = rows.groupBy("user_id", "hour").agg(F.min(buy).alias("first_buy")).withColumn("later_buy", F.min("first_buy").over(coming))
+    # Equal times are peers in a range, so a purchase at the same moment is seen.
+    onward = Window.partitionBy("user_id", "hour").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    carts = rows.withColumn("same_hour", F.min(buy).over(onward)).where(F.col("kind") == "cart")
+    next_buy = F.coalesce("same_hour", "later_buy")
+    span = F.make_dt_interval(hours=F.lit(hours))
+    found = carts.join(later.select("user_id", "hour", "later_buy"), ["user_id", "hour"])
+    bought = F.coalesce(next_buy <= F.col("at") + span, F.lit(False))
+    return found.where(~bought & (F.col("at") + span <= latest)).select("user_id", "item_id", F.col("at").alias("carted_at"))
+
+
+SLOT_SECONDS = 600
+
+
+def visits(messages: DataFrame) -> DataFrame:
+    """Per UTC day, the first ten-minute slot of every user, and every slot with an event (without a user)."""
+    timed = parse_lenient(messages).withColumn("at", event_time(F.col("ts"))).where("user_id is not null and at is not null")
+    slot = F.floor(F.unix_seconds("at") / SLOT_SECONDS)
+    users = F.explode(F.array("user_id", F.lit(None)))
+    return first_visits(timed.select(slot.alias("slot"), users.alias("user_id")))
+
+
+def first_visits(rows: DataFrame) -> DataFrame:
+    """The first slot of a day per user, and each slot once."""
+    day = F.floor(F.col("slot") * SLOT_SECONDS / 86400)
+    marks = F.when(F.col("user_id").isNull(), F.col("slot"))
+    return rows.groupBy("user_id", day.alias("day"), marks.alias("mark")).agg(F.min("slot").alias("slot")).select("slot", "user_id")
+
+
+def visitors_so_far(first: DataFrame) -> DataFrame:
+    """Per slot, how many different users its day has had by the slot's end."""
+    day = F.floor(F.col("slot") * SLOT_SECONDS / 86400)
+    new = first.groupBy("slot").agg(F.count("user_id").alias("new"))
+    so_far = F.sum("new").over(Window.partitionBy(day).orderBy("slot"))
+    return new.select(F.timestamp_seconds(F.col("slot") * SLOT_SECONDS).alias("slot_start"), so_far.alias("visitors"))
+
+
 # Upper bounds, in seconds, of the lateness classes (message time minus event time).
 LATENESS_CLASSES = [("on_time", 10), ("late", 3600)]
 

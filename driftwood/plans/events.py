@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,9 +15,9 @@ from driftwood.operators import events as E
 from driftwood.plans import tables
 from driftwood.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from driftwood.session import work_dir
-from driftwood.sinks import warehouse
+from driftwood.sinks import catalog, warehouse
 from driftwood.sources import topic as topics
-from driftwood.sources.views import declare_view, fit_to_sink
+from driftwood.sources.views import declare_view
 from driftwood.streaming import ingest, repeats
 from driftwood.streaming import words as SW
 from driftwood.streaming.history import History
@@ -185,14 +189,15 @@ SINK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SINK_COLUM
 
 
 def insert_select_into_sink(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
-                            base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``select *`` from a streaming ``user_log`` view, inserted by position into a sink."""
+                            base: str | None = None, max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
+    """``select *`` from a streaming ``user_log`` view, inserted by position into a named table."""
     base = base or work_dir(spark, "insert-select")
     stream = E.parse_lenient(_stream(spark, tables_dir, source, max_files_per_trigger))
     declare_view(spark, USER_LOG_VIEW, stream, EVENT_SCHEMA)
-    result = fit_to_sink(spark.sql(SELECT_ALL), SINK_SCHEMA)
-    ingest.load_exactly_once(result, f"{base}/sink", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink").select(*SINK_COLUMNS)
+    table = table or f"user_log_{crc32(base.encode()):08x}"
+    catalog.declare_table(spark, table, SINK_SCHEMA, f"{base}/sink")
+    catalog.insert_stream(spark.sql(SELECT_ALL), table, f"{base}/checkpoint")
+    return spark.table(table)
 
 
 def events_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,3 +243,30 @@ def event_topics_share_table(spark: SparkSession, tables_dir: str, base: str | N
     ingest.load_side_by_side(streams, f"{base}/table")
     columns = "topic string, partition int, offset long, " + ", ".join(f"{name} string" for name in EVENT_FIELDS)
     return ingest.read_batches(spark, f"{base}/table", columns)
+
+
+def reload_event_days(spark: SparkSession, tables_dir: str, table: str, days: Collection[date]) -> DataFrame:
+    """Load days of the event topic again into ``table``, which is partitioned by ``day``; its other days stay as they are."""
+    messages = E.of_days(tables.behavior_messages(spark, tables_dir), days)
+    catalog.replace_partitions(E.by_day(messages), table, "day", [day.isoformat() for day in days])
+    return spark.table(table)
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                    base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Items put into a cart by users who then bought nothing within a day; a late purchase takes its carts back."""
+    base = base or work_dir(spark, "carts")
+    seen = History(spark, f"{base}/events", E.merged_carts)
+    stream = _stream(spark, tables_dir, source, max_files_per_trigger)
+    run_batches(stream, lambda batch, batch_id: seen.add(batch_id, E.cart_history(batch)), f"{base}/checkpoint")
+    return E.abandoned_carts(seen.total())
+
+
+def visitors_so_far_per_day(spark: SparkSession, tables_dir: str, source: topics.TopicSource | None = None,
+                            base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """How many different users each day has had by the end of every ten minutes; late events correct earlier slots."""
+    base = base or work_dir(spark, "visitors")
+    seen = History(spark, f"{base}/visits", E.first_visits)
+    stream = _stream(spark, tables_dir, source, max_files_per_trigger)
+    run_batches(stream, lambda batch, batch_id: seen.add(batch_id, E.visits(batch)), f"{base}/checkpoint")
+    return E.visitors_so_far(seen.total())

@@ -13,8 +13,8 @@ DEFAULT_INTERVAL = "5 seconds"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
-          interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Start a query on ``checkpoint``.
+          interval: str = DEFAULT_INTERVAL, table: str | None = None) -> StreamingQuery:
+    """Start a query on ``checkpoint``, into a named table if one is given.
 
     ``until_caught_up`` processes everything available now, in as many micro-batches as
     the source's rate limits make, then stops (a backfill or a scheduled run). Otherwise
@@ -26,18 +26,18 @@ def start(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = Tru
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return writer.toTable(table) if table else writer.start()
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
-               interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+               interval: str = DEFAULT_INTERVAL, table: str | None = None) -> StreamingQuery:
     """Start the query on ``checkpoint``.
 
     By default it processes all available input, waits for it and raises if the query
     failed. With ``until_caught_up=False`` it keeps running, one micro-batch every
     ``interval``, and the running query is returned for the caller to await or stop.
     """
-    query = start(writer, checkpoint, until_caught_up=until_caught_up, interval=interval)
+    query = start(writer, checkpoint, until_caught_up=until_caught_up, interval=interval, table=table)
     if until_caught_up:
         query.awaitTermination()
     return query

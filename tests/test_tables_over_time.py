@@ -104,6 +104,32 @@ def test_hot_items(spark, tables_dir, scratch):
     assert Counter((as_utc(r.hour_start), r.item_id, r.views, r.item_rank) for r in got) == Counter(want)
 
 
+def test_abandoned_carts(spark, tables_dir, scratch):
+    carts, buys, latest = set(), defaultdict(list), None
+    for at, found in timed_events(rows_of(spark, tables_dir, "behavior_messages")):
+        if found["user_id"] is None or found["item_id"] is None:
+            continue
+        latest, kind = max(latest or at, at), (found["behavior"] or "").strip(" ").lower()
+        if kind == "cart":
+            carts.add((found["user_id"], found["item_id"], at))
+        elif kind == "buy":
+            buys[found["user_id"]].append(at)
+    day = timedelta(hours=24)
+    want = {(u, i, at) for u, i, at in carts if at + day <= latest and not any(at <= b <= at + day for b in buys[u])}
+    got = in_two_runs(spark, tables_dir, ["behavior_messages"], scratch, "offset", events.abandoned_carts).collect()
+    assert want and Counter((r.user_id, r.item_id, as_utc(r.carted_at)) for r in got) == Counter(want)
+
+
+def test_visitors_so_far(spark, tables_dir, scratch):
+    found = [(at, f["user_id"]) for at, f in timed_events(rows_of(spark, tables_dir, "behavior_messages")) if f["user_id"] is not None]
+    slots = {at.replace(minute=at.minute // 10 * 10, second=0, microsecond=0) for at, _ in found}
+    want = {
+        slot: len({user for at, user in found if at.date() == slot.date() and at < slot + timedelta(minutes=10)}) for slot in slots
+    }
+    got = in_two_runs(spark, tables_dir, ["behavior_messages"], scratch, "offset", events.visitors_so_far_per_day).collect()
+    assert len(got) == len(want) and {as_utc(r.slot_start): r.visitors for r in got} == want
+
+
 def test_two_topics_share_a_table(spark, tables_dir, scratch):
     names = ["behavior_messages", "app_messages"]
     want = Counter()
