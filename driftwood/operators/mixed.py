@@ -24,6 +24,11 @@ def field(image: Column, name: str) -> Column:
     return value_of(F.get(F.filter(image, lambda f: f["name"] == name), 0))
 
 
+def number(image: Column, name: str) -> Column:
+    """The number of one named field of a row image; NULL if it holds none."""
+    return F.get(F.filter(image, lambda f: f["name"] == name), 0)["number"]
+
+
 def flatten(feed: DataFrame) -> DataFrame:
     """Each event's ``pos`` and ``{operation, data, database, table}`` as JSON in ``value``."""
     typed = F.transform(
@@ -162,3 +167,35 @@ def changelog(versioned: DataFrame) -> DataFrame:
     )
     rows = versioned.select(TABLE, "pos", "row_id", "schema_version", F.inline(entries))
     return rows.where(F.col("image").isNotNull()).select(TABLE, "pos", "seq", "kind", "row_id", "schema_version", "image")
+
+
+def _live(states: DataFrame, table: str) -> DataFrame:
+    return states.where((F.col(TABLE) == table) & F.col("live"))
+
+
+def wide_orders(states: DataFrame, orders: str = "shop.orders", items: str = "shop.items", users: str = "shop.users") -> DataFrame:
+    """Every live order with its buyer's name and city and its item's title and price, as they are now."""
+    after = F.col("after")
+    placed = _live(states, orders).select(
+        F.col("row_id").alias("order_id"), number(after, "user_id").alias("user_id"), number(after, "item_id").alias("item_id"),
+        field(after, "amount").alias("amount"), field(after, "status").alias("status"),
+    )
+    buyer = _live(states, users).select(F.col("row_id").alias("user_id"), *[field(after, name).alias(name) for name in ("name", "city")])
+    item = _live(states, items).select(F.col("row_id").alias("item_id"), *[field(after, name).alias(name) for name in ("title", "price")])
+    wide = placed.join(buyer, "user_id", "left").join(item, "item_id", "left")
+    return wide.select(*placed.columns, "name", "city", "title", "price")
+
+
+def item_sales(states: DataFrame, orders: str = "shop.orders") -> DataFrame:
+    """Per item of the live orders: their number, different buyers, revenue and largest amount.
+
+    An amount is a text of up to 15 digits with or without two decimals; others don't count.
+    """
+    after = F.col("after")
+    text = F.get(F.filter(after, lambda f: f["name"] == "amount"), 0)["text"]
+    amount = F.when(text.rlike(r"\A[0-9]{1,15}(\.[0-9]{2})?\z"), text).try_cast("decimal(17,2)")
+    sold = _live(states, orders).select(number(after, "item_id").alias("item_id"), number(after, "user_id").alias("user_id"), amount.alias("amount"))
+    return sold.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(
+        F.count("*").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+        F.sum("amount").cast("decimal(38,2)").alias("revenue"), F.max("amount").cast("decimal(38,2)").alias("largest_order"),
+    )

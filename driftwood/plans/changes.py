@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -271,3 +273,21 @@ def changelog_across_schema_changes(spark: SparkSession, tables_dir: str, base:
     feed = read_feed_stream(spark, tables.mixed_feed_path(tables_dir), max_files_per_trigger, MIXED_CHANGE_SCHEMA)
     changelogs.follow(feed, f"{base}/log", f"{base}/checkpoint")
     return changelogs.as_fields(spark, changelogs.publish(spark, f"{base}/log", f"{base}/changelogs"))
+
+
+def _kept_current(spark: SparkSession, tables_dir: str, derive: Callable[[DataFrame], DataFrame], base: str,
+                  max_files_per_trigger: int | None) -> DataFrame:
+    """Follow the feed to its end, then store and return what ``derive`` makes of the rows as they are now."""
+    feed = read_feed_stream(spark, tables.mixed_feed_path(tables_dir), max_files_per_trigger, MIXED_CHANGE_SCHEMA)
+    mirror.follow(feed, f"{base}/log", f"{base}/checkpoint")
+    return spark.read.parquet(mirror.publish_result(spark, f"{base}/log", derive, f"{base}/table"))
+
+
+def orders_with_buyer_and_item(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A wide table of orders with their buyer and item, current after changes of any of the three."""
+    return _kept_current(spark, tables_dir, mixed.wide_orders, base or work_dir(spark, "wide-orders"), max_files_per_trigger)
+
+
+def item_sales_from_changes(spark: SparkSession, tables_dir: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales figures per item without whatever changed or deleted orders had added."""
+    return _kept_current(spark, tables_dir, mixed.item_sales, base or work_dir(spark, "item-sales"), max_files_per_trigger)

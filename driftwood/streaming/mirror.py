@@ -8,6 +8,9 @@ next publication.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,20 @@ def publish(spark: SparkSession, log: str, folder: str) -> dict[str, str]:
     return {} if states is None else write_tables(states.where("live").drop("live", "pos"), "after", folder)
 
 
+def publish_result(spark: SparkSession, log: str, derive: Callable[[DataFrame], DataFrame], folder: str) -> str | None:
+    """Write what ``derive`` makes of the newest row states below ``folder``; None before the first batch.
+
+    It starts from the rows as they are now, so nothing of their earlier states can be left in
+    it. Run it as often as the result has to be fresh; earlier results stay readable.
+    """
+    states = _states(spark, log).total()
+    if states is None:
+        return None
+    written = f"{folder}/version={uuid.uuid4().hex[:12]}"
+    derive(states).write.parquet(written)
+    return written
+
+
 def as_fields(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Published tables in one frame: a row per table, row and field that isn't NULL."""
     result = spark.createDataFrame([], f"{TABLE} string, row_id long, field string, value string")

@@ -7,8 +7,10 @@ further files and goes on from the same checkpoint.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -272,6 +274,42 @@ def test_versions_are_carried_into_later_ranges(spark, ranges):
     assert got == want
 
 
+def newest_rows(spark, tables_dir):
+    """The fields of every live row of the mixed feed, by table and row id."""
+    rows = {}
+    for row in sorted(rows_of(spark, tables_dir, "mixed_change_events"), key=lambda row: row["pos"]):
+        rows[source_of(row["topic"]), row["row_id"]] = None if row["op"] == "d" or row["after"] is None else {f["name"]: f for f in row["after"]}
+    return {key: fields for key, fields in rows.items() if fields is not None}
+
+
+def test_wide_orders(spark, tables_dir, scratch):
+    rows, want = newest_rows(spark, tables_dir), Counter()
+    for (table, row_id), order in rows.items():
+        if table != "shop.orders":
+            continue
+        user_id, item_id = ((order.get(name) or {}).get("number") for name in ("user_id", "item_id"))
+        user, item = rows.get(("shop.users", user_id), {}), rows.get(("shop.items", item_id), {})
+        parts = [(order, "amount"), (order, "status"), (user, "name"), (user, "city"), (item, "title"), (item, "price")]
+        want[row_id, user_id, item_id, *(value(fields[name]) if name in fields else None for fields, name in parts)] += 1
+    got = in_two_runs(spark, tables_dir, ["mixed_change_events"], scratch, "pos", changes.orders_with_buyer_and_item)
+    assert want and Counter(map(tuple, got.collect())) == want
+
+
+def test_item_sales(spark, tables_dir, scratch):
+    sold = defaultdict(list)
+    for (table, _), order in newest_rows(spark, tables_dir).items():
+        if table == "shop.orders" and (order.get("item_id") or {}).get("number") is not None:
+            sold[order["item_id"]["number"]].append(order)
+    want = set()
+    for item, orders in sold.items():
+        texts = [(order.get("amount") or {}).get("text") or "" for order in orders]
+        amounts = [Decimal(text) for text in texts if re.fullmatch(r"[0-9]{1,15}(\.[0-9]{2})?", text)]
+        buyers = {(order.get("user_id") or {}).get("number") for order in orders} - {None}
+        want.add((item, len(orders), len(buyers), sum(amounts) if amounts else None, max(amounts, default=None)))
+    got = in_two_runs(spark, tables_dir, ["mixed_change_events"], scratch, "pos", changes.item_sales_from_changes).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def test_mirror_of_a_whole_database(spark, tables_dir, scratch):
     newest = {}
     for row in sorted(rows_of(spark, tables_dir, "mixed_change_events"), key=lambda row: row["pos"]):
