@@ -254,3 +254,15 @@ def test_other_row_shape_and_key(spark, scratch):
     CAP.merge_effects(C.effects(feed.select(*C.EVENT_COLUMNS), "sku"), "query-0", table, key="sku")
     got = CAP.current(spark, table, key="sku")
     assert sorted(tuple(r) for r in got.collect()) == [("inv.stock", 1, "bolt", 7), ("inv.stock", 4, "gear", 1)]
+
+
+def test_only_buckets_that_differ_are_compared(spark):
+    # Made-up rows; in the last one a value moves to the column beside it.
+    old = [("db.t", i, "a", None) for i in range(200)]
+    new = old[:-1] + [("db.t", 199, None, "a")]
+    frame = lambda rows: spark.createDataFrame(rows, "source_table string, id long, x string, y string")
+    bucket = F.pmod(F.xxhash64("source_table", "id"), F.lit(64))
+    assert C.unequal_buckets(frame(old), frame(old[::-1]), bucket).isEmpty()
+    assert C.unequal_buckets(frame(old), frame(new), bucket).count() == 1
+    diff = C.snapshot_diff(frame(old), frame(new), buckets=64).collect()
+    assert [(r.id, r.op) for r in diff] == [(199, "u")]
