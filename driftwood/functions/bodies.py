@@ -45,42 +45,39 @@ _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_once(value: Column, fields: list[str]) -> Column:
-    """Generator of one row per message: ``_text``, ``_trim`` and the parsed ``_body``.
+    """Generator of one row per message: ``_body``, with the text and what it parses to.
 
     Used as ``select(..., F.inline(parse_once(col, names)))``. The parse then runs once per
     message: Catalyst would otherwise inline a parsed column into every filter and
     projection that reads it, parsing the same body several times.
     """
     text = _text(value)
-    declared = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    return F.array(
-        F.struct(
-            text.alias("_text"),
-            F.btrim(text, F.lit(JSON_SPACE)).alias("_trim"),
-            F.struct(
-                F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(declared), STRICT).alias("rows"),
-                F.when(text.rlike(_REWRITTEN_NUMBER), F.from_json(quoted, declared, STRICT)).alias("exact"),
-            ).alias("_body"),
-        )
-    )
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_declared(fields)), STRICT)
+    return F.array(F.struct(F.struct(text.alias("text"), rows.alias("rows")).alias("_body")))
+
+
+def _declared(fields: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in fields])
 
 
-def status_of(text: Column, trimmed: Column, body: Column) -> Column:
-    """``ok``, ``empty`` or ``malformed`` from the columns :func:`parse_once` generates."""
+def status_of(body: Column) -> Column:
+    """``ok``, ``empty`` or ``malformed`` from the ``_body`` that :func:`parse_once` generates."""
+    text = body["text"]
+    trimmed = F.btrim(text, F.lit(JSON_SPACE))
+    # Few bodies have white space around them, so only those without a brace at both ends are trimmed.
+    in_braces = F.when(text.startswith("{") & text.endswith("}"), F.lit(True)).otherwise(trimmed.startswith("{") & trimmed.endswith("}"))
     # A top-level "]" after the object ends the array wrapper early; an object wrapper
     # rejects exactly that case.
     wrapped = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "k struct<k: string>", STRICT)
     is_object = (
         F.is_valid_utf8(text)
         & (F.size(body["rows"]) == 1)
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.when(trimmed.contains("]"), wrapped["k"].isNotNull()).otherwise(F.lit(True))
+        & in_braces
+        & F.when(text.contains("]"), wrapped["k"].isNotNull()).otherwise(F.lit(True))
     )
     return (
-        F.when(text.isNull() | (F.length(trimmed) == 0), F.lit(STATUS_EMPTY))
-        .when(F.coalesce(is_object, F.lit(False)), F.lit(STATUS_OK))
+        F.when(F.coalesce(is_object, F.lit(False)), F.lit(STATUS_OK))
+        .when(text.isNull() | (F.length(trimmed) == 0), F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
 
@@ -92,8 +89,14 @@ def field(body: Column, name: str, data_type: T.DataType = T.StringType()) -> Co
     from that text; a value that does not fit gives NULL.
     """
     plain = F.get(body["rows"], 0)[name]
-    # Numbers inside an object or array were quoted too, so its plain text is the right one.
-    text = F.when(body["exact"].isNotNull() & ~plain.rlike(r"^[\[{]"), body["exact"][name]).otherwise(plain)
+    # What the parser makes of a number that it writes differently. Only then is the body's text searched for one,
+    # in a branch of its own: Spark may evaluate both sides of an "and" beforehand.
+    rewritten = (plain == "0") | plain.contains(".") | plain.contains("E") | plain.contains("Infinity")
+    quoted = F.regexp_replace(body["text"], _NEXT_NUMBER, '$1"$2"')
+    exact = F.from_json(quoted, _declared([name]), STRICT)
+    # Numbers inside an object or array are quoted too, so its plain text is the right one.
+    as_written = F.when(~plain.rlike(r"^[\[{]") & body["text"].rlike(_REWRITTEN_NUMBER), exact[name]).otherwise(plain)
+    text = F.when(rewritten, as_written).otherwise(plain)
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):

@@ -25,12 +25,10 @@ ID_COLUMNS = ["topic", "partition", "offset"]
 def classify(messages: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Topic frame plus ``status`` (ok / empty / malformed) and the declared fields in ``_body``.
 
-    Each body is decoded, trimmed and parsed exactly once (see ``bodies.parse_once``).
+    Each body is decoded and parsed exactly once (see ``bodies.parse_once``).
     """
     parsed = messages.select("*", F.inline(bodies.parse_once(F.col("value"), schema.fieldNames())))
-    return parsed.withColumn(
-        "status", bodies.status_of(F.col("_text"), F.col("_trim"), F.col("_body"))
-    ).drop("_text", "_trim")
+    return parsed.withColumn("status", bodies.status_of(F.col("_body")))
 
 
 def _fields(schema: T.StructType, body: str = "_body") -> list:
@@ -224,9 +222,12 @@ def utc_date(ts) -> F.Column:
 
 def event_time(ts) -> F.Column:
     """Event time of a ``ts`` field: ``yyyy-MM-dd HH:mm:ss`` in UTC, or epoch milliseconds."""
-    as_text = F.try_to_timestamp(F.concat(ts, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    in_utc = F.concat(ts, F.lit("Z"))
+    as_text = F.try_to_timestamp(in_utc, F.lit("yyyy-MM-dd HH:mm:ssX"))
     as_millis = F.when(ts.rlike(r"\A[0-9]{1,15}\z"), F.timestamp_millis(ts.try_cast("long")))
-    return F.coalesce(as_text, as_millis)
+    # A cast reads the usual form at less cost than a pattern, but takes other forms too.
+    usual = ts.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(usual, in_utc.try_cast("timestamp")).otherwise(F.coalesce(as_text, as_millis))
 
 
 def _is(behavior: str):

@@ -262,3 +262,23 @@ def test_key_partition_conflicts(spark):
             (b"b", b"{}", "t", 2, 4, None, 0), (None, b"{}", "t", 3, 5, None, 0), (None, b"{}", "t", 4, 6, None, 0)]
     got = [tuple(r) for r in E.key_partition_conflicts(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()]
     assert got == [("t", "a", 2, 2)]
+
+
+def test_only_bodies_with_rewritten_numbers_are_searched_for_them(spark):
+    # Bodies made up for the test.
+    texts = ['{"user_id":-0,"item_id":1e400,"category_id":"1.5E3","behavior":[1.50],"ts":2.50}', '{"user_id":"0","item_id":0,"ts":"Infinity"}']
+    rows = [(None, bytearray(text, "utf-8"), "t", 0, offset, None, 0) for offset, text in enumerate(texts)]
+    events = E.parse_lenient(spark.createDataFrame(rows, TOPIC_SCHEMA)).orderBy("offset")
+    assert [tuple(row)[3:] for row in events.collect()] == [
+        ("-0", "1e400", "1.5E3", "[1.5]", "2.50"), ("0", "0", None, None, "Infinity"),
+    ]
+    for_every_message = events.select(F.inline(bodies.parse_once(F.lit(b"{}"), ["ts"])))
+    plan = for_every_message._jdf.queryExecution().analyzed().toString()
+    assert "RLIKE" not in next(line for line in plan.splitlines() if "inline" in line)
+
+
+def test_event_times_have_one_form(spark):
+    # Times made up for the test.
+    times = ["2026-11-02 23:06:26", "2026-02-30 00:00:00", "0000-01-01 00:00:00", "2026-11-02T23:06:26", "2026-11-02", "2026-11-02 24:00:00", "1500"]
+    rows = spark.createDataFrame([(time,) for time in times], "ts string").select(F.unix_millis(E.event_time(F.col("ts"))))
+    assert [row[0] for row in rows.collect()] == [1793660786000, None, -62167219200000, None, None, None, 1500]
