events_dedupe_within_window: remember only messages that can still be repeated

Symptom: Besides writing its result, each batch read all kept messages four more times from the cache and shuffled them by topic partition, only to remember the last two minutes.
Evidence: In a batch of 856,508 messages, saving the state shuffled 836,952 rows (42 MB) to store 190; the join with the partitions' clocks came before the filter on age, and its input was computed twice.
Fix: The clocks, one row per topic partition, are broadcast; messages too old to be matched are left out before any shuffle, and the few others are computed once. Copies of a remembered message still replace it.
Effect: at 1 GB of input CPU 1150 -> 1032 s, shuffle 4.43 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 15.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 487 -> 403 MB; at 6 GB of input CPU 4073 -> 3428 s, shuffle 26.35 -> 14.95 GB, spill 0.00 -> 0.15 GB, read 145.56 -> 93.50 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1121 -> 1064 s, shuffle 4.43 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 15.55 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 487 -> 403 MB.

@@ -180,7 +180,8 @@ def without_quick_repeats(messages: DataFrame, seconds: int, last_kept: DataFram
     Copies are equal in topic, partition, key and value. In offset order, one is dropped if its
     timestamp is at most ``seconds`` before or after that of the last kept copy. ``last_kept`` has
     the ``topic``, ``partition``, ``copy`` and timestamp ``at`` of copies kept earlier. Returns, for
-    each message and its copies, ``kept``: the offsets and timestamps of those that stay.
+    each message and its copies, ``kept``: the offsets and timestamps of those that stay, ``newest``:
+    the timestamp of the last one, and ``known``: whether ``last_kept`` has the message.
     """
     text = [F.coalesce(F.hex(name), F.lit("-")) for name in ("key", "value")]
     place = F.struct("offset", F.unix_micros("timestamp").alias("at"))
@@ -197,7 +198,10 @@ def without_quick_repeats(messages: DataFrame, seconds: int, last_kept: DataFram
         return F.when(drop, kept).otherwise(F.array_append(kept, one))
 
     none = F.slice("copies", 1, 0)
-    return copies.select(*COPY_OF, "key", "value", F.aggregate("copies", none, next_copy).alias("kept"), F.element_at("copies", -1)["at"].alias("newest"))
+    return copies.select(
+        *COPY_OF, "key", "value", F.aggregate("copies", none, next_copy).alias("kept"),
+        F.element_at("copies", -1)["at"].alias("newest"), F.col("at").isNotNull().alias("known"),
+    )
 
 
 def partition_offset_ranges(messages: DataFrame) -> DataFrame:

@@ -393,3 +393,39 @@ def test_retries_are_dropped_within_a_window_only(spark, scratch):
         assert {(row.partition, row.offset) for row in got.collect()} == want and got.count() == len(want)
         kept = spark.read.parquet(f"{scratch}/cp-{name}_kept/*/*")
         assert kept.where("at < clock - interval 2 minutes").isEmpty()
+
+
+def test_only_messages_that_can_still_be_repeated_are_remembered(spark, scratch, monkeypatch):
+    """The messages are made up: one a minute, in two batches of ten hours."""
+    from datetime import datetime, timedelta, timezone
+
+    from driftwood.schemas import TOPIC_SCHEMA
+    from driftwood.streaming.history import History
+    from driftwood.streaming.repeats import drop_quick_repeats
+
+    handed, add = [], History.add
+    monkeypatch.setattr(History, "add", lambda self, batch_id, rows: (handed.append(rows.count()), add(self, batch_id, rows)))
+    start = datetime(2026, 11, 1, tzinfo=timezone.utc)
+    for batch in range(2):
+        rows = [(None, b"%d" % n, "t", 0, n, start + timedelta(minutes=n), 0) for n in range(600 * batch, 600 * (batch + 1))]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        drop_quick_repeats(read_topic_stream(spark, TopicSource(path=f"{scratch}/in")), ingest.folder_sink(f"{scratch}/out"), f"{scratch}/cp")
+    assert spark.read.parquet(f"{scratch}/out").count() == 1200
+    assert handed == [3, 3]
+
+
+def test_a_copy_from_an_earlier_time_replaces_the_one_kept_before(spark, scratch):
+    """The messages are made up: timestamps run back further than the window is long."""
+    from datetime import datetime, timedelta, timezone
+
+    from driftwood.schemas import TOPIC_SCHEMA
+    from driftwood.streaming.repeats import drop_quick_repeats
+
+    start = datetime(2026, 11, 1, tzinfo=timezone.utc)
+    batches = [[(0, b"a", 100)], [(1, b"a", 50), (2, b"b", 150)], [(3, b"a", 105), (4, b"b", 155)]]
+    for batch in batches:
+        rows = [(None, value, "t", 0, offset, start + timedelta(seconds=at), 0) for offset, value, at in batch]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = read_topic_stream(spark, TopicSource(path=f"{scratch}/in"))
+        drop_quick_repeats(stream, ingest.folder_sink(f"{scratch}/out"), f"{scratch}/cp", seconds=10)
+    assert sorted(row.offset for row in spark.read.parquet(f"{scratch}/out").collect()) == [0, 1, 2, 3]
