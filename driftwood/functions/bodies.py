events_field_type_report: parse each body once for its fields, not once per field

Symptom: The report used far more CPU than parsing its messages takes.
Evidence: The filter that keeps the last value of a repeated name held the JSON parse itself, so Spark parsed a body again twice for every field. On 2.04 million messages this step took 161 CPU seconds; parsing them once takes 16.
Fix: The filter now gets the parsed fields and no longer the expression that parses them. Results are the same, also for repeated names, empty objects and broken bodies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1062 -> 431 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 92 -> 47 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5748 -> 2223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 176 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1064 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 94 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -106,9 +106,11 @@ def field(body: Column, name: str, data_type: T.DataType = T.StringType()) -> Co
 
 def typed_fields(text: Column) -> Column:
     """The top-level fields of an object's text as ``key`` and VARIANT ``value``, each name once."""
-    entries = F.map_entries(F.from_json(text, T.MapType(T.StringType(), T.VariantType()), STRICT))
-    names = F.transform(entries, lambda entry: entry["key"])
-    later = F.size(names)
-    return F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, later), entry["key"])
-    )
+    parsed = F.from_json(text, T.MapType(T.StringType(), T.VariantType()), STRICT)
+
+    def last_of_each(fields: Column) -> Column:
+        names = F.map_keys(fields)
+        return F.filter(F.map_entries(fields), lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]))
+
+    # As the only element of an array, the text is parsed once and not again for every field.
+    return F.flatten(F.transform(F.array(parsed), last_of_each))

@@ -132,6 +132,18 @@ def test_field_type_report_types(spark):
     }
 
 
+def test_field_type_report_takes_the_last_value_of_a_repeated_name(spark):
+    """The bodies are made up, some of them broken on purpose."""
+    frame = topic_frame(spark, [b'{"a":1,"b":2,"a":"x","A":1,"a":null}', b'{"b":1,"b":[{"b":2}]}', b"{}", b" ", None, b'{"a":1', b"[1]"])
+    got = {(r["field"], r["json_type"]): r["messages"] for r in E.field_type_report(frame).collect()}
+    assert got == {("a", "null"): 1, ("A", "number"): 1, ("b", "number"): 1, ("b", "array"): 1}
+
+
+def test_field_type_report_does_not_parse_a_body_for_every_field(spark):
+    plan = E.field_type_report(topic_frame(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(MapType") == 1
+
+
 def test_skewed_keys_share_and_partitions(spark):
     rows = [(b"hot", b"{}", "t", p, i, None, 0) for i, p in enumerate([0, 0, 1, 1, 1])]
     rows += [(None, b"{}", "t", 2, 100 + i, None, 0) for i in range(4)] + [(b"cold", b"{}", "t", 3, 200, None, 0)]
