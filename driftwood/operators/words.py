@@ -61,13 +61,13 @@ def running_word_totals(tokens_df: DataFrame, chunk_messages: int = 1 << 16, bef
     windowed shuffle output that carries the occurrences.
     """
     # Non-nullable keys, (topic, partition) as one struct and the chunk number, keep the
-    # join from inferring a NOT NULL filter on one side only.
+    # join from inferring a NOT NULL filter on one side only. They follow from the other
+    # columns, so the shuffle deals rows out by them without carrying them.
     keys = ["word", "_source", "_chunk"]
-    chunked = tokens_df.select(
-        "word", "offset", "position",
-        F.struct("topic", "partition").alias("_source"),
-        F.coalesce(F.floor(F.col("offset") / F.lit(chunk_messages)), F.lit(-1)).alias("_chunk"),
-    )
+    source = F.struct("topic", "partition")
+    chunk = F.coalesce(F.floor(F.col("offset") / F.lit(chunk_messages)), F.lit(-1))
+    dealt = tokens_df.select("topic", "partition", "offset", "position", "word").repartition("word", source, chunk)
+    chunked = dealt.select("word", "offset", "position", source.alias("_source"), chunk.alias("_chunk"))
     # Both sides of the join below derive from one window over one shuffle, which Spark
     # computes once and reuses; the big side's partitioning and sort order already
     # satisfy a sort-merge join when the chunk sizes are too large to broadcast.
